@@ -1,0 +1,21 @@
+-- Every alert of the stored history.
+WITH dates AS (SELECT DISTINCT ingest_date FROM price_summary),
+links AS (SELECT ingest_date, lag(ingest_date) OVER (ORDER BY ingest_date) AS prev_day FROM dates),
+cur AS (SELECT s.ingest_date, l.prev_day, s.make, s.country, s.avg_price
+        FROM price_summary s JOIN links l ON s.ingest_date = l.ingest_date WHERE l.prev_day IS NOT NULL),
+prev AS (SELECT l.ingest_date, l.prev_day, s.make, s.country, s.avg_price AS prev_avg_price
+         FROM price_summary s JOIN links l ON s.ingest_date = l.prev_day),
+pairs AS (
+  SELECT COALESCE(cur.ingest_date, prev.ingest_date) AS ingest_date,
+         COALESCE(cur.prev_day, prev.prev_day) AS prev_day,
+         COALESCE(cur.make, prev.make) AS make, COALESCE(cur.country, prev.country) AS country,
+         cur.avg_price, prev.prev_avg_price,
+         cur.ingest_date IS NOT NULL AS has_cur, prev.ingest_date IS NOT NULL AS has_prev
+  FROM cur FULL OUTER JOIN prev
+    ON cur.ingest_date = prev.ingest_date AND cur.make = prev.make AND cur.country = prev.country
+),
+hist AS (SELECT ingest_date, prev_day, make, country, avg_price, prev_avg_price,
+           CASE WHEN avg_price IS NULL OR prev_avg_price IS NULL OR prev_avg_price = 0 THEN NULL
+            ELSE round((avg_price - prev_avg_price) / prev_avg_price * 100 * 100) / 100 + 0.0 END AS pct_change FROM pairs),
+alerts AS (SELECT * FROM hist WHERE NOT isnan(pct_change) AND abs(pct_change) >= 10.0)
+SELECT ingest_date, prev_day, make, country, avg_price, prev_avg_price, pct_change FROM alerts
