@@ -72,16 +72,21 @@ def date_links(summary: DataFrame) -> DataFrame:
     )
 
 
-def paired_history(summary: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+def paired_history(
+    summary: DataFrame, keys: Sequence[str] = KEYS, only_dates: Sequence | None = None
+) -> DataFrame:
     """Every stored snapshot joined with its predecessor, in one shuffle join.
 
     Each row of date D is the current side of D; each row of date P is also the
     baseline side of the date that follows P. Both sides are keyed by the date
     they are compared on, so the whole history is one equi-join on
     (date, ``keys``) instead of a loop over dates. Adds ``_cur``/``_prev``
-    markers telling which sides are present.
+    markers telling which sides are present. ``only_dates`` limits the current
+    side to those dates (and the baseline side to their predecessors).
     """
     links = date_links(summary)
+    if only_dates is not None:
+        links = links.where(F.col("ingest_date").isin(list(only_dates)))
     nxt = links.where(F.col("prev_day").isNotNull()).select(
         F.col("prev_day").alias("_base_day"), F.col("ingest_date").alias("_for_day")
     )
@@ -107,12 +112,14 @@ def paired_history(summary: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     )
 
 
-def change_history(summary: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+def change_history(
+    summary: DataFrame, keys: Sequence[str] = KEYS, only_dates: Sequence | None = None
+) -> DataFrame:
     """Every stored snapshot but the first compared with the one before it.
 
     Output: ingest_date, prev_day, ``keys``, avg_price, prev_avg_price, pct_change.
     """
-    return paired_history(summary, keys).select(
+    return paired_history(summary, keys, only_dates).select(
         "ingest_date",
         "prev_day",
         *keys,
@@ -122,9 +129,14 @@ def change_history(summary: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     )
 
 
-def alert_history(summary: DataFrame, threshold_pct: float = 10.0, keys: Sequence[str] = KEYS) -> DataFrame:
+def alert_history(
+    summary: DataFrame,
+    threshold_pct: float = 10.0,
+    keys: Sequence[str] = KEYS,
+    only_dates: Sequence | None = None,
+) -> DataFrame:
     """The rows of ``change_history`` that reach the threshold."""
-    return threshold_filter(change_history(summary, keys), threshold_pct)
+    return threshold_filter(change_history(summary, keys, only_dates), threshold_pct)
 
 
 def group_churn(summary: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricedrift.functions.columns import as_date, end_of_day_utc, landed_by, utc_date
+from pricedrift.functions.columns import MICROS_PER_DAY, as_date, end_of_day_utc, landed_by
 
 KEYS = ("make", "country")
 
@@ -51,57 +51,99 @@ def weekly_dates(first: dt.date | str, last: dt.date | str, step_days: int = 7)
     return out
 
 
-def snapshots_as_of(
+def _cumulative(
     landing: DataFrame,
-    dates: Sequence[dt.date | str],
-    keys: Sequence[str] = KEYS,
-    value: str = "price",
-    landed_col: str = "landed_at",
+    labels: Sequence[dt.date],
+    bounds: Sequence[dt.datetime],
+    bucket: Column,
+    keys: Sequence[str],
+    value: str,
+    landed_col: str,
 ) -> DataFrame:
-    """Cumulative snapshots for many dates from a single scan of the landing rows.
-
-    Rows are first reduced to per-group, per-landing-day partial sums (map-side
-    combine, one shuffle). Each landing day is then assigned to the first
-    requested date it counts towards, and a running sum per group over those
-    date slots gives every snapshot at once. A slot with no new rows repeats the
-    previous cumulative value, so a group appears on every date from its first
-    landing on. Output: ``keys``, avg_price, ingest_date. A date with no rows
-    landed by it contributes no rows.
+    """Cumulative means for several cut-offs from one scan.
+
+    Snapshot ``i`` (stamped ``labels[i]``) covers rows with ``landed_col`` before
+    ``bounds[i]``; bounds ascend. Rows are first reduced to per-group partial
+    sums per ``bucket`` (a coarsening of the landing instant that never
+    straddles a bound), with map-side combine and one shuffle. Each bucket then
+    goes to the first cut-off it counts towards, a running sum per group over
+    cut-offs gives every snapshot, and a cut-off with no new rows repeats the
+    previous value. A group appears from its first landing on.
     """
-    days = sorted({as_date(d) for d in dates})
-    if not days:
-        raise ValueError("at least one snapshot date is needed")
-    last = days[-1]
-    cal = F.array(*[F.lit(d) for d in days])
-    n = len(days)
-
-    per_day = (
-        landing.where(F.col(landed_col) < F.lit(end_of_day_utc(last)))
-        .groupBy(*keys, utc_date(landed_col).alias("_day"))
-        .agg(
-            F.sum(value).alias("_sum"),
-            F.count(value).alias("_cnt"),
-        )
+    n = len(bounds)
+    bound_arr = F.array(*[F.lit(b) for b in bounds])
+    label_arr = F.array(*[F.lit(d) for d in labels])
+    reduced = (
+        landing.where(F.col(landed_col) < F.lit(bounds[-1]))
+        .groupBy(*keys, bucket.alias("_bucket"))
+        .agg(F.sum(value).alias("_sum"), F.count(value).alias("_cnt"))
     )
-    # slot = number of requested dates strictly before the landing day, i.e. the
-    # index of the first date the row counts towards. Computed on the reduced rows.
-    slot = F.size(F.filter(cal, lambda d: d < F.col("_day")))
-    per_slot = per_day.groupBy(*keys, slot.alias("_slot")).agg(
+    # Index of the first cut-off the bucket counts towards: bounds at or before it
+    # are already closed. Evaluated on the reduced rows only.
+    slot = F.size(F.filter(bound_arr, lambda b: b <= F.col("_bucket")))
+    per_slot = reduced.groupBy(*keys, slot.alias("_slot")).agg(
         F.sum("_sum").alias("_sum"), F.sum("_cnt").alias("_cnt")
     )
     w = Window.partitionBy(*keys).orderBy("_slot")
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
     running = per_slot.select(
         *keys,
         "_slot",
-        F.sum("_sum").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_rsum"),
-        F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_rcnt"),
+        F.sum("_sum").over(upto).alias("_rsum"),
+        F.sum("_cnt").over(upto).alias("_rcnt"),
         F.coalesce(F.lead("_slot").over(w), F.lit(n)).alias("_next"),
     )
     return running.select(
         *keys,
         F.when(F.col("_rcnt") > 0, F.col("_rsum") / F.col("_rcnt")).cast("double").alias("avg_price"),
         F.explode(F.sequence(F.col("_slot"), F.col("_next") - 1)).alias("_i"),
-    ).select(*keys, "avg_price", F.element_at(cal, F.col("_i") + 1).alias("ingest_date"))
+    ).select(*keys, "avg_price", F.element_at(label_arr, F.col("_i") + 1).alias("ingest_date"))
+
+
+def snapshots_as_of(
+    landing: DataFrame,
+    dates: Sequence[dt.date | str],
+    keys: Sequence[str] = KEYS,
+    value: str = "price",
+    landed_col: str = "landed_at",
+) -> DataFrame:
+    """Cumulative snapshots for many dates from a single scan of the landing rows.
+
+    Equal to ``daily_snapshot`` for each date, unioned. Rows are pre-aggregated
+    per group and UTC landing day before the cumulative step, so the work after
+    the scan is proportional to groups times days, not to rows. Output:
+    ``keys``, avg_price, ingest_date. A date with no rows landed by it
+    contributes no rows.
+    """
+    days = sorted({as_date(d) for d in dates})
+    if not days:
+        raise ValueError("at least one snapshot date is needed")
+    bounds = [end_of_day_utc(d) for d in days]
+    micros = F.unix_micros(F.col(landed_col))
+    day_start = F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_DAY)))
+    return _cumulative(landing, days, bounds, day_start, keys, value, landed_col)
+
+
+def snapshots_at(
+    landing: DataFrame,
+    cutoffs: dict[dt.date, dt.datetime],
+    keys: Sequence[str] = KEYS,
+    value: str = "price",
+    landed_col: str = "landed_at",
+) -> DataFrame:
+    """Snapshots at given instants: rows landed at or before ``cutoffs[d]``, stamped ``d``.
+
+    Cut-offs must ascend with their dates. Rows are pre-aggregated per group
+    and landing instant (one instant per uploaded object).
+    """
+    if not cutoffs:
+        raise ValueError("at least one cut-off is needed")
+    items = sorted(cutoffs.items())
+    labels = [as_date(d) for d, _ in items]
+    bounds = [t + dt.timedelta(microseconds=1) for _, t in items]
+    if any(b2 <= b1 for b1, b2 in zip(bounds, bounds[1:])):
+        raise ValueError("cut-offs must increase with their dates")
+    return _cumulative(landing, labels, bounds, F.col(landed_col), keys, value, landed_col)
 
 
 def previous_snapshot_date(summary: DataFrame, run_date: dt.date | str | Column) -> DataFrame:

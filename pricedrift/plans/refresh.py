@@ -22,8 +22,21 @@ from pricedrift.operators.changes import (
     threshold_filter,
     with_pct_change,
 )
-from pricedrift.operators.snapshots import KEYS, daily_snapshot, date_before, snapshots_as_of
-from pricedrift.sources.summary_store import read_location, replace_dates, snapshot_replace
+from pricedrift.operators.snapshots import (
+    KEYS,
+    daily_snapshot,
+    date_before,
+    snapshots_as_of,
+    snapshots_at,
+)
+from pricedrift.sources.summary_store import (
+    checkpointed,
+    clear_date,
+    has_data,
+    read_location,
+    replace_dates,
+    snapshot_replace,
+)
 from pricedrift.sources.tables import csv_landing
 
 Publisher = Callable[[str, str, int], None]
@@ -98,7 +111,7 @@ def daily_refresh(
     if quarantine_location:
         write_quarantine(landing_rows, quarantine_location, day)
     summary = read_location(spark, location)
-    alerts = threshold_filter(compare_with_previous(summary, day), threshold_pct).checkpoint(eager=True)
+    alerts = checkpointed(threshold_filter(compare_with_previous(summary, day), threshold_pct))
     if publish is not None:
         publish_digest(alerts, day, threshold_pct, label, publish)
     return alerts
@@ -117,6 +130,47 @@ def backfill_summary(landing_rows: DataFrame, location: str, dates: Sequence[dt.
     return read_location(spark, location).where(F.col("ingest_date").isin(wanted))
 
 
+def refresh_many(
+    landing_rows: DataFrame,
+    location: str,
+    dates: Sequence[dt.date | str] | None = None,
+    cutoffs: dict[dt.date, dt.datetime] | None = None,
+    threshold_pct: float = 10.0,
+) -> DataFrame:
+    """Refresh several dates at once and return their alerts, with ``ingest_date``.
+
+    Either ``dates`` (each snapshot covers rows landed by the end of its date)
+    or ``cutoffs`` (rows landed at or before an instant, stamped with a date).
+    One landing scan computes every snapshot, one write replaces exactly those
+    dates, and each is compared with the latest earlier stored date. A date
+    whose snapshot is empty is left with no rows. The snapshots are
+    checkpointed so the scan runs once; the alerts are checkpointed so they do
+    not change with later writes.
+    """
+    spark = landing_rows.sparkSession
+    landing = csv_landing(landing_rows)
+    if cutoffs:
+        wanted = sorted(as_date(d) for d in cutoffs)
+        snaps = snapshots_at(landing, cutoffs)
+    else:
+        wanted = sorted({as_date(d) for d in dates or []})
+        if not wanted:
+            raise ValueError("give dates or cutoffs")
+        snaps = snapshots_as_of(landing, wanted)
+    snaps = checkpointed(snaps)
+    present = {r["ingest_date"] for r in snaps.select("ingest_date").distinct().collect()}
+    if present:
+        replace_dates(snaps.repartition("ingest_date"), location)
+    for day in wanted:
+        if day not in present and has_data(spark, location):
+            clear_date(spark, location, day)
+    summary = read_location(spark, location)
+    alerts = alert_history(summary, threshold_pct, only_dates=wanted).select(
+        "ingest_date", "make", "country", "avg_price", "prev_avg_price", "pct_change"
+    )
+    return checkpointed(alerts)
+
+
 def history_replay(
     landing_rows: DataFrame,
     location: str,

@@ -28,17 +28,26 @@ DEFAULT_DATABASE = "pricedrift"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared work folder, as named by ``spark.checkpoint.dir``."""
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    """The cluster's shared work folder, as named by ``spark.checkpoint.dir``.
+
+    When the session names none, a folder under the session's warehouse
+    location is used instead and registered as the checkpoint folder, so
+    checkpoints and work tables land on the same shared storage as tables.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        base = f"{warehouse.rstrip('/')}/_pricedrift_work"
+        spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared folder and cut its lineage (survives lost executors)."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared work folder."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
@@ -166,7 +175,7 @@ def snapshot_replace(
     """
     spark = snapshot.sparkSession
     day = as_date(run_date)
-    snap = _conformed(snapshot).where(F.col("ingest_date") == F.lit(day)).checkpoint(eager=True)
+    snap = checkpointed(_conformed(snapshot).where(F.col("ingest_date") == F.lit(day)))
     n = snap.count()
     if n:
         replace_dates(snap, location)

@@ -30,6 +30,7 @@ JOBS = {
     "upload_filter": reports.upload_filter_job,
     "run_schedule": reports.run_schedule_job,
     "history_replay": reports.history_replay_job,
+    "snapshot_scan": reports.snapshot_scan_job,
 }
 
 
