@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricedrift.functions.columns import has_price_text, is_csv_key, price_value
+from pricedrift.functions.columns import has_price_text, is_csv_key, price_value, utc_date
 from pricedrift.operators.snapshots import KEYS
 
 
@@ -93,3 +93,74 @@ def landing_quarantine(rows: DataFrame) -> DataFrame:
         .select("object_key", "landed_at", "make", "country", "price", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )
+
+
+# A landing key names its export date as .../YYYY/MM/DD/... (e.g. incoming/2025/03/14/<dealer>/...).
+KEY_DATE = r"(?:^|/)([0-9]{4})/([0-9]{2})/([0-9]{2})/"
+
+
+def late_landings(rows: DataFrame) -> DataFrame:
+    """Per CSV object whose key names an export date: how many days after it the object landed.
+
+    Output: object_key, export_date, landed_on (UTC), lag_days, data_rows.
+    A late object changes every snapshot dated between its export date and its
+    landing date once those snapshots are recomputed. One aggregation on
+    object_key with map-side combine.
+    """
+    parts = [F.regexp_extract("object_key", KEY_DATE, i) for i in (1, 2, 3)]
+    export = F.try_to_date(F.concat_ws("-", *parts), "yyyy-MM-dd")
+    per_object = rows.where(is_csv_key("object_key")).groupBy("object_key").agg(
+        F.max("landed_at").alias("_landed_at"), F.count("*").alias("data_rows")
+    )
+    out = per_object.select(
+        "object_key",
+        export.alias("export_date"),
+        utc_date("_landed_at").alias("landed_on"),
+        F.col("data_rows").cast("bigint"),
+    ).where(F.col("export_date").isNotNull())
+    return out.select(
+        "object_key",
+        "export_date",
+        "landed_on",
+        F.date_diff("landed_on", "export_date").cast("int").alias("lag_days"),
+        "data_rows",
+    )
+
+
+LINE_FIELDS = ("listing_ref", "make", "model", "year", "country", "price", "mileage_km", "notes")
+
+
+def _line_text(fields) -> Column:
+    # NULL and empty text stay distinct, and field borders cannot shift.
+    return F.concat_ws("\u0001", *[F.coalesce(F.concat(F.lit("v"), F.col(f)), F.lit("n")) for f in fields])
+
+
+def duplicate_uploads(rows: DataFrame, fields=LINE_FIELDS) -> DataFrame:
+    """CSV objects whose data lines equal an earlier CSV object's lines, as a multiset.
+
+    Output, one row per later copy: object_key, original_key (the earliest
+    landed object with the same lines; ties broken by key), landed_at,
+    data_rows. The cumulative mean counts such lines once per copy.
+
+    Each object is reduced to an order-free fingerprint (row count plus exact
+    decimal sums of two independent 64-bit hashes of its lines) by one
+    aggregation with map-side combine, so a huge object never sits in one
+    task. Objects are then grouped by fingerprint; no pairs are formed.
+    """
+    line = _line_text(fields)
+    per_object = rows.where(is_csv_key("object_key")).groupBy("object_key").agg(
+        F.max("landed_at").alias("landed_at"),
+        F.count("*").alias("data_rows"),
+        F.sum(F.xxhash64(line).cast("decimal(38,0)")).alias("_h1"),
+        F.sum(F.xxhash64(F.lit("salt"), line).cast("decimal(38,0)")).alias("_h2"),
+    )
+    fp = ["data_rows", "_h1", "_h2"]
+    firsts = per_object.groupBy(*fp).agg(
+        F.min_by("object_key", F.struct("landed_at", "object_key")).alias("original_key"),
+        F.count("*").alias("_copies"),
+    ).where(F.col("_copies") > 1)
+    return (
+        per_object.join(firsts, fp)
+        .where(F.col("object_key") != F.col("original_key"))
+        .select("object_key", "original_key", "landed_at", F.col("data_rows").cast("bigint"))
+    )

@@ -168,3 +168,36 @@ def threshold_sweep(changes: DataFrame, thresholds: Sequence[float] = DEFAULT_SW
     return counts.select(F.inline(pairs)).select(
         F.col("threshold").cast("double"), F.col("alerts").cast("bigint")
     )
+
+
+def snapshot_drift(stored: DataFrame, recomputed: DataFrame, keys: Sequence[str] = KEYS, tolerance: float = 1e-9) -> DataFrame:
+    """Per stored date: how the stored snapshot compares with a recomputation.
+
+    Pairs rows on (ingest_date, ``keys``) with plain equality. Output:
+    ingest_date, matched (pairs whose means agree within ``tolerance``,
+    relative, NULL equal to NULL, NaN equal to NaN), changed (other pairs),
+    only_stored, only_recomputed. Dates come from ``stored``.
+    """
+    s = stored.select("ingest_date", *keys, F.col("avg_price").alias("_s"), F.lit(True).alias("_in_s"))
+    r = recomputed.select("ingest_date", *keys, F.col("avg_price").alias("_r"), F.lit(True).alias("_in_r"))
+    dates = stored.select("ingest_date").distinct()
+    r = r.join(dates, "ingest_date", "left_semi")
+    j = s.join(r, ["ingest_date", *keys], "full")
+    both = F.col("_in_s") & F.col("_in_r")
+    # Spark orders NaN above every number and equal to itself, so numbers are
+    # compared only when neither side is NaN.
+    numbers = ~F.isnan("_s") & ~F.isnan("_r")
+    close = F.abs(F.col("_s") - F.col("_r")) <= F.lit(tolerance) * F.greatest(F.abs("_s"), F.abs("_r"), F.lit(1.0))
+    same = (
+        (F.col("_s").isNull() & F.col("_r").isNull())
+        | (F.isnan("_s") & F.isnan("_r"))
+        | (numbers & close)
+    )
+    same = F.coalesce(same, F.lit(False))
+    both = F.coalesce(both, F.lit(False))
+    return j.groupBy("ingest_date").agg(
+        F.count_if(both & same).alias("matched"),
+        F.count_if(both & ~same).alias("changed"),
+        F.count_if(F.col("_in_s") & F.col("_in_r").isNull()).alias("only_stored"),
+        F.count_if(F.col("_in_r") & F.col("_in_s").isNull()).alias("only_recomputed"),
+    )

@@ -122,6 +122,17 @@ def summary_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.summary_audit(tables.read_summary(spark, tables_dir))
 
 
+def snapshot_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stored date: stored means against a recomputation from the landing rows.
+
+    All stored dates are recomputed from one landing scan.
+    """
+    summary = tables.read_summary(spark, tables_dir)
+    days = [r["ingest_date"] for r in summary.select("ingest_date").distinct().collect()]
+    recomputed = snapshots.snapshots_as_of(_landing(spark, tables_dir), days)
+    return changes.snapshot_drift(summary, recomputed)
+
+
 # --- landing and notifications -------------------------------------------------
 
 
@@ -135,6 +146,17 @@ def landing_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.landing_quarantine(tables.read_listing_rows(spark, tables_dir))
 
 
+def late_landings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per CSV object: export date named in its key, landing date and the lag between them."""
+    return audit.late_landings(tables.read_listing_rows(spark, tables_dir))
+
+
+def duplicate_uploads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed objects whose lines repeat an earlier object's lines."""
+    rows = spark.read.parquet(tables.table_path(tables_dir, "listing_rows"))
+    return audit.duplicate_uploads(rows)
+
+
 def upload_decode_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bucket and decoded key of each notification's first record."""
     return notices.upload_decode(tables.read_notices(spark, tables_dir)).select("notice_id", "bucket", "key")

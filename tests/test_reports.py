@@ -31,6 +31,9 @@ JOBS = {
     "run_schedule": reports.run_schedule_job,
     "history_replay": reports.history_replay_job,
     "snapshot_scan": reports.snapshot_scan_job,
+    "late_landings": reports.late_landings_job,
+    "duplicate_uploads": reports.duplicate_uploads_job,
+    "snapshot_drift": reports.snapshot_drift_job,
 }
 
 
