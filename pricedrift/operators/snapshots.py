@@ -51,38 +51,54 @@ def weekly_dates(first: dt.date | str, last: dt.date | str, step_days: int = 7)
     return out
 
 
-def _cumulative(
+def _day_start(landed_col: str) -> Column:
+    micros = F.unix_micros(F.col(landed_col))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_DAY)))
+
+
+def landing_partials(
     landing: DataFrame,
+    keys: Sequence[str] = KEYS,
+    value: str = "price",
+    landed_col: str = "landed_at",
+) -> DataFrame:
+    """Per group and UTC landing day: ``_day`` (day start), ``_sum``, ``_cnt``.
+
+    The additive pre-aggregate every cumulative snapshot can be computed from.
+    Groups whose rows all lack a value still get a row (``_cnt`` 0), so they
+    appear in snapshots with a NULL mean. Partials of disjoint row sets can be
+    stored side by side and summed later.
+    """
+    return landing.groupBy(*keys, _day_start(landed_col).alias("_day")).agg(
+        F.sum(value).alias("_sum"), F.count(value).alias("_cnt")
+    )
+
+
+def _running(
+    reduced: DataFrame,
     labels: Sequence[dt.date],
     bounds: Sequence[dt.datetime],
-    bucket: Column,
     keys: Sequence[str],
-    value: str,
-    landed_col: str,
 ) -> DataFrame:
-    """Cumulative means for several cut-offs from one scan.
-
-    Snapshot ``i`` (stamped ``labels[i]``) covers rows with ``landed_col`` before
-    ``bounds[i]``; bounds ascend. Rows are first reduced to per-group partial
-    sums per ``bucket`` (a coarsening of the landing instant that never
-    straddles a bound), with map-side combine and one shuffle. Each bucket then
-    goes to the first cut-off it counts towards, a running sum per group over
-    cut-offs gives every snapshot, and a cut-off with no new rows repeats the
-    previous value. A group appears from its first landing on.
+    """Cumulative means for ascending cut-offs from per-bucket partial sums.
+
+    ``reduced`` has ``keys``, ``_bucket`` (an instant no bound falls inside),
+    ``_sum`` and ``_cnt``. Each bucket goes to the first cut-off it counts
+    towards; a running sum per group over cut-offs gives every snapshot, and a
+    cut-off with no new rows repeats the previous value, so a group appears
+    from its first landing on. Works on reduced rows only: its cost grows with
+    groups times buckets, not with landed rows.
     """
     n = len(bounds)
     bound_arr = F.array(*[F.lit(b) for b in bounds])
     label_arr = F.array(*[F.lit(d) for d in labels])
-    reduced = (
-        landing.where(F.col(landed_col) < F.lit(bounds[-1]))
-        .groupBy(*keys, bucket.alias("_bucket"))
-        .agg(F.sum(value).alias("_sum"), F.count(value).alias("_cnt"))
-    )
     # Index of the first cut-off the bucket counts towards: bounds at or before it
-    # are already closed. Evaluated on the reduced rows only.
+    # are already closed.
     slot = F.size(F.filter(bound_arr, lambda b: b <= F.col("_bucket")))
-    per_slot = reduced.groupBy(*keys, slot.alias("_slot")).agg(
-        F.sum("_sum").alias("_sum"), F.sum("_cnt").alias("_cnt")
+    per_slot = (
+        reduced.where(F.col("_bucket") < F.lit(bounds[-1]))
+        .groupBy(*keys, slot.alias("_slot"))
+        .agg(F.sum("_sum").alias("_sum"), F.sum("_cnt").alias("_cnt"))
     )
     w = Window.partitionBy(*keys).orderBy("_slot")
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
@@ -100,6 +116,22 @@ def _cumulative(
     ).select(*keys, "avg_price", F.element_at(label_arr, F.col("_i") + 1).alias("ingest_date"))
 
 
+def _day_bounds(dates: Sequence[dt.date | str]) -> tuple[list[dt.date], list[dt.datetime]]:
+    days = sorted({as_date(d) for d in dates})
+    if not days:
+        raise ValueError("at least one snapshot date is needed")
+    return days, [end_of_day_utc(d) for d in days]
+
+
+def snapshots_from_partials(
+    partials: DataFrame, dates: Sequence[dt.date | str], keys: Sequence[str] = KEYS
+) -> DataFrame:
+    """Cumulative snapshots for ``dates`` from stored ``landing_partials`` rows."""
+    days, bounds = _day_bounds(dates)
+    reduced = partials.select(*keys, F.col("_day").alias("_bucket"), "_sum", "_cnt")
+    return _running(reduced, days, bounds, keys)
+
+
 def snapshots_as_of(
     landing: DataFrame,
     dates: Sequence[dt.date | str],
@@ -109,19 +141,15 @@ def snapshots_as_of(
 ) -> DataFrame:
     """Cumulative snapshots for many dates from a single scan of the landing rows.
 
-    Equal to ``daily_snapshot`` for each date, unioned. Rows are pre-aggregated
-    per group and UTC landing day before the cumulative step, so the work after
-    the scan is proportional to groups times days, not to rows. Output:
-    ``keys``, avg_price, ingest_date. A date with no rows landed by it
-    contributes no rows.
+    Equal to ``daily_snapshot`` for each date, unioned. Rows are reduced to
+    per-group, per-landing-day partial sums (map-side combine, one shuffle)
+    before the cumulative step, so the work after the scan grows with groups
+    times days, not with rows. Output: ``keys``, avg_price, ingest_date. A date
+    with no rows landed by it contributes no rows.
     """
-    days = sorted({as_date(d) for d in dates})
-    if not days:
-        raise ValueError("at least one snapshot date is needed")
-    bounds = [end_of_day_utc(d) for d in days]
-    micros = F.unix_micros(F.col(landed_col))
-    day_start = F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_DAY)))
-    return _cumulative(landing, days, bounds, day_start, keys, value, landed_col)
+    days, bounds = _day_bounds(dates)
+    scoped = landing.where(F.col(landed_col) < F.lit(bounds[-1]))
+    return snapshots_from_partials(landing_partials(scoped, keys, value, landed_col), days, keys)
 
 
 def snapshots_at(
@@ -143,7 +171,12 @@ def snapshots_at(
     bounds = [t + dt.timedelta(microseconds=1) for _, t in items]
     if any(b2 <= b1 for b1, b2 in zip(bounds, bounds[1:])):
         raise ValueError("cut-offs must increase with their dates")
-    return _cumulative(landing, labels, bounds, F.col(landed_col), keys, value, landed_col)
+    reduced = (
+        landing.where(F.col(landed_col) < F.lit(bounds[-1]))
+        .groupBy(*keys, F.col(landed_col).alias("_bucket"))
+        .agg(F.sum(value).alias("_sum"), F.count(value).alias("_cnt"))
+    )
+    return _running(reduced, labels, bounds, keys)
 
 
 def previous_snapshot_date(summary: DataFrame, run_date: dt.date | str | Column) -> DataFrame:

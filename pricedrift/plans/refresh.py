@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricedrift.functions.columns import as_date, landed_by
+from pricedrift.functions.columns import as_date, landed_by, utc_date
 from pricedrift.operators.alerts import DEFAULT_LABEL, alert_digest, alert_lines
 from pricedrift.operators.audit import landing_quarantine
 from pricedrift.operators.changes import (
@@ -26,8 +26,10 @@ from pricedrift.operators.snapshots import (
     KEYS,
     daily_snapshot,
     date_before,
+    landing_partials,
     snapshots_as_of,
     snapshots_at,
+    snapshots_from_partials,
 )
 from pricedrift.sources.summary_store import (
     checkpointed,
@@ -130,6 +132,23 @@ def backfill_summary(landing_rows: DataFrame, location: str, dates: Sequence[dt.
     return read_location(spark, location).where(F.col("ingest_date").isin(wanted))
 
 
+def _store_and_alert(snaps: DataFrame, wanted: list[dt.date], location: str, threshold_pct: float) -> DataFrame:
+    """Replace ``wanted`` dates with ``snaps`` and return their alerts (with ingest_date)."""
+    spark = snaps.sparkSession
+    snaps = checkpointed(snaps)
+    present = {r["ingest_date"] for r in snaps.select("ingest_date").distinct().collect()}
+    if present:
+        replace_dates(snaps.repartition("ingest_date"), location)
+    for day in wanted:
+        if day not in present and has_data(spark, location):
+            clear_date(spark, location, day)
+    summary = read_location(spark, location)
+    alerts = alert_history(summary, threshold_pct, only_dates=wanted).select(
+        "ingest_date", "make", "country", "avg_price", "prev_avg_price", "pct_change"
+    )
+    return checkpointed(alerts)
+
+
 def refresh_many(
     landing_rows: DataFrame,
     location: str,
@@ -137,17 +156,17 @@ def refresh_many(
     cutoffs: dict[dt.date, dt.datetime] | None = None,
     threshold_pct: float = 10.0,
 ) -> DataFrame:
-    """Refresh several dates at once and return their alerts, with ``ingest_date``.
+    """Refresh several dates at once from the landing rows; return their alerts.
 
     Either ``dates`` (each snapshot covers rows landed by the end of its date)
     or ``cutoffs`` (rows landed at or before an instant, stamped with a date).
     One landing scan computes every snapshot, one write replaces exactly those
     dates, and each is compared with the latest earlier stored date. A date
-    whose snapshot is empty is left with no rows. The snapshots are
-    checkpointed so the scan runs once; the alerts are checkpointed so they do
-    not change with later writes.
+    whose snapshot is empty is left with no rows. Snapshots and alerts are
+    checkpointed, so the scan runs once and the alerts do not change with
+    later writes. Output: ingest_date, make, country, avg_price,
+    prev_avg_price, pct_change.
     """
-    spark = landing_rows.sparkSession
     landing = csv_landing(landing_rows)
     if cutoffs:
         wanted = sorted(as_date(d) for d in cutoffs)
@@ -157,18 +176,46 @@ def refresh_many(
         if not wanted:
             raise ValueError("give dates or cutoffs")
         snaps = snapshots_as_of(landing, wanted)
-    snaps = checkpointed(snaps)
-    present = {r["ingest_date"] for r in snaps.select("ingest_date").distinct().collect()}
-    if present:
-        replace_dates(snaps.repartition("ingest_date"), location)
-    for day in wanted:
-        if day not in present and has_data(spark, location):
-            clear_date(spark, location, day)
-    summary = read_location(spark, location)
-    alerts = alert_history(summary, threshold_pct, only_dates=wanted).select(
-        "ingest_date", "make", "country", "avg_price", "prev_avg_price", "pct_change"
+    return _store_and_alert(snaps, wanted, location, threshold_pct)
+
+
+def refresh_from_partials(
+    partials: DataFrame, location: str, dates: Sequence[dt.date | str], threshold_pct: float = 10.0
+) -> DataFrame:
+    """Like ``refresh_many`` with dates, but from stored landing partials.
+
+    ``partials`` holds ``landing_partials`` rows (possibly several per group and
+    day, from different loads); reading them costs groups times days, however
+    large the landing data is.
+    """
+    wanted = sorted({as_date(d) for d in dates})
+    if not wanted:
+        raise ValueError("at least one date is needed")
+    return _store_and_alert(snapshots_from_partials(partials, wanted), wanted, location, threshold_pct)
+
+
+def store_partials(landing_rows: DataFrame, location: str, load_id: int) -> list[dt.date]:
+    """Add the landing partials of ``landing_rows`` to ``location`` as load ``load_id``.
+
+    Written with dynamic overwrite on ``load_id``, so storing the same load
+    again (a replayed micro-batch) replaces it instead of counting it twice.
+    Returns the UTC landing days the load touched.
+    """
+    spark = landing_rows.sparkSession
+    parts = checkpointed(landing_partials(csv_landing(landing_rows)).withColumn("load_id", F.lit(int(load_id))))
+    (
+        parts.coalesce(max(1, spark.sparkContext.defaultParallelism))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("load_id")
+        .parquet(location)
     )
-    return checkpointed(alerts)
+    return sorted(r["day"] for r in parts.select(utc_date("_day").alias("day")).distinct().collect())
+
+
+def read_partials(spark, location: str) -> DataFrame:
+    """Every stored load of landing partials."""
+    return spark.read.parquet(location)
 
 
 def history_replay(

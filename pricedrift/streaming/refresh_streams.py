@@ -2,19 +2,20 @@
 
 Two ways to drive the refresh:
 
-* ``arrival_refresh`` watches the landing rows (or files) themselves; every CSV
-  object that lands triggers the refresh of its UTC landing date.
+* ``arrival_refresh`` watches the landing rows themselves; every CSV object
+  that lands triggers the refresh of its UTC landing date. It is incremental:
+  new rows are folded into stored per-day partial sums, and snapshots are
+  computed from those, never by rescanning the landing data.
 * ``notice_refresh`` watches upload notifications, the way an object store
   announces uploads; a notice naming a CSV key, or no key, triggers a refresh
-  as of its arrival instant.
+  as of its arrival instant. A notice carries no rows, so each micro-batch
+  recomputes its dates from the landing table, with one scan for all of them.
 
-In both, the stream is only a trigger. Each micro-batch collects the handful of
-dates it touches and refreshes all of them with one scan of the whole landing
-table (a snapshot is cumulative, so it is recomputed from everything landed,
-never from the new file alone). Replacing a date is idempotent, so a replayed
-micro-batch leaves the same table; alerts are delivered at least once.
-Progress lives in the checkpoint location, so a restarted query skips
-committed input and loses none.
+A snapshot is cumulative: it covers everything landed by its date, never the
+new file alone. Replacing a date is idempotent, so a replayed micro-batch
+leaves the same table; alerts are delivered at least once. Progress lives in
+the checkpoint location, so a restarted query skips committed input and loses
+none.
 
 ``running_snapshot`` keeps the mean per group current without any rescan, as a
 stateful streaming aggregation; it suits append-only landing data.
@@ -29,9 +30,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricedrift.functions.columns import is_csv_key, utc_date
+from pricedrift.functions.columns import utc_date
 from pricedrift.operators.snapshots import KEYS
-from pricedrift.plans.refresh import refresh_many
+from pricedrift.plans.refresh import read_partials, refresh_from_partials, refresh_many, store_partials
 from pricedrift.sources.notices import upload_decode, upload_filter
 from pricedrift.sources.tables import csv_landing
 
@@ -58,36 +59,47 @@ def _store_alerts(alerts: DataFrame, alerts_location: str | None) -> None:
 
 
 def arrival_refresh(
-    landing_stream: DataFrame,
-    landing_rows: DataFrame,
+    rows_stream: DataFrame,
     location: str,
     checkpoint: str,
+    partials_location: str,
     threshold_pct: float = 10.0,
     alerts_location: str | None = None,
     on_alerts: AlertSink | None = None,
     trigger: dict | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
-    """Refresh the landing date of every CSV object that arrives on ``landing_stream``.
-
-    ``landing_stream`` is a streaming frame with object_key and landed_at;
-    ``landing_rows`` is the whole landing table (a static frame over the same
-    folder) that snapshots are computed from. Non-CSV objects trigger nothing.
-    Each run's alerts (with ingest_date) are written to ``alerts_location``,
-    replacing that date's alerts, and passed to ``on_alerts``.
+    """Refresh the UTC landing date of every CSV row that arrives on ``rows_stream``.
+
+    Incremental: each micro-batch reduces only its own new rows to per-group,
+    per-landing-day partial sums and stores them in ``partials_location`` under
+    the batch id (a replayed batch replaces its own partials, never adds them
+    twice). The touched dates are then recomputed from all stored partials,
+    whose size grows with groups times days, not with landed rows, so no
+    micro-batch rescans the landing data. Dates are replaced in the summary at
+    ``location`` and compared with the latest earlier stored date; alerts (with
+    ingest_date) go to ``alerts_location``, replacing that date's alerts, and
+    to ``on_alerts``.
+
+    ``rows_stream`` carries raw landing rows (object_key, landed_at, make,
+    country, price text), for example ``landing_stream`` over the landing
+    folder. Rows that landed before the stream started are brought in once
+    with ``store_partials(rows, partials_location, load_id=-1)``. Non-CSV
+    objects trigger nothing. Snapshots stay exact as long as objects arrive in
+    landing order, which a landing folder gives.
     """
-    dates = landing_stream.where(is_csv_key("object_key")).select(utc_date("landed_at").alias("day"))
+    spark = rows_stream.sparkSession
 
     def run(batch: DataFrame, epoch_id: int) -> None:
-        days = [r["day"] for r in batch.distinct().collect()]
+        days = store_partials(batch, partials_location, epoch_id)
         if not days:
             return
-        alerts = refresh_many(landing_rows, location, dates=days, threshold_pct=threshold_pct)
+        alerts = refresh_from_partials(read_partials(spark, partials_location), location, days, threshold_pct)
         _store_alerts(alerts, alerts_location)
         if on_alerts is not None:
             on_alerts(alerts, epoch_id)
 
-    return _start(dates, run, checkpoint, trigger, name)
+    return _start(rows_stream, run, checkpoint, trigger, name)
 
 
 def notice_triggers(notice_stream: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from pricedrift.sources.landing import landing_arrivals, read_landing_folder
+from pricedrift.sources.landing import landing_stream
 from pricedrift.sources.summary_store import read_location
 from pricedrift.streaming.refresh_streams import (
     arrival_refresh,
@@ -24,12 +24,12 @@ UTC = dt.timezone.utc
 
 def test_arrival_refresh_restarts(spark):
     landing, work = new_dir(), new_dir()
-    loc, alerts_at, ckpt = (os.path.join(work, n) for n in ("summary", "alerts", "ckpt"))
+    loc, alerts_at, ckpt, parts = (os.path.join(work, n) for n in ("summary", "alerts", "ckpt", "partials"))
     seen = []
 
     def run():
         q = arrival_refresh(
-            landing_arrivals(spark, landing), read_landing_folder(spark, landing), loc, ckpt,
+            landing_stream(spark, landing, header="make,country,price"), loc, ckpt, parts,
             alerts_location=alerts_at, on_alerts=lambda a, epoch: seen.append(epoch),
         )
         q.awaitTermination()
