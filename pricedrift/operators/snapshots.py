@@ -179,6 +179,39 @@ def snapshots_at(
     return _running(reduced, labels, bounds, keys)
 
 
+def snapshots_at_from_partials(
+    day_partials: DataFrame,
+    recent: DataFrame,
+    cutoffs: dict[dt.date, dt.datetime],
+    keys: Sequence[str] = KEYS,
+    value: str = "price",
+    landed_col: str = "landed_at",
+) -> DataFrame:
+    """Snapshots at instants from stored day partials plus the recent raw rows.
+
+    ``day_partials`` (``landing_partials`` rows) must cover exactly the days
+    before the earliest cut-off's UTC day; ``recent`` holds the landing rows
+    from that day on. Only the recent rows are aggregated per landing instant,
+    so the cost grows with what landed since, not with the whole history.
+    """
+    if not cutoffs:
+        raise ValueError("at least one cut-off is needed")
+    items = sorted(cutoffs.items())
+    labels = [as_date(d) for d, _ in items]
+    bounds = [t + dt.timedelta(microseconds=1) for _, t in items]
+    if any(b2 <= b1 for b1, b2 in zip(bounds, bounds[1:])):
+        raise ValueError("cut-offs must increase with their dates")
+    first = min(labels)
+    start = dt.datetime(first.year, first.month, first.day, tzinfo=dt.timezone.utc)
+    older = day_partials.select(*keys, F.col("_day").alias("_bucket"), "_sum", "_cnt")
+    newer = (
+        recent.where((F.col(landed_col) >= F.lit(start)) & (F.col(landed_col) < F.lit(bounds[-1])))
+        .groupBy(*keys, F.col(landed_col).alias("_bucket"))
+        .agg(F.sum(value).alias("_sum"), F.count(value).alias("_cnt"))
+    )
+    return _running(older.unionByName(newer), labels, bounds, keys)
+
+
 def previous_snapshot_date(summary: DataFrame, run_date: dt.date | str | Column) -> DataFrame:
     """One row: ``prev_day``, the latest ``ingest_date`` strictly before ``run_date``.
 

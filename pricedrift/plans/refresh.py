@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ from pricedrift.operators.snapshots import (
     landing_partials,
     snapshots_as_of,
     snapshots_at,
+    snapshots_at_from_partials,
     snapshots_from_partials,
 )
 from pricedrift.sources.summary_store import (
@@ -218,6 +220,78 @@ def read_partials(spark, location: str) -> DataFrame:
     return spark.read.parquet(location)
 
 
+EXTENT = "_extent"
+
+
+def read_day_partials(spark, location: str, keys=KEYS) -> DataFrame:
+    """The day-partials store; empty (with its schema) before anything is stored."""
+    schema = ", ".join([f"`{k}` string" for k in keys] + ["_day timestamp", "_sum double", "_cnt bigint", "from_day date"])
+    try:
+        return spark.read.schema(schema).parquet(location)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def partials_extent(spark, location: str) -> dt.date | None:
+    """The last UTC day the day-partials store at ``location`` covers, if any."""
+    try:
+        return spark.read.parquet(f"{location}/{EXTENT}").agg(F.max("through_day")).first()[0]
+    except AnalysisException:
+        return None
+
+
+def extend_day_partials(landing_rows: DataFrame, location: str, through_day: dt.date | str) -> None:
+    """Make the store at ``location`` cover every CSV row landed by the end of ``through_day``.
+
+    Only days after the stored extent are scanned, so repeated calls read each
+    landed row once. Each extension is one partition, keyed by the first day it
+    covers and written with dynamic overwrite, so repeating an extension (after
+    a failure before the extent was recorded) replaces it rather than counting
+    its rows twice. Only closed days belong here: rows keep landing on the
+    current day.
+    """
+    spark = landing_rows.sparkSession
+    day = as_date(through_day)
+    have = partials_extent(spark, location)
+    if have is not None and have >= day:
+        return
+    rows = landing_rows.where(landed_by("landed_at", day))
+    if have is not None:
+        rows = rows.where(~landed_by("landed_at", have))
+    from_day = have + dt.timedelta(days=1) if have is not None else dt.date(1970, 1, 1)
+    parts = landing_partials(csv_landing(rows)).withColumn("from_day", F.lit(from_day))
+    (
+        parts.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("from_day")
+        .parquet(location)
+    )
+    spark.createDataFrame([(day,)], "through_day date").write.mode("append").parquet(f"{location}/{EXTENT}")
+
+
+def refresh_at_instants(
+    landing_rows: DataFrame,
+    location: str,
+    cutoffs: dict[dt.date, dt.datetime],
+    partials_location: str,
+    threshold_pct: float = 10.0,
+) -> DataFrame:
+    """``refresh_many`` with instant cut-offs, reading only what landed recently.
+
+    Days before the earliest cut-off's day come from the day-partials store
+    (extended first, scanning only days it does not cover yet); rows from that
+    day on are read raw and cut at each instant.
+    """
+    spark = landing_rows.sparkSession
+    wanted = sorted(as_date(d) for d in cutoffs)
+    first = wanted[0]
+    extend_day_partials(landing_rows, partials_location, first - dt.timedelta(days=1))
+    first_start = dt.datetime(first.year, first.month, first.day, tzinfo=dt.timezone.utc)
+    stored = read_day_partials(spark, partials_location).where(F.col("_day") < F.lit(first_start))
+    snaps = snapshots_at_from_partials(stored, csv_landing(landing_rows), cutoffs)
+    return _store_and_alert(snaps, wanted, location, threshold_pct)
+
+
 def history_replay(
     landing_rows: DataFrame,
     location: str,

@@ -8,8 +8,9 @@ Two ways to drive the refresh:
   computed from those, never by rescanning the landing data.
 * ``notice_refresh`` watches upload notifications, the way an object store
   announces uploads; a notice naming a CSV key, or no key, triggers a refresh
-  as of its arrival instant. A notice carries no rows, so each micro-batch
-  recomputes its dates from the landing table, with one scan for all of them.
+  as of its arrival instant. A notice carries no rows, so closed landing days
+  are folded once into stored per-day partial sums and each micro-batch reads
+  raw only the rows landed since its earliest run date.
 
 A snapshot is cumulative: it covers everything landed by its date, never the
 new file alone. Replacing a date is idempotent, so a replayed micro-batch
@@ -32,7 +33,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricedrift.functions.columns import utc_date
 from pricedrift.operators.snapshots import KEYS
-from pricedrift.plans.refresh import read_partials, refresh_from_partials, refresh_many, store_partials
+from pricedrift.plans.refresh import (
+    read_partials,
+    refresh_at_instants,
+    refresh_from_partials,
+    store_partials,
+)
 from pricedrift.sources.notices import upload_decode, upload_filter
 from pricedrift.sources.tables import csv_landing
 
@@ -115,6 +121,7 @@ def notice_refresh(
     landing_rows: DataFrame,
     location: str,
     checkpoint: str,
+    partials_location: str,
     threshold_pct: float = 10.0,
     alerts_location: str | None = None,
     on_alerts: AlertSink | None = None,
@@ -126,6 +133,11 @@ def notice_refresh(
     A run at instant t is dated by t's UTC date and covers CSV rows landed at
     or before t. Within a micro-batch only each date's last notice matters, as
     the date's last run wins. Redelivered notices simply rerun.
+
+    ``landing_rows`` is the whole landing table. Closed days are folded once
+    into the day-partials store at ``partials_location``; each micro-batch then
+    reads raw only the rows landed from its earliest run date on, so the
+    landing history is scanned once, not once per notice.
     """
     triggers = notice_triggers(notice_stream)
 
@@ -135,7 +147,7 @@ def notice_refresh(
             return
         epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
         cutoffs = {r["day"]: epoch + dt.timedelta(microseconds=r["at_us"]) for r in last}
-        alerts = refresh_many(landing_rows, location, cutoffs=cutoffs, threshold_pct=threshold_pct)
+        alerts = refresh_at_instants(landing_rows, location, cutoffs, partials_location, threshold_pct)
         _store_alerts(alerts, alerts_location)
         if on_alerts is not None:
             on_alerts(alerts, epoch_id)

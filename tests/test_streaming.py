@@ -97,7 +97,7 @@ def test_running_snapshot_matches_batch_after_restart(spark):
 
 def test_notice_refresh_last_run_of_a_day_wins(spark):
     feed, work = new_dir(), new_dir()
-    loc, ckpt = os.path.join(work, "summary"), os.path.join(work, "ckpt")
+    loc, ckpt, parts = os.path.join(work, "summary"), os.path.join(work, "ckpt"), os.path.join(work, "partials")
     rows_schema = "object_key string, landed_at timestamp, make string, country string, price string"
     landed = [
         ("a.csv", dt.datetime(2024, 1, 1, 8, tzinfo=UTC), "BMW", "DE", "100"),
@@ -112,6 +112,6 @@ def test_notice_refresh_last_run_of_a_day_wins(spark):
     ]
     spark.createDataFrame(notices, NOTICE_SCHEMA).coalesce(1).write.mode("append").parquet(feed)
     stream = spark.readStream.schema(NOTICE_SCHEMA).parquet(feed)
-    notice_refresh(stream, rows, loc, ckpt).awaitTermination()
+    notice_refresh(stream, rows, loc, ckpt, parts).awaitTermination()
     got = [tuple(r) for r in read_location(spark, loc).collect()]
     assert got == [("BMW", "DE", 200.0, D1)]
