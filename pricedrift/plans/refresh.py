@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricedrift.functions.columns import as_date, landed_by, utc_date
+from pricedrift.functions.columns import as_date, end_of_day_utc, landed_by, utc_date
 from pricedrift.operators.alerts import DEFAULT_LABEL, alert_digest, alert_lines
 from pricedrift.operators.audit import landing_quarantine
 from pricedrift.operators.changes import (
@@ -92,6 +92,7 @@ def daily_refresh(
     label: str = DEFAULT_LABEL,
     publish: Publisher | None = None,
     quarantine_location: str | None = None,
+    partials_location: str | None = None,
 ) -> DataFrame:
     """One batch run for ``run_date``; returns its alerts.
 
@@ -107,10 +108,15 @@ def daily_refresh(
     ``landing_rows`` are raw landed rows (object_key, landed_at, make, country,
     price text). The returned alerts are checkpointed, so later writes to the
     summary do not change them.
+
+    With ``partials_location``, days before ``run_date`` come from the store of
+    closed-day partial sums (extended as needed, see ``extend_day_partials``)
+    and only rows landed on ``run_date`` itself are read raw, so a nightly run
+    no longer rescans the landing history.
     """
     spark = landing_rows.sparkSession
     day = as_date(run_date)
-    snapshot = daily_snapshot(csv_landing(landing_rows), day)
+    snapshot = snapshot_for(landing_rows, day, partials_location)
     snapshot_replace(snapshot, location, day, table=table, database=database)
     if quarantine_location:
         write_quarantine(landing_rows, quarantine_location, day)
@@ -121,6 +127,19 @@ def daily_refresh(
     return alerts
 
 
+def snapshot_for(landing_rows: DataFrame, day: dt.date, partials_location: str | None = None) -> DataFrame:
+    """The snapshot as of ``day``: from all landing rows, or from closed-day partials plus that day's rows."""
+    landing = csv_landing(landing_rows)
+    if not partials_location:
+        return daily_snapshot(landing, day)
+    spark = landing_rows.sparkSession
+    extend_day_partials(landing_rows, partials_location, day - dt.timedelta(days=1))
+    start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+    stored = read_day_partials(spark, partials_location).where(F.col("_day") < F.lit(start))
+    last_instant = end_of_day_utc(day) - dt.timedelta(microseconds=1)
+    return snapshots_at_from_partials(stored, landing, {day: last_instant})
+
+
 def backfill_summary(landing_rows: DataFrame, location: str, dates: Sequence[dt.date | str]) -> DataFrame:
     """Rebuild the cumulative snapshots of ``dates`` and replace exactly those dates.
 

@@ -8,6 +8,7 @@ from pricedrift.sources.notices import upload_decode, upload_decode_all, upload_
 
 
 def _payload(*keys, bucket="landing"):
+    # Made-up notification bodies in the object store's event layout.
     return json.dumps({"Records": [{"s3": {"bucket": {"name": bucket}, "object": {"key": k}}} for k in keys]})
 
 

@@ -168,3 +168,17 @@ def test_register_in_fresh_session(spark, two_runs):
     assert table.count() == 17
     again = summary_register(fresh, loc, "summary_fresh", "pricedrift_test")
     assert again.count() == 17
+
+
+def test_partials_store_gives_the_same_runs(spark):
+    landing, work = new_dir(), new_dir()
+    plain, stored, parts = (os.path.join(work, n) for n in ("plain", "stored", "partials"))
+    land(landing, "first.csv", FIRST, D1)
+    land(landing, "second.CSV", SECOND, D4)
+    land(landing, "late.csv", "make,country,price\nBMW,DE,900\n", dt.date(2024, 1, 9))
+    rows = read_landing_folder(spark, landing)
+    for day in (D1, D4, D5, dt.date(2024, 1, 9)):
+        a = daily_refresh(rows, plain, day)
+        b = daily_refresh(rows, stored, day, partials_location=parts)
+        assert rows_of(a) == rows_of(b)
+    assert rows_of(read_location(spark, plain)) == rows_of(read_location(spark, stored))

@@ -56,6 +56,7 @@ def test_arrival_refresh_restarts(spark):
 
 
 def _notice(i, at, key):
+    # A made-up upload notification for the tests.
     payload = json.dumps({"Records": [{"s3": {"bucket": {"name": "landing"}, "object": {"key": key}}}]})
     return (i, at, payload)
 
@@ -69,7 +70,10 @@ def test_upload_watch_exactly_once(spark):
     t = dt.datetime(2024, 1, 1, 9, tzinfo=UTC)
     first = [_notice(1, t, "a.csv"), _notice(2, t, "b.txt"), (3, t, "ping")]
     second = [_notice(4, t, "c.CSV"), _notice(1, t, "a.csv")]  # a redelivery keeps its own row
-    stream = lambda: spark.readStream.schema(NOTICE_SCHEMA).parquet(feed)
+
+    def stream():
+        return spark.readStream.schema(NOTICE_SCHEMA).parquet(feed)
+
     spark.createDataFrame(first, NOTICE_SCHEMA).coalesce(1).write.mode("append").parquet(feed)
     start_upload_watch(stream(), out, ckpt).awaitTermination()
     spark.createDataFrame(second, NOTICE_SCHEMA).coalesce(1).write.mode("append").parquet(feed)
@@ -86,7 +90,10 @@ def test_running_snapshot_matches_batch_after_restart(spark):
     t = dt.datetime(2024, 1, 1, tzinfo=UTC)
     rows1 = [("a.csv", t, "BMW", "DE", "300"), ("a.csv", t, "BMW", "DE", "n/a"), ("n.txt", t, "BMW", "DE", "1")]
     rows2 = [("b.csv", t, "BMW", "DE", "500"), ("b.csv", t, "", "US", "7"), ("b.csv", t, "Kia", "KR", None)]
-    stream = lambda: spark.readStream.schema(schema).parquet(feed)
+
+    def stream():
+        return spark.readStream.schema(schema).parquet(feed)
+
     spark.createDataFrame(rows1, schema).coalesce(1).write.mode("append").parquet(feed)
     start_running_snapshot(stream(), out, ckpt).awaitTermination()
     spark.createDataFrame(rows2, schema).coalesce(1).write.mode("append").parquet(feed)
