@@ -53,8 +53,24 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+GLOB_CHARACTERS = set("\\*?[]{}")
+
+
+def check_location(location: str) -> str:
+    """Refuse folder names that Hadoop would read as glob patterns.
+
+    A missing folder reads as an empty summary; a glob character would make an
+    existing folder look missing, so it is an error instead.
+    """
+    bad = sorted(GLOB_CHARACTERS & set(location))
+    if bad:
+        raise ValueError(f"summary location {location!r} contains glob characters {bad}")
+    return location
+
+
 def read_location(spark: SparkSession, location: str) -> DataFrame:
     """The summary folder as a DataFrame; empty (with schema) if nothing is stored yet."""
+    check_location(location)
     try:
         return spark.read.schema(SUMMARY_SCHEMA).parquet(location)
     except AnalysisException:
@@ -62,6 +78,7 @@ def read_location(spark: SparkSession, location: str) -> DataFrame:
 
 
 def has_data(spark: SparkSession, location: str) -> bool:
+    check_location(location)
     try:
         return not spark.read.schema(SUMMARY_SCHEMA).parquet(location).isEmpty()
     except AnalysisException:
@@ -78,7 +95,13 @@ def _conformed(snapshot: DataFrame) -> DataFrame:
 
 
 def _quote(name: str) -> str:
-    return ".".join(f"`{part}`" for part in name.split("."))
+    """A possibly qualified name as quoted SQL identifiers."""
+    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
+
+
+def _literal(text: str) -> str:
+    """``text`` as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def summary_register(
@@ -95,7 +118,7 @@ def summary_register(
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({SUMMARY_SCHEMA}) USING parquet "
-        f"PARTITIONED BY (ingest_date) LOCATION '{location}'"
+        f"PARTITIONED BY (ingest_date) LOCATION {_literal(location)}"
     )
     spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
