@@ -69,3 +69,27 @@ def triggers_refresh(key: str | Column = "key") -> Column:
 def upload_filter(decoded: DataFrame) -> DataFrame:
     """Decoded notices that should trigger a refresh."""
     return decoded.where(triggers_refresh("key"))
+
+
+def upload_filter_any_record(notices: DataFrame, payload: str = "payload") -> DataFrame:
+    """Notices that trigger a refresh when any of their records would, not only the first.
+
+    One row per triggering notice with the bucket and key of its first
+    triggering record. A notice without records (a manual or broken delivery)
+    triggers with NULL bucket and key, as in ``upload_filter``.
+    """
+    others = [c for c in notices.columns if c != payload]
+    recs = notices.select(*others, F.posexplode_outer(records(payload)).alias("_pos", "_rec"))
+    s3 = F.col("_rec").getField("s3")
+    bucket = s3.getField("bucket").getField("name")
+    key = s3.getField("object").getField("key")
+    complete = bucket.isNotNull() & key.isNotNull()
+    decoded = recs.select(
+        *others,
+        "_pos",
+        F.when(complete, bucket).alias("bucket"),
+        F.when(complete, url_decode_plus(key)).alias("key"),
+    )
+    kept = decoded.where(triggers_refresh("key"))
+    first = F.min_by(F.struct("bucket", "key"), F.coalesce(F.col("_pos"), F.lit(-1))).alias("_first")
+    return kept.groupBy(*others).agg(first).select(*others, "_first.bucket", "_first.key")

@@ -4,7 +4,12 @@ from __future__ import annotations
 
 import json
 
-from pricedrift.sources.notices import upload_decode, upload_decode_all, upload_filter
+from pricedrift.sources.notices import (
+    upload_decode,
+    upload_decode_all,
+    upload_filter,
+    upload_filter_any_record,
+)
 
 
 def _payload(*keys, bucket="landing"):
@@ -46,3 +51,12 @@ def test_decode_all_records(spark):
     )
     got = sorted(tuple(r) for r in upload_decode_all(df).select("notice_id", "record_no", "bucket", "key").collect())
     assert got == [(1, 1, "landing", "notes.txt"), (1, 2, "landing", "data.csv"), (4, 1, "landing", "x y.csv")]
+
+
+def test_any_record_mode(spark):
+    df = spark.createDataFrame(
+        [(1, _payload("notes.txt", "data.csv")), (2, "{}"), (3, _payload("a.txt")), (4, _payload("x.csv", "y.csv"))],
+        "notice_id long, payload string",
+    )
+    got = sorted(tuple(r) for r in upload_filter_any_record(df).select("notice_id", "bucket", "key").collect())
+    assert got == [(1, "landing", "data.csv"), (2, None, None), (4, "landing", "x.csv")]

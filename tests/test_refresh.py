@@ -182,3 +182,20 @@ def test_partials_store_gives_the_same_runs(spark):
         b = daily_refresh(rows, stored, day, partials_location=parts)
         assert rows_of(a) == rows_of(b)
     assert rows_of(read_location(spark, plain)) == rows_of(read_location(spark, stored))
+
+
+def test_quarantine_written_beside_the_summary(spark):
+    landing, work = new_dir(), new_dir()
+    loc, bad = os.path.join(work, "summary"), os.path.join(work, "quarantine")
+    land(landing, "first.csv", FIRST, D1)
+    land(landing, "more.csv", "make,country,price\nKia,KR,n/a\n,DE,5\nBMW,,7\nFord,US,\n", D1)
+    daily_refresh(read_landing_folder(spark, landing), loc, D1, quarantine_location=bad)
+    got = sorted(((r["make"], r["country"], r["price"], r["reason"]) for r in spark.read.parquet(bad).collect()), key=repr)
+    assert got == sorted([
+        ("Fiat", "IT", None, "missing_price"),
+        (None, "US", "50", "missing_make"),
+        ("Kia", "KR", "n/a", "bad_price"),
+        (None, "DE", "5", "missing_make"),
+        ("BMW", None, "7", "missing_country"),
+        ("Ford", "US", None, "missing_price"),
+    ], key=repr)
