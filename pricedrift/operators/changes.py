@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from pricedrift.functions.columns import pct_change, reaches
 from pricedrift.operators.snapshots import KEYS, date_before, latest_date
 
-COMPARE_COLUMNS = ("make", "country", "avg_price", "prev_avg_price")
-
 
 def snapshot_compare(cur: DataFrame, prev: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Full outer equi-join of two snapshots on ``keys``.

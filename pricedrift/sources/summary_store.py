@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pricedrift.functions.columns import as_date
 
 SUMMARY_SCHEMA = "make string, country string, avg_price double, ingest_date date"
-SUMMARY_COLUMNS = ("make", "country", "avg_price", "ingest_date")
 DEFAULT_DATABASE = "pricedrift"
 
 

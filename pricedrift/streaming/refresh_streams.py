@@ -33,12 +33,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pricedrift.functions.columns import utc_date
 from pricedrift.operators.snapshots import KEYS
-from pricedrift.plans.refresh import (
-    read_partials,
-    refresh_at_instants,
-    refresh_from_partials,
-    store_partials,
-)
+from pricedrift.plans.partials import read_partials, store_partials
+from pricedrift.plans.refresh import refresh_at_instants, refresh_from_partials
 from pricedrift.sources.notices import upload_decode, upload_filter
 from pricedrift.sources.tables import csv_landing
 

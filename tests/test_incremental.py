@@ -8,15 +8,14 @@ import os
 from pyspark.sql import functions as F
 
 from pricedrift.operators.snapshots import daily_snapshot, snapshots_from_partials
-from pricedrift.plans.refresh import (
+from pricedrift.plans.partials import (
     EXTENT,
-    daily_refresh,
     extend_day_partials,
-    history_replay,
     read_day_partials,
     read_partials,
     store_partials,
 )
+from pricedrift.plans.refresh import daily_refresh, history_replay
 from pricedrift.sources.summary_store import read_location
 from pricedrift.sources.tables import csv_landing, read_listing_rows
 from tests.conftest import spark_rows
