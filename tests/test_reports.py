@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from pricedrift.plans import reports
-from pricedrift.plans import sql as reference_sql
+from pricedrift.plans import sql as statements
 from tests.conftest import duck_for, duck_rows, spark_rows
 
 JOBS = {
@@ -38,13 +38,13 @@ JOBS = {
 
 
 def test_every_statement_has_a_job():
-    assert set(reference_sql.names()) <= set(JOBS)
+    assert set(statements.names()) <= set(JOBS)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_matches_reference_sql(spark, tables_small, name):
+def test_matches_its_statement(spark, tables_small, name):
     got = JOBS[name](spark, tables_small)
-    want = duck_rows(duck_for(tables_small), reference_sql.load(name))
+    want = duck_rows(duck_for(tables_small), statements.load(name))
     rows = spark_rows(got)
     assert len(rows) == len(want)
     assert rows == want
