@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricedrift.functions.columns import as_date, end_of_day_utc, landed_by
-from pricedrift.operators.alerts import DEFAULT_LABEL, alert_digest, alert_lines
+from pricedrift.operators.alerts import DEFAULT_LABEL, alert_digest, alert_lines, digest_history
 from pricedrift.operators.audit import landing_quarantine
 from pricedrift.operators.changes import (
     alert_history,
@@ -73,6 +73,18 @@ def publish_digest(alerts: DataFrame, run_date, threshold_pct: float, label: str
     return sent
 
 
+def publish_digests(alerts: DataFrame, threshold_pct: float, label: str, publish: Publisher) -> int:
+    """Send one digest per date of ``alerts`` (which carry ingest_date); returns how many were sent.
+
+    Each digest is one row per date with alerts, so only those rows reach the driver.
+    """
+    sent = 0
+    for row in digest_history(alerts, threshold_pct, label).orderBy("ingest_date").collect():
+        publish(row["subject"], row["message"], row["affected"])
+        sent += 1
+    return sent
+
+
 def write_quarantine(landing_rows: DataFrame, location: str, run_date: dt.date | str) -> None:
     """Store the rows the snapshot of ``run_date`` cannot use, replacing that date's side output."""
     day = as_date(run_date)

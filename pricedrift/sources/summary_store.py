@@ -204,5 +204,19 @@ def snapshot_replace(
     elif has_data(spark, location):
         clear_date(spark, location, day)
     if table:
-        summary_register(spark, location, table, database)
+        name = f"{database}.{table}" if database else table
+        if spark.catalog.tableExists(name):
+            _sync_partition(spark, name, day, present=n > 0)
+        else:
+            summary_register(spark, location, table, database)
     return n
+
+
+def _sync_partition(spark: SparkSession, name: str, day: dt.date, present: bool) -> None:
+    """Tell an existing catalog table about one date, without listing the others."""
+    spec = f"PARTITION (ingest_date = DATE'{day.isoformat()}')"
+    if present:
+        spark.sql(f"ALTER TABLE {_quote(name)} ADD IF NOT EXISTS {spec}")
+    else:
+        spark.sql(f"ALTER TABLE {_quote(name)} DROP IF EXISTS {spec}")
+    spark.catalog.refreshTable(name)

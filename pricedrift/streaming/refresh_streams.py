@@ -34,7 +34,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pricedrift.functions.columns import utc_date
 from pricedrift.operators.snapshots import KEYS
 from pricedrift.plans.partials import read_partials, store_partials
-from pricedrift.plans.refresh import refresh_at_instants, refresh_from_partials
+from pricedrift.operators.alerts import DEFAULT_LABEL
+from pricedrift.plans.refresh import Publisher, publish_digests, refresh_at_instants, refresh_from_partials
 from pricedrift.sources.notices import upload_decode, upload_filter
 from pricedrift.sources.tables import csv_landing
 
@@ -60,6 +61,19 @@ def _store_alerts(alerts: DataFrame, alerts_location: str | None) -> None:
         )
 
 
+def _deliver(alerts, epoch_id, threshold_pct, alerts_location, on_alerts, publish, label) -> None:
+    """Store a micro-batch's alerts, hand them on and publish one digest per date.
+
+    Runs after the summary is written, so a failure here replays the batch:
+    delivery is at least once.
+    """
+    _store_alerts(alerts, alerts_location)
+    if on_alerts is not None:
+        on_alerts(alerts, epoch_id)
+    if publish is not None:
+        publish_digests(alerts, threshold_pct, label, publish)
+
+
 def arrival_refresh(
     rows_stream: DataFrame,
     location: str,
@@ -68,6 +82,8 @@ def arrival_refresh(
     threshold_pct: float = 10.0,
     alerts_location: str | None = None,
     on_alerts: AlertSink | None = None,
+    publish: Publisher | None = None,
+    label: str = DEFAULT_LABEL,
     trigger: dict | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
@@ -85,7 +101,7 @@ def arrival_refresh(
 
     ``rows_stream`` carries raw landing rows (object_key, landed_at, make,
     country, price text), for example ``landing_stream`` over the landing
-    folder. Rows that landed before the stream started are brought in once
+    folder. With ``publish``, each refreshed date with alerts sends its digest. Rows that landed before the stream started are brought in once
     with ``store_partials(rows, partials_location, load_id=-1)``. Non-CSV
     objects trigger nothing. Snapshots stay exact as long as objects arrive in
     landing order, which a landing folder gives.
@@ -97,9 +113,7 @@ def arrival_refresh(
         if not days:
             return
         alerts = refresh_from_partials(read_partials(spark, partials_location), location, days, threshold_pct)
-        _store_alerts(alerts, alerts_location)
-        if on_alerts is not None:
-            on_alerts(alerts, epoch_id)
+        _deliver(alerts, epoch_id, threshold_pct, alerts_location, on_alerts, publish, label)
 
     return _start(rows_stream, run, checkpoint, trigger, name)
 
@@ -121,6 +135,8 @@ def notice_refresh(
     threshold_pct: float = 10.0,
     alerts_location: str | None = None,
     on_alerts: AlertSink | None = None,
+    publish: Publisher | None = None,
+    label: str = DEFAULT_LABEL,
     trigger: dict | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
@@ -144,9 +160,7 @@ def notice_refresh(
         epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
         cutoffs = {r["day"]: epoch + dt.timedelta(microseconds=r["at_us"]) for r in last}
         alerts = refresh_at_instants(landing_rows, location, cutoffs, partials_location, threshold_pct)
-        _store_alerts(alerts, alerts_location)
-        if on_alerts is not None:
-            on_alerts(alerts, epoch_id)
+        _deliver(alerts, epoch_id, threshold_pct, alerts_location, on_alerts, publish, label)
 
     return _start(triggers, run, checkpoint, trigger, name)
 

@@ -199,3 +199,18 @@ def test_quarantine_written_beside_the_summary(spark):
         ("BMW", None, "7", "missing_country"),
         ("Ford", "US", None, "missing_price"),
     ], key=repr)
+
+
+def test_catalog_table_follows_each_run(spark):
+    landing, loc = new_dir(), os.path.join(new_dir(), "summary")
+    land(landing, "first.csv", FIRST, D1)
+    daily_refresh(read_landing_folder(spark, landing), loc, D1, table="runs", database="pricedrift_sync")
+    land(landing, "second.CSV", SECOND, D4)
+    daily_refresh(read_landing_folder(spark, landing), loc, D4, table="runs", database="pricedrift_sync")
+    table = spark.table("pricedrift_sync.runs")
+    assert table.count() == 17
+    empty = spark.createDataFrame([], "make string, country string, avg_price double, ingest_date date")
+    snapshot_replace(empty, loc, D4, table="runs", database="pricedrift_sync")
+    assert spark.table("pricedrift_sync.runs").count() == 8
+    parts = [r[0] for r in spark.sql("SHOW PARTITIONS pricedrift_sync.runs").collect()]
+    assert parts == ["ingest_date=2024-01-01"]

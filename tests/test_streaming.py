@@ -25,12 +25,13 @@ UTC = dt.timezone.utc
 def test_arrival_refresh_restarts(spark):
     landing, work = new_dir(), new_dir()
     loc, alerts_at, ckpt, parts = (os.path.join(work, n) for n in ("summary", "alerts", "ckpt", "partials"))
-    seen = []
+    seen, digests = [], []
 
     def run():
         q = arrival_refresh(
             landing_stream(spark, landing, header="make,country,price"), loc, ckpt, parts,
             alerts_location=alerts_at, on_alerts=lambda a, epoch: seen.append(epoch),
+            publish=lambda subject, message, affected: digests.append((subject, affected)),
         )
         q.awaitTermination()
         return q
@@ -48,6 +49,7 @@ def test_arrival_refresh_restarts(spark):
     assert {(r["make"], str(r["ingest_date"])) for r in alerts.collect()} == {
         ("Toyota", "2024-01-04"), ("Ford", "2024-01-04"), ("Audi", "2024-01-04")
     }
+    assert digests == [("[Price Trend] 2024-01-04 change ≥ 10.0% (3 affected)", 3)]
     batches = len(seen)
     before = sorted((tuple(r) for r in summary.collect()), key=repr)
     run()  # restart with no new file: nothing runs, nothing changes
