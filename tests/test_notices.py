@@ -34,6 +34,7 @@ def test_decode_and_trigger(spark):
         (13, _payload("notes.txt", "data.csv"), "notes.txt", False),
         (14, _payload("n.csv.bak"), "n.csv.bak", False),
         (15, _payload("noext"), "noext", False),
+        (16, _payload("q.csv").replace('"', "'"), None, True),
     ]
     df = spark.createDataFrame([(i, p) for i, p, _, _ in rows], "notice_id long, payload string")
     decoded = {r["notice_id"]: r for r in upload_decode(df).collect()}
