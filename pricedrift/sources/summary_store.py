@@ -164,24 +164,46 @@ def replace_dates(snapshots: DataFrame, location: str) -> None:
     )
 
 
-def clear_date(spark: SparkSession, location: str, day: dt.date) -> None:
-    """Leave ``day`` with no rows (the result of replacing it with an empty snapshot)."""
+def clear_partitions(
+    spark: SparkSession, location: str, data_schema: str, partition_col: str, days
+) -> None:
+    """Leave each of ``days`` with no rows in a Parquet folder partitioned by ``partition_col``.
+
+    ``data_schema`` lists the non-partition columns. A temporary external
+    catalog table is declared over the folder and each date is overwritten with
+    no rows (``INSERT OVERWRITE ... PARTITION``); dropping the table afterwards
+    removes only its catalog entry. Other dates are untouched.
+    """
+    days = sorted(set(days))
+    if not days:
+        return
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(DEFAULT_DATABASE)}")
     name = f"{DEFAULT_DATABASE}.clear_{uuid.uuid4().hex}"
-    summary_register(spark, location, name.split(".")[1], DEFAULT_DATABASE)
+    spark.sql(
+        f"CREATE TABLE {_quote(name)} ({data_schema}, {partition_col} date) USING parquet "
+        f"PARTITIONED BY ({partition_col}) LOCATION {_literal(location)}"
+    )
+    view = f"empty_{uuid.uuid4().hex}"
     try:
-        empty = spark.createDataFrame([], "make string, country string, avg_price double")
-        view = f"empty_{uuid.uuid4().hex}"
-        empty.createOrReplaceTempView(view)
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {_quote(name)} PARTITION (ingest_date = DATE'{day.isoformat()}') "
-            f"SELECT make, country, avg_price FROM {view}"
-        )
-        spark.catalog.dropTempView(view)
+        spark.catalog.recoverPartitions(name)
+        spark.createDataFrame([], data_schema).createOrReplaceTempView(view)
+        columns = ", ".join(f"`{f.name}`" for f in spark.table(view).schema.fields)
+        for day in days:
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {_quote(name)} PARTITION ({partition_col} = DATE'{day.isoformat()}') "
+                f"SELECT {columns} FROM {view}"
+            )
     finally:
+        spark.catalog.dropTempView(view)
         # The table is external: dropping it removes the catalog entry only.
         spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
 
 
+def clear_date(spark: SparkSession, location: str, day: dt.date) -> None:
+    """Leave ``day`` with no rows (the result of replacing it with an empty snapshot)."""
+    clear_partitions(spark, location, "make string, country string, avg_price double", "ingest_date", [day])
+
+
 def snapshot_replace(
     snapshot: DataFrame,
     location: str,

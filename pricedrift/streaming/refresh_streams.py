@@ -27,18 +27,22 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricedrift.functions.columns import utc_date
+from pricedrift.operators.alerts import DEFAULT_LABEL
 from pricedrift.operators.snapshots import KEYS
 from pricedrift.plans.partials import read_partials, store_partials
-from pricedrift.operators.alerts import DEFAULT_LABEL
 from pricedrift.plans.refresh import Publisher, publish_digests, refresh_at_instants, refresh_from_partials
 from pricedrift.sources.notices import upload_decode, upload_filter
+from pricedrift.sources.summary_store import clear_partitions
 from pricedrift.sources.tables import csv_landing
 
+ALERT_COLUMNS = "make string, country string, avg_price double, prev_avg_price double, pct_change double"
+
 AlertSink = Callable[[DataFrame, int], None]
 
 
@@ -50,8 +54,17 @@ def _start(stream: DataFrame, fn, checkpoint: str, trigger: dict | None, name: s
     return w.start()
 
 
-def _store_alerts(alerts: DataFrame, alerts_location: str | None) -> None:
-    if alerts_location:
+def _store_alerts(alerts: DataFrame, alerts_location: str | None, refreshed) -> None:
+    """Make each refreshed date's alert partition hold exactly its new alerts.
+
+    Dates with alerts are replaced by dynamic overwrite; refreshed dates that no
+    longer alert are emptied, so no stale alert survives a later refresh.
+    """
+    if not alerts_location:
+        return
+    spark = alerts.sparkSession
+    alerting = {r["ingest_date"] for r in alerts.select("ingest_date").distinct().collect()}
+    if alerting:
         (
             alerts.repartition("ingest_date")
             .write.mode("overwrite")
@@ -59,15 +72,36 @@ def _store_alerts(alerts: DataFrame, alerts_location: str | None) -> None:
             .partitionBy("ingest_date")
             .parquet(alerts_location)
         )
+    quiet = [d for d in refreshed if d not in alerting]
+    if quiet and _has_files(spark, alerts_location):
+        clear_partitions(spark, alerts_location, ALERT_COLUMNS, "ingest_date", quiet)
+
+
+def read_alerts(spark, location: str) -> DataFrame:
+    """The stored alerts of the streaming refreshes; empty (with schema) when there are none."""
+    schema = f"{ALERT_COLUMNS}, ingest_date date"
+    try:
+        df = spark.read.schema(schema).parquet(location)
+    except AnalysisException:
+        df = spark.createDataFrame([], schema)
+    return df.select("ingest_date", "make", "country", "avg_price", "prev_avg_price", "pct_change")
+
+
+def _has_files(spark, location: str) -> bool:
+    try:
+        spark.read.parquet(location).limit(1).collect()
+        return True
+    except AnalysisException:
+        return False
 
 
-def _deliver(alerts, epoch_id, threshold_pct, alerts_location, on_alerts, publish, label) -> None:
+def _deliver(alerts, epoch_id, refreshed, threshold_pct, alerts_location, on_alerts, publish, label) -> None:
     """Store a micro-batch's alerts, hand them on and publish one digest per date.
 
     Runs after the summary is written, so a failure here replays the batch:
     delivery is at least once.
     """
-    _store_alerts(alerts, alerts_location)
+    _store_alerts(alerts, alerts_location, refreshed)
     if on_alerts is not None:
         on_alerts(alerts, epoch_id)
     if publish is not None:
@@ -113,7 +147,7 @@ def arrival_refresh(
         if not days:
             return
         alerts = refresh_from_partials(read_partials(spark, partials_location), location, days, threshold_pct)
-        _deliver(alerts, epoch_id, threshold_pct, alerts_location, on_alerts, publish, label)
+        _deliver(alerts, epoch_id, days, threshold_pct, alerts_location, on_alerts, publish, label)
 
     return _start(rows_stream, run, checkpoint, trigger, name)
 
@@ -160,7 +194,7 @@ def notice_refresh(
         epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
         cutoffs = {r["day"]: epoch + dt.timedelta(microseconds=r["at_us"]) for r in last}
         alerts = refresh_at_instants(landing_rows, location, cutoffs, partials_location, threshold_pct)
-        _deliver(alerts, epoch_id, threshold_pct, alerts_location, on_alerts, publish, label)
+        _deliver(alerts, epoch_id, sorted(cutoffs), threshold_pct, alerts_location, on_alerts, publish, label)
 
     return _start(triggers, run, checkpoint, trigger, name)
 

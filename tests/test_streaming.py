@@ -12,6 +12,7 @@ from pricedrift.sources.landing import landing_stream
 from pricedrift.sources.summary_store import read_location
 from pricedrift.streaming.refresh_streams import (
     arrival_refresh,
+    read_alerts,
     notice_refresh,
     start_running_snapshot,
     start_upload_watch,
@@ -124,3 +125,27 @@ def test_notice_refresh_last_run_of_a_day_wins(spark):
     notice_refresh(stream, rows, loc, ckpt, parts).awaitTermination()
     got = [tuple(r) for r in read_location(spark, loc).collect()]
     assert got == [("BMW", "DE", 200.0, D1)]
+
+
+def test_alerts_of_a_date_follow_its_latest_refresh(spark):
+    landing, work = new_dir(), new_dir()
+    loc, alerts_at, ckpt, parts = (os.path.join(work, n) for n in ("summary", "alerts", "ckpt", "partials"))
+
+    def run():
+        arrival_refresh(
+            landing_stream(spark, landing, header="make,country,price"), loc, ckpt, parts, alerts_location=alerts_at
+        ).awaitTermination()
+
+    def alerts_of(day):
+        return [tuple(r) for r in read_alerts(spark, alerts_at).where(F.col("ingest_date") == day)
+                .select("make", "pct_change").collect()]
+
+    land(landing, "a.csv", "make,country,price\nA,X,100\n", D1)
+    run()
+    land(landing, "b.csv", "make,country,price\nA,X,150\n", D4, hour=10)
+    run()
+    assert alerts_of(D4) == [("A", 25.0)]
+    land(landing, "c.csv", "make,country,price\nA,X,50\n", D4, hour=12)
+    run()
+    assert alerts_of(D4) == []
+    assert [tuple(r) for r in read_location(spark, loc).where(F.col("ingest_date") == D4).collect()] == [("A", "X", 100.0, D4)]
