@@ -37,6 +37,8 @@ from pricedrift.operators.snapshots import (
 from pricedrift.sources.summary_store import (
     checkpointed,
     clear_date,
+    clear_partitions,
+    has_data_files,
     has_data,
     read_location,
     replace_dates,
@@ -85,15 +87,29 @@ def publish_digests(alerts: DataFrame, threshold_pct: float, label: str, publish
     return sent
 
 
-def write_quarantine(landing_rows: DataFrame, location: str, run_date: dt.date | str) -> None:
-    """Store the rows the snapshot of ``run_date`` cannot use, replacing that date's side output."""
+QUARANTINE_COLUMNS = (
+    "object_key string, landed_at timestamp, make string, country string, price string, reason string"
+)
+
+
+def write_quarantine(landing_rows: DataFrame, location: str, run_date: dt.date | str) -> int:
+    """Store the rows the snapshot of ``run_date`` cannot use, replacing that date's side output.
+
+    Returns the number of rows stored; with none, the date's side output is emptied.
+    """
+    spark = landing_rows.sparkSession
     day = as_date(run_date)
-    bad = landing_quarantine(landing_rows.where(landed_by("landed_at", day))).withColumn(
-        "ingest_date", F.lit(day)
+    bad = checkpointed(
+        landing_quarantine(landing_rows.where(landed_by("landed_at", day))).withColumn("ingest_date", F.lit(day))
     )
-    bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        "ingest_date"
-    ).parquet(location)
+    n = bad.count()
+    if n:
+        bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "ingest_date"
+        ).parquet(location)
+    elif has_data_files(spark, location):
+        clear_partitions(spark, location, QUARANTINE_COLUMNS, "ingest_date", [day])
+    return n
 
 
 def daily_refresh(

@@ -84,6 +84,14 @@ def has_data(spark: SparkSession, location: str) -> bool:
         return False
 
 
+def has_data_files(spark: SparkSession, location: str) -> bool:
+    """Whether a Parquet folder of any schema holds at least one row."""
+    try:
+        return not spark.read.parquet(location).isEmpty()
+    except AnalysisException:
+        return False
+
+
 def _conformed(snapshot: DataFrame) -> DataFrame:
     return snapshot.select(
         F.col("make").cast("string"),

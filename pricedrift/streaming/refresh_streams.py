@@ -38,7 +38,7 @@ from pricedrift.operators.snapshots import KEYS
 from pricedrift.plans.partials import read_partials, store_partials
 from pricedrift.plans.refresh import Publisher, publish_digests, refresh_at_instants, refresh_from_partials
 from pricedrift.sources.notices import upload_decode, upload_filter
-from pricedrift.sources.summary_store import clear_partitions
+from pricedrift.sources.summary_store import clear_partitions, has_data_files
 from pricedrift.sources.tables import csv_landing
 
 ALERT_COLUMNS = "make string, country string, avg_price double, prev_avg_price double, pct_change double"
@@ -73,7 +73,7 @@ def _store_alerts(alerts: DataFrame, alerts_location: str | None, refreshed) ->
             .parquet(alerts_location)
         )
     quiet = [d for d in refreshed if d not in alerting]
-    if quiet and _has_files(spark, alerts_location):
+    if quiet and has_data_files(spark, alerts_location):
         clear_partitions(spark, alerts_location, ALERT_COLUMNS, "ingest_date", quiet)
 
 
@@ -87,14 +87,6 @@ def read_alerts(spark, location: str) -> DataFrame:
     return df.select("ingest_date", "make", "country", "avg_price", "prev_avg_price", "pct_change")
 
 
-def _has_files(spark, location: str) -> bool:
-    try:
-        spark.read.parquet(location).limit(1).collect()
-        return True
-    except AnalysisException:
-        return False
-
-
 def _deliver(alerts, epoch_id, refreshed, threshold_pct, alerts_location, on_alerts, publish, label) -> None:
     """Store a micro-batch's alerts, hand them on and publish one digest per date.
 

@@ -214,3 +214,15 @@ def test_catalog_table_follows_each_run(spark):
     assert spark.table("pricedrift_sync.runs").count() == 8
     parts = [r[0] for r in spark.sql("SHOW PARTITIONS pricedrift_sync.runs").collect()]
     assert parts == ["ingest_date=2024-01-01"]
+
+
+def test_quarantine_of_a_rerun_replaces_the_old(spark):
+    landing, work = new_dir(), new_dir()
+    loc, bad = os.path.join(work, "summary"), os.path.join(work, "quarantine")
+    land(landing, "a.csv", "make,country,price\nKia,KR,n/a\n", D1)
+    daily_refresh(read_landing_folder(spark, landing), loc, D1, quarantine_location=bad)
+    assert spark.read.parquet(bad).count() == 1
+    os.remove(os.path.join(landing, "a.csv"))
+    land(landing, "b.csv", "make,country,price\nKia,KR,5\n", D1)
+    daily_refresh(read_landing_folder(spark, landing), loc, D1, quarantine_location=bad)
+    assert spark.read.schema("reason string, ingest_date date").parquet(bad).count() == 0
