@@ -36,7 +36,6 @@ from pricedrift.operators.snapshots import (
 )
 from pricedrift.sources.summary_store import (
     checkpointed,
-    clear_date,
     clear_partitions,
     has_data_files,
     has_data,
@@ -174,25 +173,35 @@ def backfill_summary(landing_rows: DataFrame, location: str, dates: Sequence[dt.
     """Rebuild the cumulative snapshots of ``dates`` and replace exactly those dates.
 
     One landing scan and one write for all dates; each date's rows go to one
-    task so every partition gets one file. Returns the snapshots as stored.
+    task so every partition gets one file. A requested date with no rows
+    landed by it is left empty. Returns the snapshots as stored.
     """
     spark = landing_rows.sparkSession
-    snaps = snapshots_as_of(csv_landing(landing_rows), dates)
-    replace_dates(snaps.repartition("ingest_date"), location)
-    wanted = [as_date(d) for d in dates]
+    wanted = sorted({as_date(d) for d in dates})
+    replace_exactly(checkpointed(snapshots_as_of(csv_landing(landing_rows), wanted)), wanted, location)
     return read_location(spark, location).where(F.col("ingest_date").isin(wanted))
 
 
-def _store_and_alert(snaps: DataFrame, wanted: list[dt.date], location: str, threshold_pct: float) -> DataFrame:
-    """Replace ``wanted`` dates with ``snaps`` and return their alerts (with ingest_date)."""
+def replace_exactly(snaps: DataFrame, wanted: list[dt.date], location: str) -> set[dt.date]:
+    """Make each of ``wanted`` hold exactly its rows of ``snaps`` (none if it has none).
+
+    ``snaps`` should be materialized (it is read twice). Returns the dates
+    that received rows.
+    """
     spark = snaps.sparkSession
-    snaps = checkpointed(snaps)
     present = {r["ingest_date"] for r in snaps.select("ingest_date").distinct().collect()}
     if present:
         replace_dates(snaps.repartition("ingest_date"), location)
-    for day in wanted:
-        if day not in present and has_data(spark, location):
-            clear_date(spark, location, day)
+    missing = [d for d in wanted if d not in present]
+    if missing and has_data(spark, location):
+        clear_partitions(spark, location, "make string, country string, avg_price double", "ingest_date", missing)
+    return present
+
+
+def _store_and_alert(snaps: DataFrame, wanted: list[dt.date], location: str, threshold_pct: float) -> DataFrame:
+    """Replace ``wanted`` dates with ``snaps`` and return their alerts (with ingest_date)."""
+    spark = snaps.sparkSession
+    replace_exactly(checkpointed(snaps), wanted, location)
     summary = read_location(spark, location)
     alerts = alert_history(summary, threshold_pct, only_dates=wanted).select(
         "ingest_date", "make", "country", "avg_price", "prev_avg_price", "pct_change"

@@ -15,11 +15,12 @@ from pricedrift.plans.partials import (
     read_partials,
     store_partials,
 )
-from pricedrift.plans.refresh import daily_refresh, history_replay
-from pricedrift.sources.summary_store import read_location
+from pricedrift.plans.refresh import backfill_summary, daily_refresh, history_replay
+from pricedrift.sources.landing import read_landing_folder
+from pricedrift.sources.summary_store import read_location, replace_dates
 from pricedrift.sources.tables import csv_landing, read_listing_rows
 from tests.conftest import spark_rows
-from tests.landing_files import new_dir
+from tests.landing_files import FIRST, land, new_dir
 
 DAY = dt.date(2026, 6, 30)
 
@@ -65,3 +66,15 @@ def test_history_replay_equals_a_loop_of_refreshes(spark, tables_tiny):
     cols = ["run_date", "make", "country", "avg_price", "prev_avg_price", "pct_change"]
     assert spark_rows(got.select(cols)) == spark_rows(want.select(cols))
     assert spark_rows(read_location(spark, looped)) == spark_rows(read_location(spark, replayed))
+
+
+def test_backfill_empties_dates_without_rows(spark):
+    landing, loc = new_dir(), os.path.join(new_dir(), "summary")
+    land(landing, "first.csv", FIRST, dt.date(2024, 1, 2))
+    early = spark.createDataFrame(
+        [("Old", "XX", 1.0, dt.date(2024, 1, 1))], "make string, country string, avg_price double, ingest_date date"
+    )
+    replace_dates(early, loc)
+    got = backfill_summary(read_landing_folder(spark, landing), loc, [dt.date(2024, 1, 1), dt.date(2024, 1, 2)])
+    assert {r["ingest_date"] for r in got.collect()} == {dt.date(2024, 1, 2)}
+    assert read_location(spark, loc).where(F.col("ingest_date") == dt.date(2024, 1, 1)).count() == 0
