@@ -38,7 +38,6 @@ from pricedrift.sources.summary_store import (
     checkpointed,
     clear_partitions,
     has_data_files,
-    has_data,
     read_location,
     replace_dates,
     snapshot_replace,
@@ -193,8 +192,10 @@ def replace_exactly(snaps: DataFrame, wanted: list[dt.date], location: str) -> s
     if present:
         replace_dates(snaps.repartition("ingest_date"), location)
     missing = [d for d in wanted if d not in present]
-    if missing and has_data(spark, location):
-        clear_partitions(spark, location, "make string, country string, avg_price double", "ingest_date", missing)
+    if missing:
+        stored = read_location(spark, location).where(F.col("ingest_date").isin(missing))
+        stale = sorted(r["ingest_date"] for r in stored.select("ingest_date").distinct().collect())
+        clear_partitions(spark, location, "make string, country string, avg_price double", "ingest_date", stale)
     return present
 
 

@@ -38,7 +38,7 @@ from pricedrift.operators.snapshots import KEYS
 from pricedrift.plans.partials import read_partials, store_partials
 from pricedrift.plans.refresh import Publisher, publish_digests, refresh_at_instants, refresh_from_partials
 from pricedrift.sources.notices import upload_decode, upload_filter
-from pricedrift.sources.summary_store import clear_partitions, has_data_files
+from pricedrift.sources.summary_store import clear_partitions
 from pricedrift.sources.tables import csv_landing
 
 ALERT_COLUMNS = "make string, country string, avg_price double, prev_avg_price double, pct_change double"
@@ -73,8 +73,10 @@ def _store_alerts(alerts: DataFrame, alerts_location: str | None, refreshed) ->
             .parquet(alerts_location)
         )
     quiet = [d for d in refreshed if d not in alerting]
-    if quiet and has_data_files(spark, alerts_location):
-        clear_partitions(spark, alerts_location, ALERT_COLUMNS, "ingest_date", quiet)
+    if quiet:
+        stored = read_alerts(spark, alerts_location).where(F.col("ingest_date").isin(quiet))
+        stale = sorted(r["ingest_date"] for r in stored.select("ingest_date").distinct().collect())
+        clear_partitions(spark, alerts_location, ALERT_COLUMNS, "ingest_date", stale)
 
 
 def read_alerts(spark, location: str) -> DataFrame:
