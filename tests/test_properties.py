@@ -85,3 +85,19 @@ def test_price_moves_equal_joined_snapshots(spark, tables_tiny):
 
     want = threshold_filter(with_pct_change(cur.join(base, ["make", "country"])))
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_price_moves_edges(spark):
+    utc = dt.timezone.utc
+    early, late = dt.datetime(2024, 1, 1, 9, tzinfo=utc), dt.datetime(2024, 2, 1, 9, tzinfo=utc)
+    # Made-up landing rows: (make, country, price, landed_at).
+    rows = [
+        ("A", "X", 100.0, early), ("A", "X", 140.0, late),      # +20 %: alerts
+        (None, "X", 100.0, early), (None, "X", 300.0, late),    # NULL key: never paired
+        ("Z", "X", 0.0, early), ("Z", "X", 50.0, late),         # zero baseline: no change
+        ("N", "X", 10.0, late),                                 # only in the current snapshot
+        ("S", "X", 100.0, early), ("S", "X", 119.0, late),      # +9.5 %: below the threshold
+    ]
+    landing = spark.createDataFrame(rows, "make string, country string, price double, landed_at timestamp")
+    got = [tuple(r) for r in price_moves(landing, dt.date(2024, 2, 1), dt.date(2024, 1, 1)).collect()]
+    assert got == [("A", "X", 120.0, 100.0, 20.0)]
