@@ -1,0 +1,22 @@
+"""Intermediate tables in the cluster's shared work folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from pricedrift.sources.summary_store import fresh_location
+
+
+def work_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under ``spark.checkpoint.dir`` and read it back.
+
+    This cuts the lineage, so a lost executor costs no earlier stage, and tells
+    Spark the true size of the result, so that it broadcasts it only if small.
+    The folder is deleted when the application ends.
+    """
+    spark = df.sparkSession
+    location = fresh_location(spark, name)
+    df.write.parquet(location)
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(location)
