@@ -2,10 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricedrift.llm import jaccard_join, phrase_index, quality_rules
+from pricedrift.llm import (
+    additive_model,
+    identifiers,
+    jaccard_join,
+    language_model,
+    license_scan,
+    main_text,
+    phrase_index,
+    quality_rules,
+    secret_scan,
+    token_codec,
+)
 from pricedrift.sources.tables import table_path
 
 
@@ -13,6 +26,20 @@ def _table(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> Da
     return spark.read.parquet(table_path(tables_dir, name)).select(*columns)
 
 
+def _held_out() -> Column:
+    """A fixed quarter of the documents, by their id, from which no model learns."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+
+
+def _listed(spans: Column, *fields: str) -> Column:
+    """Spans as text: fields joined by colons, spans by commas."""
+    return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", *(s[f].cast("string") for f in fields))))
+
+
+def _count(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long")
+
+
 def quality_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents pass the quality rules, with the counts that the rules judge."""
     judged = quality_rules.apply_rules(_table(spark, tables_dir, "documents", "doc_id", "text"))
@@ -33,13 +60,86 @@ def benchmark_overlap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         _table(spark, tables_dir, "documents", "doc_id", "text"), _table(spark, tables_dir, "benchmark", "item_id", "text")
     )
     return hits.select(
-        F.col("id").alias("doc_id"),
-        F.col("n_words").cast("long").alias("n_words"),
-        F.size("hits").cast("long").alias("n_hit"),
-        F.size("items").cast("long").alias("n_items"),
-        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
-        (F.size("hits") > 0).alias("contaminated"),
+        "doc_id",
+        F.col("overlap.n_words").cast("long").alias("n_words"),
+        F.size("overlap.hits").cast("long").alias("n_hit"),
+        F.size("overlap.items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "overlap.items"), 256).alias("items_sha256"),
+        (F.size("overlap.hits") > 0).alias("contaminated"),
+    )
+
+
+def language_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from the three quarters of them that are not held out."""
+    docs = _table(spark, tables_dir, "documents", "doc_id", "text", "lang")
+    model = language_model.train(docs.where(~_held_out()), "doc_id", "text", "lang")
+    named = language_model.identify(docs.select("doc_id", "text"), model)
+    return named.select(
+        "doc_id", _held_out().alias("held_out"), F.col("language.name").alias("lang_pred"), F.col("language.score").alias("score")
+    )
+
+
+def identifiers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where personal identifiers stand in every document; counts and digest cover those written plainly."""
+    tagged = identifiers.tag_identifiers(_table(spark, tables_dir, "documents", "doc_id", "text"))
+    tagged = tagged.withColumn("plain", F.filter("identifiers", lambda s: ~s["disguised"]))
+    return tagged.select(
+        "doc_id",
+        *(_count(F.col("plain"), kind).alias(f"n_{kind}") for kind in identifiers.KINDS),
+        F.sha2(_listed(F.col("plain"), "kind", "start", "end"), 256).alias("base_sha256"),
+        _listed(F.col("identifiers"), "kind", "start", "end").alias("spans"),
+    )
+
+
+def secrets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where credentials stand in every document; the digest covers assignments, access keys and long hex strings."""
+    tagged = secret_scan.tag_secrets(_table(spark, tables_dir, "documents", "doc_id", "text"))
+    base = ("assign", "access", "hex")
+    tagged = tagged.withColumn("base", F.filter("secrets", lambda s: s["kind"].isin(*base)))
+    return tagged.select(
+        "doc_id",
+        *(_count(F.col("base"), kind).alias(f"n_{kind}") for kind in base),
+        F.sha2(_listed(F.col("base"), "kind", "start", "end"), 256).alias("base_sha256"),
+        _listed(F.col("secrets"), "kind", "start", "end").alias("spans"),
+    )
+
+
+def licenses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The license notices in every document: how many, and each with its place."""
+    tagged = license_scan.tag_licenses(_table(spark, tables_dir, "documents", "doc_id", "text"))
+    return tagged.select(
+        "doc_id", F.size("licenses").cast("long").alias("n_licenses"), _listed(F.col("licenses"), "license", "start", "end").alias("spans")
+    )
+
+
+def quality_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learned from the labels of documents that are not held out."""
+    docs = _table(spark, tables_dir, "documents", "doc_id", "text")
+    labels = _table(spark, tables_dir, "labels", "doc_id", "quality").where(~_held_out())
+    model = additive_model.train(docs.where(~_held_out()), labels, "doc_id", "text", "quality")
+    scored = additive_model.score(docs, model)
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def main_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every web page, without the page around it."""
+    texts = main_text.extract_pages(_table(spark, tables_dir, "pages", "page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def token_digests_job(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them, to verify an encoding without storing it.
+
+    The tokenizer is ``byte_bpe_50k.json`` in ``tokenizer_dir``, by default the
+    folder that the environment variable TOKENIZER_DIR names.
+    """
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoded = token_codec.encode_texts(_table(spark, tables_dir, "documents", "doc_id", "text"), "text", tokenizer)
+    encoded = encoded.withColumns(
+        {"n_tokens": F.octet_length("token_ids").cast("long") / 4, "ids_sha256": F.sha2("token_ids", 256)}
     )
+    decoded = token_codec.decode_texts(encoded, tokenizer)
+    return decoded.select("doc_id", F.col("n_tokens").cast("long").alias("n_tokens"), "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def similar_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:

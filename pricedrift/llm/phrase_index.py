@@ -95,35 +95,37 @@ def phrase_hits(
     item_text_column: str = "text",
     window: int = WINDOW_WORDS,
 ) -> DataFrame:
-    """For each document the words that stand in a verbatim window of a test item.
-
-    Returns ``id``, ``text``, ``n_words``, ``hits`` (positions of words inside any
-    occurrence, sorted) and ``items`` (ids of the items found, sorted as text). A
-    window is ``window`` consecutive item words; a shorter item is one window as a
-    whole. Texts that are NULL or have no words hit nothing, items without words
-    are ignored, an item with a NULL id marks hits but is not listed, and each row
-    of a repeated document id is judged by its own text. Without documents there
-    are no rows, without items no hits.
+    """``docs`` with a struct ``overlap``: the words of each document that stand in a verbatim window of a test item.
+
+    It holds ``n_words``, ``hits`` (positions of words inside any occurrence,
+    sorted) and ``items`` (ids of the items found, sorted as text). A window is
+    ``window`` consecutive item words; a shorter item is one window as a whole.
+    Texts that are NULL or have no words hit nothing, items without words are
+    ignored, and an item with a NULL id marks hits but is not listed. Without
+    documents there are no rows, without items no hits. An existing column
+    ``overlap`` is replaced.
     """
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    texts = texts.withColumn("doc", F.xxhash64("id", "text"))
+    text = F.coalesce(F.col(text_column), F.lit(""))
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "overlap")).alias("row"), text.alias("text"))
+    # Rows that repeat an id are told apart by their texts.
+    rows = rows.withColumn("doc", F.xxhash64(f"row.{id_column}", "text"))
+    texts = docs.select(F.xxhash64(F.col(id_column), text).alias("doc"), text.alias("text"))
     phrases = _phrases(items, item_column, item_text_column)
-    index = build_index(texts.select("doc", "text"), phrases.select(F.explode("words").alias("term")))
+    index = build_index(texts, phrases.select(F.explode("words").alias("term")))
     found = phrase_candidates(phrases, index, window).join(phrases, "phrase")
-    found = found.distinct().groupBy("doc").agg(F.collect_list(F.struct("shift", "item_id", F.col("words").alias("item"))).alias("found"))
+    found = found.groupBy("doc").agg(F.collect_list(F.struct("shift", "item_id", F.col("words").alias("item"))).alias("found"))
     found = work_table(found, "phrase-candidates")
 
-    read = texts.join(found, "doc", "left").select("id", "text", "found", _written_words(F.col("text")).alias("words"))
+    read = rows.join(found, "doc", "left").select("row", "found", _written_words(F.col("text")).alias("words"))
     read = read.select(
-        "id",
-        "text",
+        "row",
         "found",
         (F.size("words") - F.when(F.get("words", F.size("words") - 1) == "", 1).otherwise(0)).alias("n_words"),
         F.when(F.col("found").isNotNull(), F.transform("words", _lower)).alias("words"),
     )
 
     def occurrences(c: Column) -> Column:
-        """The found phrase with the positions at which whole windows of it begin."""
+        """The found phrase with the positions of the words of all its windows that occur."""
         width = F.least(F.lit(window), F.size(c["item"]))
         starts = F.filter(
             F.sequence(F.lit(0), F.size(c["item"]) - width),
@@ -132,24 +134,17 @@ def phrase_hits(
             ),
         )
         positions = F.flatten(F.transform(starts, lambda s: F.sequence(c["shift"] + s, c["shift"] + s + width - 1)))
-        return F.struct(c["item_id"].alias("item_id"), F.array_distinct(positions).alias("positions"))
+        return F.struct(c["item_id"].cast("string").alias("item_id"), F.array_distinct(positions).alias("positions"))
 
-    matched = read.select(
-        "id",
-        "text",
-        "n_words",
-        F.filter(F.transform("found", occurrences), lambda m: F.size(m["positions"]) > 0).alias("matched"),
-    )
-    none = F.array()
+    met = F.filter(F.transform("found", occurrences), lambda m: F.size(m["positions"]) > 0)
+    matched = read.select("row", "n_words", F.coalesce(met, F.array().cast("array<struct<item_id:string,positions:array<int>>>")).alias("met"))
     return matched.select(
-        "id",
-        "text",
-        "n_words",
-        F.coalesce(F.array_sort(F.array_distinct(F.flatten("matched.positions"))), none.cast("array<int>")).alias("hits"),
-        F.coalesce(
-            F.array_sort(F.array_distinct(F.filter(F.transform("matched", lambda m: m["item_id"].cast("string")), lambda i: i.isNotNull()))),
-            none.cast("array<string>"),
-        ).alias("items"),
+        "row.*",
+        F.struct(
+            "n_words",
+            F.array_sort(F.array_distinct(F.flatten("met.positions"))).alias("hits"),
+            F.array_sort(F.array_distinct(F.array_compact("met.item_id"))).alias("items"),
+        ).alias("overlap"),
     )
 
 

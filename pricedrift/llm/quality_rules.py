@@ -58,7 +58,7 @@ def _repeated_words(hashes: Column) -> Column:
 
 
 def measures(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """``docs`` with one more column, ``measures``: a struct of counts and ratios of the whole text.
+    """``docs`` with a column ``measures``: a struct of counts and ratios of the whole text.
 
     Words are runs without ASCII white space. NULL and empty texts have no words;
     ratios of nothing are 0. Windows are compared by 64-bit hashes. No rows are
@@ -71,7 +71,8 @@ def measures(docs: DataFrame, text_column: str = "text") -> DataFrame:
     lines = F.filter(F.split(text, "\n"), lambda line: F.trim(line, F.lit(_SPACE)) != "")
 
     # Each step is a column of its own, so that no step is computed twice.
-    step = docs.select(F.struct("*").alias("row"), text.alias("text"), words.alias("words"), lines.alias("lines"))
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c not in ("measures", "failed_rules")))
+    step = docs.select(row.alias("row"), text.alias("text"), words.alias("words"), lines.alias("lines"))
     step = step.select(
         "row",
         F.size("words").cast("long").alias("n_words"),
