@@ -28,7 +28,7 @@ from pricedrift.llm.storage import work_table
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 SKETCH_BITS = 512
 # Buckets up to this size are compared in full at once, larger ones first with a few members.
-SMALL_BUCKET = 32
+SMALL_BUCKET = 4
 
 
 @dataclass(frozen=True)
@@ -88,6 +88,26 @@ def parity_sketches(members: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.packbits((counts & 1).astype(np.uint8)).reshape(n, SKETCH_BITS // 8)
 
 
+def wide_sketches(members: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    """Parity sketches with two to four bits per member, at least 512: a power of two, so that they fold onto each other."""
+    sizes = np.diff(offsets)
+    bits = np.maximum(SKETCH_BITS, 1 << np.ceil(np.log2(np.maximum(2 * sizes, 1))).astype(np.int64))
+    ends = np.cumsum(bits)
+    place = np.repeat(ends - bits, sizes) + (members & np.repeat(bits - 1, sizes).astype(np.uint64)).astype(np.int64)
+    packed = np.packbits((np.bincount(place, minlength=int(bits.sum())) & 1).astype(np.uint8)).tobytes()
+    return [packed[(end - n) // 8 : end // 8] for end, n in zip(ends.tolist(), bits.tolist(), strict=True)]
+
+
+def least_apart(a: bytes, b: bytes) -> int:
+    """At least how many members only one of two sets has, by their wide sketches."""
+    x, y = np.frombuffer(a, dtype=np.uint64), np.frombuffer(b, dtype=np.uint64)
+    while len(x) > len(y):
+        x = x[: len(x) // 2] ^ x[len(x) // 2 :]
+    while len(y) > len(x):
+        y = y[: len(y) // 2] ^ y[len(y) // 2 :]
+    return int(np.bitwise_count(x ^ y).sum())
+
+
 @dataclass(frozen=True)
 class Band:
     """Sizes ``least`` to ``most``, and how their domain is dealt: ``partitions`` of ``parts``, of which ``skipped`` may differ."""
@@ -167,8 +187,9 @@ def _describe(words: int):
                         pa.FixedSizeBinaryArray.from_buffers(
                             pa.binary(SKETCH_BITS // 8), len(sketches), [None, pa.py_buffer(sketches.tobytes())]
                         ).cast(pa.binary()),
+                        pa.array(wide_sketches(members, offsets), pa.binary()),
                     ],
-                    names=["id", "size", "key", "sketch"],
+                    names=["id", "size", "key", "sketch", "wide"],
                 )
 
     return run
@@ -296,6 +317,18 @@ def _last_candidates(rule: Similarity):
     return run
 
 
+def _still_near(rule: Similarity):
+    """Candidate pairs that the wide sketches allow to link."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            most = rule.most_apart(batch["size_a"].to_numpy() + batch["size_b"].to_numpy())
+            apart = [least_apart(a.as_py(), b.as_py()) for a, b in zip(batch["wide_a"], batch["wide_b"], strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(np.array(apart, dtype=np.int64) <= most))
+
+    return run
+
+
 def _sets(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -326,10 +359,10 @@ def similar_groups(docs: DataFrame, id_column: str, text_column: str, rule: Simi
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     described = work_table(
-        texts.mapInArrow(_describe(rule.words), "id long, size long, key long, sketch binary"), "shingle-sketches"
+        texts.mapInArrow(_describe(rule.words), "id long, size long, key long, sketch binary, wide binary"), "shingle-sketches"
     )
     sets = described.where("size > 0").groupBy("key").agg(
-        F.min("id").alias("id"), F.min("size").alias("size"), F.min("sketch").alias("sketch")
+        F.min("id").alias("id"), F.min("size").alias("size"), F.min("sketch").alias("sketch"), F.min("wide").alias("wide")
     )
     by_bucket = lambda df: df.repartition("signature").sortWithinPartitions("signature", "key")
     buckets = by_bucket(texts.mapInArrow(_sign(rule), "signature long, key long"))
@@ -337,31 +370,44 @@ def similar_groups(docs: DataFrame, id_column: str, text_column: str, rule: Simi
 
     pair_type = "a long, b long"
     sketched = by_bucket(shared.join(sets.select("key", "size", "sketch"), "key"))
-    candidates = work_table(sketched.mapInArrow(_first_candidates(rule), pair_type).distinct(), "candidate-pairs")
-    links = _verified(texts, sets, candidates, rule)
+    candidates = sketched.mapInArrow(_first_candidates(rule), pair_type).distinct()
+    links, members = _verified(texts, sets, candidates, rule)
 
     crowded = shared.where(F.col("crowd") > SMALL_BUCKET)
     if not crowded.isEmpty():
         roots = _named(links, sets)
         crowded = crowded.join(roots, "key").select("signature", "key", "root", "size", "sketch")
-        further = work_table(by_bucket(crowded).mapInArrow(_last_candidates(rule), pair_type).distinct(), "candidate-pairs")
-        links = links.union(_verified(texts, sets, further, rule))
+        further = by_bucket(crowded).mapInArrow(_last_candidates(rule), pair_type).distinct()
+        links = links.union(_verified(texts, sets, further, rule, members)[0])
 
     groups = _named(links, sets).select("key", F.col("root").alias("group"))
     return described.join(groups, "key", "left").select("id", "size", F.coalesce("group", "id").alias("group"))
 
 
-def _verified(texts: DataFrame, sets: DataFrame, candidates: DataFrame, rule: Similarity) -> DataFrame:
-    """The candidate pairs (of set keys) that link, as pairs of ids; counts common shingles."""
-    needed = candidates.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(sets.select("key", "id", "size"), "key")
-    needed = work_table(needed, "candidate-sets")
-    members = texts.join(needed.select("id", "key"), "id").select("key", "text").mapInArrow(_sets(rule.words), "key long, members array<long>")
-    members = work_table(members.dropDuplicates(["key"]), "candidate-members").join(needed, "key")
-    side = lambda name: members.select(*(F.col(c).alias(f"{c}_{name}") for c in ("key", "id", "size", "members")))
+def _verified(
+    texts: DataFrame, sets: DataFrame, candidates: DataFrame, rule: Similarity, known: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The candidate pairs (of set keys) that link, as pairs of ids, and the members of the sets compared for it.
+
+    Narrows the pairs down by wide sketches, then counts common shingles. Members
+    of sets in ``known`` are not worked out again.
+    """
+    side = lambda df, name: df.select(*(F.col(c).alias(f"{c}_{name}") for c in df.columns))
+    both = lambda pairs, df: pairs.join(side(df, "a"), F.col("a") == F.col("key_a")).join(side(df, "b"), F.col("b") == F.col("key_b"))
+    near = both(work_table(candidates, "candidate-pairs"), sets.select("key", "size", "wide"))
+    near = work_table(near.select("a", "b", "size_a", "size_b", "wide_a", "wide_b").mapInArrow(_still_near(rule), "a long, b long"), "near-pairs")
+
+    needed = near.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    if known is not None:
+        needed = needed.join(known.select("key"), "key", "left_anti")
+    needed = work_table(needed.join(sets.select("key", "id", "size"), "key"), "compared-sets")
+    members = texts.join(needed, "id").select("key", "text").mapInArrow(_sets(rule.words), "key long, members array<long>")
+    members = work_table(members.dropDuplicates(["key"]).join(needed, "key"), "compared-members")
+    if known is not None:
+        members = known.unionByName(members)
     common = F.size(F.array_intersect("members_a", "members_b"))
-    both = candidates.join(side("a"), F.col("a") == F.col("key_a")).join(side("b"), F.col("b") == F.col("key_b"))
-    linked = both.where(100 * common >= rule.percent * (F.col("size_a") + F.col("size_b") - common))
-    return work_table(linked.select("id_a", "id_b"), "links")
+    linked = both(near, members).where(100 * common >= rule.percent * (F.col("size_a") + F.col("size_b") - common))
+    return work_table(linked.select("id_a", "id_b"), "links"), members
 
 
 def _named(links: DataFrame, sets: DataFrame) -> DataFrame:
