@@ -116,7 +116,8 @@ def phrase_hits(
     found = found.groupBy("doc").agg(F.collect_list(F.struct("shift", "item_id", F.col("words").alias("item"))).alias("found"))
     found = work_table(found, "phrase-candidates")
 
-    read = rows.join(found, "doc", "left").select("row", "found", _written_words(F.col("text")).alias("words"))
+    # Always joined by sorting: it shuffles each text once, whatever the number of finds.
+    read = rows.join(found.hint("merge"), "doc", "left").select("row", "found", _written_words(F.col("text")).alias("words"))
     read = read.select(
         "row",
         "found",
