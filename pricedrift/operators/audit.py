@@ -99,6 +99,27 @@ def landing_quarantine(rows: DataFrame) -> DataFrame:
 KEY_DATE = r"(?:^|/)([0-9]{4})/([0-9]{2})/([0-9]{2})/"
 
 
+def dealer_volume(rows: DataFrame) -> DataFrame:
+    """Uploads per dealer and UTC landing date, to spot dealers that stop uploading.
+
+    The dealer is the fifth part of an object key such as
+    ``incoming/2025/03/14/<dealer>/<file>``, NULL for shorter keys. Output:
+    dealer, landed_on, objects, rows and usable_rows (CSV rows with both keys
+    and a price). Objects are counted first, so a hot dealer costs one row per
+    object and task.
+    """
+    parts = F.split("object_key", "/", -1)
+    filled = lambda c: F.coalesce(F.col(c), F.lit("")) != ""
+    usable = is_csv_key("object_key") & filled("make") & filled("country") & price_value("price").isNotNull()
+    per_object = rows.groupBy("object_key", utc_date("landed_at").alias("landed_on")).agg(
+        F.count("*").alias("rows"), F.count_if(usable).alias("usable_rows")
+    )
+    per_object = per_object.withColumn("dealer", F.when(F.size(parts) >= 6, F.get(parts, 4)))
+    return per_object.groupBy("dealer", "landed_on").agg(
+        F.count("*").alias("objects"), F.sum("rows").alias("rows"), F.sum("usable_rows").alias("usable_rows")
+    )
+
+
 def late_landings(rows: DataFrame) -> DataFrame:
     """Per CSV object whose key names an export date: how many days after it the object landed.
 

@@ -8,6 +8,8 @@ as a relational join does.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -171,7 +173,7 @@ def threshold_sweep(changes: DataFrame, thresholds: Sequence[float] = DEFAULT_SW
 def snapshot_drift(stored: DataFrame, recomputed: DataFrame, keys: Sequence[str] = KEYS, tolerance: float = 1e-9) -> DataFrame:
     """Per stored date: how the stored snapshot compares with a recomputation.
 
-    Pairs rows on (ingest_date, ``keys``) with plain equality. Output:
+    Pairs rows on (ingest_date, ``keys``); here NULL keys pair with each other. Output:
     ingest_date, matched (pairs whose means agree within ``tolerance``,
     relative, NULL equal to NULL, NaN equal to NaN), changed (other pairs),
     only_stored, only_recomputed. Dates come from ``stored``.
@@ -180,7 +182,9 @@ def snapshot_drift(stored: DataFrame, recomputed: DataFrame, keys: Sequence[str]
     r = recomputed.select("ingest_date", *keys, F.col("avg_price").alias("_r"), F.lit(True).alias("_in_r"))
     dates = stored.select("ingest_date").distinct()
     r = r.join(dates, "ingest_date", "left_semi")
-    j = s.join(r, ["ingest_date", *keys], "full")
+    r = r.select(*(F.col(c).alias(f"_{c}") for c in ("ingest_date", *keys)), "_r", "_in_r")
+    paired = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ("ingest_date", *keys)))
+    j = s.join(r, paired, "full").withColumn("ingest_date", F.coalesce("ingest_date", "_ingest_date"))
     both = F.col("_in_s") & F.col("_in_r")
     # Spark orders NaN above every number and equal to itself, so numbers are
     # compared only when neither side is NaN.

@@ -78,11 +78,13 @@ def extend_day_partials(landing_rows: DataFrame, location: str, through_day: dt.
     landed row once. Each extension is one partition, keyed by the first day it
     covers and written with dynamic overwrite, so repeating an extension (after
     a failure before the extent was recorded) replaces it rather than counting
-    its rows twice. Only closed days belong here: rows keep landing on the
-    current day.
+    its rows twice. ``landing_rows`` must have been read after ``through_day``
+    ended. A day that has not ended yet is refused: rows keep landing on it.
     """
     spark = landing_rows.sparkSession
     day = as_date(through_day)
+    if day >= dt.datetime.now(dt.timezone.utc).date():
+        raise ValueError(f"{day} has not ended yet")
     have = partials_extent(spark, location)
     if have is not None and have >= day:
         return

@@ -1,7 +1,6 @@
 """Refresh runs: snapshot the landing, store it, compare with the previous snapshot, alert.
 
-``daily_refresh`` is one run for one date. ``refresh_many``,
-``refresh_from_partials`` and ``refresh_at_instants`` refresh several dates at
+``daily_refresh`` is one run for one date. ``refresh_from_partials`` and ``refresh_at_instants`` refresh several dates at
 once (the streaming entry points use them per micro-batch); the latter two read
 stored partial sums (see ``pricedrift.plans.partials``) instead of the whole
 landing history. ``history_replay`` produces what a run per date would have
@@ -30,7 +29,6 @@ from pricedrift.operators.snapshots import (
     daily_snapshot,
     date_before,
     snapshots_as_of,
-    snapshots_at,
     snapshots_at_from_partials,
     snapshots_from_partials,
 )
@@ -210,40 +208,10 @@ def _store_and_alert(snaps: DataFrame, wanted: list[dt.date], location: str, thr
     return checkpointed(alerts)
 
 
-def refresh_many(
-    landing_rows: DataFrame,
-    location: str,
-    dates: Sequence[dt.date | str] | None = None,
-    cutoffs: dict[dt.date, dt.datetime] | None = None,
-    threshold_pct: float = 10.0,
-) -> DataFrame:
-    """Refresh several dates at once from the landing rows; return their alerts.
-
-    Either ``dates`` (each snapshot covers rows landed by the end of its date)
-    or ``cutoffs`` (rows landed at or before an instant, stamped with a date).
-    One landing scan computes every snapshot, one write replaces exactly those
-    dates, and each is compared with the latest earlier stored date. A date
-    whose snapshot is empty is left with no rows. Snapshots and alerts are
-    checkpointed, so the scan runs once and the alerts do not change with
-    later writes. Output: ingest_date, make, country, avg_price,
-    prev_avg_price, pct_change.
-    """
-    landing = csv_landing(landing_rows)
-    if cutoffs:
-        wanted = sorted(as_date(d) for d in cutoffs)
-        snaps = snapshots_at(landing, cutoffs)
-    else:
-        wanted = sorted({as_date(d) for d in dates or []})
-        if not wanted:
-            raise ValueError("give dates or cutoffs")
-        snaps = snapshots_as_of(landing, wanted)
-    return _store_and_alert(snaps, wanted, location, threshold_pct)
-
-
 def refresh_from_partials(
     partials: DataFrame, location: str, dates: Sequence[dt.date | str], threshold_pct: float = 10.0
 ) -> DataFrame:
-    """Like ``refresh_many`` with dates, but from stored landing partials.
+    """Refresh several dates at once from stored landing partials; return their alerts with ingest_date.
 
     ``partials`` holds ``landing_partials`` rows (possibly several per group and
     day, from different loads); reading them costs groups times days, however
@@ -262,7 +230,7 @@ def refresh_at_instants(
     partials_location: str,
     threshold_pct: float = 10.0,
 ) -> DataFrame:
-    """``refresh_many`` with instant cut-offs, reading only what landed recently.
+    """Refresh dates as of instants within them, reading only what landed recently.
 
     Days before the earliest cut-off's day come from the day-partials store
     (extended first, scanning only days it does not cover yet); rows from that

@@ -146,6 +146,11 @@ def landing_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.landing_quarantine(tables.read_listing_rows(spark, tables_dir))
 
 
+def dealer_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dealer and landing date: objects, rows and usable rows uploaded."""
+    return audit.dealer_volume(tables.read_listing_rows(spark, tables_dir))
+
+
 def late_landings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per CSV object: export date named in its key, landing date and the lag between them."""
     return audit.late_landings(tables.read_listing_rows(spark, tables_dir))

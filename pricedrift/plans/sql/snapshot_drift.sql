@@ -17,7 +17,7 @@ j AS (
   SELECT COALESCE(s.ingest_date, r.ingest_date) AS ingest_date, s.avg_price AS sv, r.avg_price AS rv,
          s.ingest_date IS NOT NULL AS in_s, r.ingest_date IS NOT NULL AS in_r
   FROM price_summary s FULL OUTER JOIN rec r
-    ON s.ingest_date = r.ingest_date AND s.make = r.make AND s.country = r.country
+    ON s.ingest_date = r.ingest_date AND s.make IS NOT DISTINCT FROM r.make AND s.country IS NOT DISTINCT FROM r.country
 ),
 k AS (
   SELECT *, COALESCE((sv IS NULL AND rv IS NULL) OR (isnan(sv) AND isnan(rv))

@@ -19,14 +19,15 @@ RECORDS_SCHEMA = (
 
 
 # Parse as standard JSON: no single-quoted strings, no NaN or Infinity tokens.
-# (Text after a complete JSON value is still ignored by the parser.)
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
 
 def records(payload: str | Column = "payload") -> Column:
     """The ``Records`` array of a payload; NULL for text that is not such JSON."""
     p = F.col(payload) if isinstance(payload, str) else payload
-    return F.from_json(p, RECORDS_SCHEMA, STRICT_JSON).getField("Records")
+    # The parser ignores text behind a complete value; as the one element of an array it must end there.
+    values = F.from_json(F.concat(F.lit("["), p, F.lit("]")), f"array<struct<{RECORDS_SCHEMA.replace(' ', ':', 1)}>>", STRICT_JSON)
+    return F.when(F.size(values) == 1, F.get(values, 0).getField("Records"))
 
 
 def upload_decode(notices: DataFrame, payload: str = "payload") -> DataFrame:

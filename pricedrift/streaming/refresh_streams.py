@@ -156,7 +156,7 @@ def notice_triggers(notice_stream: DataFrame) -> DataFrame:
 
 def notice_refresh(
     notice_stream: DataFrame,
-    landing_rows: DataFrame,
+    read_landing: Callable[[], DataFrame],
     location: str,
     checkpoint: str,
     partials_location: str,
@@ -174,10 +174,12 @@ def notice_refresh(
     or before t. Within a micro-batch only each date's last notice matters, as
     the date's last run wins. Redelivered notices simply rerun.
 
-    ``landing_rows`` is the whole landing table. Closed days are folded once
-    into the day-partials store at ``partials_location``; each micro-batch then
-    reads raw only the rows landed from its earliest run date on, so the
-    landing history is scanned once, not once per notice.
+    ``read_landing`` returns the whole landing table as it is when called. It is
+    called in every micro-batch, so uploads that land after the stream has
+    started are found. Closed days are folded once into the day-partials store at
+    ``partials_location``; each micro-batch then reads raw only the rows landed
+    from its earliest run date on, so the landing history is scanned once, not
+    once per notice.
     """
     triggers = notice_triggers(notice_stream)
 
@@ -187,7 +189,7 @@ def notice_refresh(
             return
         epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
         cutoffs = {r["day"]: epoch + dt.timedelta(microseconds=r["at_us"]) for r in last}
-        alerts = refresh_at_instants(landing_rows, location, cutoffs, partials_location, threshold_pct)
+        alerts = refresh_at_instants(read_landing(), location, cutoffs, partials_location, threshold_pct)
         _deliver(alerts, epoch_id, sorted(cutoffs), threshold_pct, alerts_location, on_alerts, publish, label)
 
     return _start(triggers, run, checkpoint, trigger, name)

@@ -61,3 +61,11 @@ def test_any_record_mode(spark):
     )
     got = sorted(tuple(r) for r in upload_filter_any_record(df).select("notice_id", "bucket", "key").collect())
     assert got == [(1, "landing", "data.csv"), (2, None, None), (4, "landing", "x.csv")]
+
+
+def test_text_behind_the_json_value_is_refused(spark):
+    # Made-up notification bodies.
+    body = '{"Records":[{"s3":{"bucket":{"name":"b"},"object":{"key":"a.csv"}}}]}'
+    rows = [(1, f" {body}\n"), (2, f"{body} garbage"), (3, f"{body}{body}"), (4, f"{body},{body}")]
+    decoded = upload_decode(spark.createDataFrame(rows, "notice_id long, payload string")).orderBy("notice_id").collect()
+    assert [r.key for r in decoded] == ["a.csv", None, None, None]

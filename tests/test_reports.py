@@ -12,16 +12,6 @@ JOBS = {
     "daily_snapshot": reports.daily_snapshot_job,
     "snapshot_backfill": reports.snapshot_backfill_job,
     "previous_snapshot_date": reports.previous_snapshot_date_job,
-    "snapshot_compare": reports.snapshot_compare_job,
-    "pct_change": reports.pct_change_job,
-    "threshold_filter": reports.threshold_filter_job,
-    "alert_lines": reports.alert_lines_job,
-    "alert_digest": reports.alert_digest_job,
-    "change_history": reports.change_history_job,
-    "alert_history": reports.alert_history_job,
-    "digest_history": reports.digest_history_job,
-    "group_churn": reports.group_churn_job,
-    "threshold_sweep": reports.threshold_sweep_job,
     "summary_audit": reports.summary_audit_job,
     "landing_audit": reports.landing_audit_job,
     "landing_quarantine": reports.landing_quarantine_job,

@@ -122,11 +122,43 @@ def test_notice_refresh_last_run_of_a_day_wins(spark):
     ]
     spark.createDataFrame(notices, NOTICE_SCHEMA).coalesce(1).write.mode("append").parquet(feed)
     stream = spark.readStream.schema(NOTICE_SCHEMA).parquet(feed)
-    notice_refresh(stream, rows, loc, ckpt, parts).awaitTermination()
+    notice_refresh(stream, lambda: rows, loc, ckpt, parts).awaitTermination()
     got = [tuple(r) for r in read_location(spark, loc).collect()]
     assert got == [("BMW", "DE", 200.0, D1)]
 
 
+def test_notices_find_what_landed_after_the_start(spark):
+    feed, landing, work = new_dir(), new_dir(), new_dir()
+    loc, ckpt, parts = os.path.join(work, "summary"), os.path.join(work, "ckpt"), os.path.join(work, "partials")
+    rows_schema = "object_key string, landed_at timestamp, make string, country string, price string"
+
+    def land_row(day, price):
+        row = (f"{day}.csv", dt.datetime(2024, 1, day, 8, tzinfo=UTC), "BMW", "DE", price)
+        spark.createDataFrame([row], rows_schema).write.mode("append").parquet(landing)
+
+    def tell(day):
+        notice = _notice(day, dt.datetime(2024, 1, day, 9, tzinfo=UTC), f"{day}.csv")
+        spark.createDataFrame([notice], NOTICE_SCHEMA).coalesce(1).write.mode("append").parquet(feed)
+
+    def start(trigger=None):
+        stream = spark.readStream.schema(NOTICE_SCHEMA).parquet(feed)
+        return notice_refresh(stream, lambda: spark.read.parquet(landing), loc, ckpt, parts, trigger=trigger)
+
+    land_row(1, "100")
+    tell(1)
+    query = start({"processingTime": "0 seconds"})
+    query.processAllAvailable()
+    land_row(2, "300")
+    tell(2)
+    query.processAllAvailable()
+    query.stop()
+    land_row(3, "500")
+    tell(3)
+    start().awaitTermination()
+    means = {r["ingest_date"].day: r["avg_price"] for r in read_location(spark, loc).collect()}
+    assert means == {1: 100.0, 2: 200.0, 3: 300.0}
+
+
 def test_alerts_of_a_date_follow_its_latest_refresh(spark):
     landing, work = new_dir(), new_dir()
     loc, alerts_at, ckpt, parts = (os.path.join(work, n) for n in ("summary", "alerts", "ckpt", "partials"))
