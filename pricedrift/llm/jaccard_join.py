@@ -29,6 +29,8 @@ _STEP = np.uint64(0xD6E8FEB86659FD93)
 SKETCH_BITS = 512
 # Buckets up to this size are compared in full at once, larger ones first with a few members.
 SMALL_BUCKET = 4
+# Pairs of sketches compared in one step; bounds the memory of a task.
+PAIRS_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -302,17 +304,22 @@ def _last_candidates(rule: Similarity):
         for table in _whole_buckets(batches):
             signature, root = table["signature"].to_numpy(), table["root"].to_numpy()
             starts = np.flatnonzero(np.concatenate([[True], signature[1:] != signature[:-1]]))
+            left, right, waiting = [], [], 0
             for begin, end in zip(starts, [*starts[1:], len(signature)], strict=True):
                 own = root[begin:end]
                 names, counts = np.unique(own, return_counts=True)
-                if len(names) < 2:
-                    continue
+                largest = own == names[counts.argmax()]
                 # Each member outside the largest group meets all members of other groups.
-                outside = np.flatnonzero(own != names[counts.argmax()])
-                for i in outside:
-                    others = np.flatnonzero(own != own[i])
-                    others = others[(others > i) | (own[others] == names[counts.argmax()])]
-                    yield _pairs(table, np.full(len(others), begin + i), begin + others, rule)
+                for i in np.flatnonzero(~largest) if len(names) > 1 else ():
+                    others = np.flatnonzero((own != own[i]) & (largest | (np.arange(len(own)) > i)))
+                    left.append(np.full(len(others), begin + i))
+                    right.append(begin + others)
+                    waiting += len(others)
+                    if waiting > PAIRS_AT_ONCE:
+                        yield _pairs(table, np.concatenate(left), np.concatenate(right), rule)
+                        left, right, waiting = [], [], 0
+            if left:
+                yield _pairs(table, np.concatenate(left), np.concatenate(right), rule)
 
     return run
 
