@@ -17,13 +17,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricedrift.functions.columns import as_date, landed_by, utc_date
 from pricedrift.operators.snapshots import KEYS, landing_partials
-from pricedrift.sources.summary_store import checkpointed
+from pricedrift.sources.summary_store import checkpointed, read_stored
 from pricedrift.sources.tables import csv_landing
 
 
@@ -57,18 +56,12 @@ EXTENT = "_extent"
 def read_day_partials(spark, location: str, keys=KEYS) -> DataFrame:
     """The day-partials store; empty (with its schema) before anything is stored."""
     schema = ", ".join([f"`{k}` string" for k in keys] + ["_day timestamp", "_sum double", "_cnt bigint", "from_day date"])
-    try:
-        return spark.read.schema(schema).parquet(location)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return read_stored(spark, location, schema)
 
 
 def partials_extent(spark, location: str) -> dt.date | None:
     """The last UTC day the day-partials store at ``location`` covers, if any."""
-    try:
-        return spark.read.parquet(f"{location}/{EXTENT}").agg(F.max("through_day")).first()[0]
-    except AnalysisException:
-        return None
+    return read_stored(spark, f"{location}/{EXTENT}", "through_day date").agg(F.max("through_day")).first()[0]
 
 
 def extend_day_partials(landing_rows: DataFrame, location: str, through_day: dt.date | str) -> None:

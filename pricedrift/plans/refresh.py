@@ -12,10 +12,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from pricedrift.functions.columns import as_date, end_of_day_utc, landed_by
+from pricedrift.functions.columns import as_date, end_of_day_utc, landed_by, utc_date
 from pricedrift.operators.alerts import DEFAULT_LABEL, alert_digest, alert_lines, digest_history
 from pricedrift.operators.audit import landing_quarantine
 from pricedrift.operators.changes import (
@@ -35,8 +35,8 @@ from pricedrift.operators.snapshots import (
 from pricedrift.sources.summary_store import (
     checkpointed,
     clear_partitions,
-    has_data_files,
     read_location,
+    read_stored,
     replace_dates,
     snapshot_replace,
 )
@@ -63,12 +63,15 @@ def publish_digest(alerts: DataFrame, run_date, threshold_pct: float, label: str
 
     The digest is at most one row, so fetching it is the only driver-side step.
     """
-    digest = alert_digest(alert_lines(alerts), run_date, threshold_pct, label)
-    sent = 0
-    for row in digest.collect():
+    return sum(r["affected"] for r in send(alert_digest(alert_lines(alerts), run_date, threshold_pct, label), publish))
+
+
+def send(digests: DataFrame, publish: Publisher) -> list[Row]:
+    """Hand each digest (at most one per date) to ``publish``; returns those sent."""
+    rows = digests.collect()
+    for row in rows:
         publish(row["subject"], row["message"], row["affected"])
-        sent = row["affected"]
-    return sent
+    return rows
 
 
 def publish_digests(alerts: DataFrame, threshold_pct: float, label: str, publish: Publisher) -> int:
@@ -76,11 +79,7 @@ def publish_digests(alerts: DataFrame, threshold_pct: float, label: str, publish
 
     Each digest is one row per date with alerts, so only those rows reach the driver.
     """
-    sent = 0
-    for row in digest_history(alerts, threshold_pct, label).orderBy("ingest_date").collect():
-        publish(row["subject"], row["message"], row["affected"])
-        sent += 1
-    return sent
+    return len(send(digest_history(alerts, threshold_pct, label).orderBy("ingest_date"), publish))
 
 
 QUARANTINE_COLUMNS = (
@@ -88,24 +87,37 @@ QUARANTINE_COLUMNS = (
 )
 
 
-def write_quarantine(landing_rows: DataFrame, location: str, run_date: dt.date | str) -> int:
-    """Store the rows the snapshot of ``run_date`` cannot use, replacing that date's side output.
+def read_quarantine(spark: SparkSession, location: str) -> DataFrame:
+    """The rows set aside by ``write_quarantine``, with their UTC landing date ``landed_on``."""
+    return read_stored(spark, location, f"{QUARANTINE_COLUMNS}, landed_on date")
 
-    Returns the number of rows stored; with none, the date's side output is emptied.
+
+def write_quarantine(landing_rows: DataFrame, location: str, run_date: dt.date | str | None = None) -> None:
+    """Set aside the landed rows that snapshots cannot use, each row once, by landing date.
+
+    With ``run_date``, rows landed by it are covered, and only those landed from
+    the last stored date on are read; that date is replaced, since more rows may
+    have landed on it. Without, all rows are read and their dates replaced.
     """
     spark = landing_rows.sparkSession
-    day = as_date(run_date)
-    bad = checkpointed(
-        landing_quarantine(landing_rows.where(landed_by("landed_at", day))).withColumn("ingest_date", F.lit(day))
+    last = None
+    if run_date is not None:
+        day = as_date(run_date)
+        landing_rows = landing_rows.where(landed_by("landed_at", day))
+        stored = read_quarantine(spark, location).where(F.col("landed_on") <= F.lit(day))
+        last = stored.agg(F.max("landed_on")).first()[0]
+        if last:
+            landing_rows = landing_rows.where(~landed_by("landed_at", last - dt.timedelta(days=1)))
+    bad = landing_quarantine(landing_rows).withColumn("landed_on", utc_date("landed_at"))
+    (
+        bad.hint("rebalance", "landed_on")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("landed_on")
+        .parquet(location)
     )
-    n = bad.count()
-    if n:
-        bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "ingest_date"
-        ).parquet(location)
-    elif has_data_files(spark, location):
-        clear_partitions(spark, location, QUARANTINE_COLUMNS, "ingest_date", [day])
-    return n
+    if last and bad.where(F.col("landed_on") == F.lit(last)).isEmpty():
+        clear_partitions(spark, location, QUARANTINE_COLUMNS, "landed_on", [last])
 
 
 def daily_refresh(

@@ -17,6 +17,7 @@ from pricedrift.operators import alerts as alerts_ops
 from pricedrift.operators import audit, changes, schedule, snapshots
 from pricedrift.plans import refresh
 from pricedrift.sources import notices, tables
+from pricedrift.sources.outbox import outbox
 from pricedrift.sources.summary_store import fresh_location
 
 # Standard run settings: report date, alert threshold and the weekly replay span.
@@ -43,9 +44,15 @@ def snapshot_backfill_job(
     tables_dir: str,
     first: dt.date = REPLAY_FIRST,
     last: dt.date = REPLAY_LAST,
+    location: str | None = None,
 ) -> DataFrame:
-    """Cumulative snapshots for every 7th day from ``first`` to ``last``, one scan."""
-    return snapshots.snapshots_as_of(_landing(spark, tables_dir), snapshots.weekly_dates(first, last))
+    """Cumulative snapshots for every 7th day from ``first`` to ``last``, one scan.
+
+    They replace exactly these dates of the summary at ``location``, by default a
+    new folder under the session's shared work folder, and are returned as stored.
+    """
+    where = location or fresh_location(spark, "backfill-summary")
+    return refresh.backfill_summary(tables.read_listing_rows(spark, tables_dir), where, snapshots.weekly_dates(first, last))
 
 
 def previous_snapshot_date_job(spark: SparkSession, tables_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
@@ -82,11 +89,19 @@ def alert_lines_job(spark: SparkSession, tables_dir: str, threshold_pct: float =
     return alerts_ops.alert_lines(threshold_filter_job(spark, tables_dir, threshold_pct))
 
 
-def alert_digest_job(spark: SparkSession, tables_dir: str, threshold_pct: float = THRESHOLD_PCT) -> DataFrame:
-    """The digest message of the latest stored date; no row without alerts."""
+def alert_digest_job(
+    spark: SparkSession, tables_dir: str, threshold_pct: float = THRESHOLD_PCT, outbox_location: str | None = None
+) -> DataFrame:
+    """Send the digest message of the latest stored date and return it; without alerts nothing is sent.
+
+    It is sent once per call to the outbox at ``outbox_location``, by default a
+    new folder under the session's shared work folder.
+    """
     summary = tables.read_summary(spark, tables_dir)
     lines = alerts_ops.alert_lines(changes.threshold_filter(changes.latest_changes(summary), threshold_pct))
-    return alerts_ops.alert_digest(lines, snapshots.latest_date(summary), threshold_pct)
+    digest = alerts_ops.alert_digest(lines, snapshots.latest_date(summary), threshold_pct)
+    sent = refresh.send(digest, outbox(spark, outbox_location or fresh_location(spark, "outbox")))
+    return spark.createDataFrame(sent, digest.schema)
 
 
 # --- the whole history -------------------------------------------------------
@@ -141,9 +156,14 @@ def landing_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.landing_audit(tables.read_listing_rows(spark, tables_dir))
 
 
-def landing_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """CSV landing rows the snapshot cannot use fully, with the first reason."""
-    return audit.landing_quarantine(tables.read_listing_rows(spark, tables_dir))
+def landing_quarantine_job(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """Set aside the CSV landing rows the snapshot cannot use fully, with the first reason, and return them as stored.
+
+    They are written to ``location``, by default a new folder under the session's shared work folder.
+    """
+    where = location or fresh_location(spark, "quarantine")
+    refresh.write_quarantine(tables.read_listing_rows(spark, tables_dir), where)
+    return refresh.read_quarantine(spark, where).drop("landed_on")
 
 
 def dealer_volume_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -52,6 +52,21 @@ def fresh_location(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def work_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under the shared work folder and read it back.
+
+    This cuts the lineage, so a lost executor costs no earlier stage, and tells
+    Spark the true size of the result, so that it broadcasts it only if small.
+    The folder is deleted when the application ends.
+    """
+    spark = df.sparkSession
+    location = fresh_location(spark, name)
+    df.write.parquet(location)
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(location)
+
+
 GLOB_CHARACTERS = set("\\*?[]{}")
 
 
@@ -67,29 +82,23 @@ def check_location(location: str) -> str:
     return location
 
 
-def read_location(spark: SparkSession, location: str) -> DataFrame:
-    """The summary folder as a DataFrame; empty (with schema) if nothing is stored yet."""
-    check_location(location)
+def read_stored(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    """A Parquet folder as a DataFrame; empty if it does not exist yet. Any other fault in reading it is raised."""
     try:
-        return spark.read.schema(SUMMARY_SCHEMA).parquet(location)
-    except AnalysisException:
-        return spark.createDataFrame([], SUMMARY_SCHEMA)
+        return spark.read.schema(schema).parquet(location)
+    except AnalysisException as fault:
+        if fault.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
-def has_data(spark: SparkSession, location: str) -> bool:
-    check_location(location)
-    try:
-        return not spark.read.schema(SUMMARY_SCHEMA).parquet(location).isEmpty()
-    except AnalysisException:
-        return False
+def read_location(spark: SparkSession, location: str) -> DataFrame:
+    """The summary folder as a DataFrame; empty (with schema) if nothing is stored yet."""
+    return read_stored(spark, check_location(location), SUMMARY_SCHEMA)
 
 
-def has_data_files(spark: SparkSession, location: str) -> bool:
-    """Whether a Parquet folder of any schema holds at least one row."""
-    try:
-        return not spark.read.parquet(location).isEmpty()
-    except AnalysisException:
-        return False
+def has_data(spark: SparkSession, location: str) -> bool:
+    return not read_location(spark, location).isEmpty()
 
 
 def _conformed(snapshot: DataFrame) -> DataFrame:
@@ -101,7 +110,7 @@ def _conformed(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def _quote(name: str) -> str:
+def quote_name(name: str) -> str:
     """A possibly qualified name as quoted SQL identifiers."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 
@@ -111,6 +120,16 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def check_table_location(spark: SparkSession, name: str, location: str) -> None:
+    """Raise if the catalog table ``name`` does not lie at ``location``."""
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {quote_name(name)}").where("col_name = 'Location'").collect()
+    found = described[-1]["data_type"] if described else None
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+    if found is None or not files.makeQualified(path(location)).equals(files.makeQualified(path(found))):
+        raise ValueError(f"table {name} exists at {found}, not at {location}")
+
+
 def summary_register(
     spark: SparkSession, location: str, table: str, database: str | None = None
 ) -> DataFrame:
@@ -118,15 +137,17 @@ def summary_register(
 
     Creates the database if absent, declares the table if the catalog does not
     know it, recovers all partitions and refreshes cached file lists. Nothing in
-    the folder is written or deleted. Returns the table.
+    the folder is written or deleted. A table of that name at another place is an
+    error. Returns the table.
     """
     name = f"{database}.{table}" if database else table
     if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(database)}")
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({SUMMARY_SCHEMA}) USING parquet "
+        f"CREATE TABLE IF NOT EXISTS {quote_name(name)} ({SUMMARY_SCHEMA}) USING parquet "
         f"PARTITIONED BY (ingest_date) LOCATION {_literal(location)}"
     )
+    check_table_location(spark, name, location)
     spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
     return spark.table(name)
@@ -185,10 +206,10 @@ def clear_partitions(
     days = sorted(set(days))
     if not days:
         return
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(DEFAULT_DATABASE)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(DEFAULT_DATABASE)}")
     name = f"{DEFAULT_DATABASE}.clear_{uuid.uuid4().hex}"
     spark.sql(
-        f"CREATE TABLE {_quote(name)} ({data_schema}, {partition_col} date) USING parquet "
+        f"CREATE TABLE {quote_name(name)} ({data_schema}, {partition_col} date) USING parquet "
         f"PARTITIONED BY ({partition_col}) LOCATION {_literal(location)}"
     )
     view = f"empty_{uuid.uuid4().hex}"
@@ -198,13 +219,13 @@ def clear_partitions(
         columns = ", ".join(f"`{f.name}`" for f in spark.table(view).schema.fields)
         for day in days:
             spark.sql(
-                f"INSERT OVERWRITE TABLE {_quote(name)} PARTITION ({partition_col} = DATE'{day.isoformat()}') "
+                f"INSERT OVERWRITE TABLE {quote_name(name)} PARTITION ({partition_col} = DATE'{day.isoformat()}') "
                 f"SELECT {columns} FROM {view}"
             )
     finally:
         spark.catalog.dropTempView(view)
         # The table is external: dropping it removes the catalog entry only.
-        spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+        spark.sql(f"DROP TABLE IF EXISTS {quote_name(name)}")
 
 
 def clear_date(spark: SparkSession, location: str, day: dt.date) -> None:
@@ -246,7 +267,7 @@ def _sync_partition(spark: SparkSession, name: str, day: dt.date, present: bool)
     """Tell an existing catalog table about one date, without listing the others."""
     spec = f"PARTITION (ingest_date = DATE'{day.isoformat()}')"
     if present:
-        spark.sql(f"ALTER TABLE {_quote(name)} ADD IF NOT EXISTS {spec}")
+        spark.sql(f"ALTER TABLE {quote_name(name)} ADD IF NOT EXISTS {spec}")
     else:
-        spark.sql(f"ALTER TABLE {_quote(name)} DROP IF EXISTS {spec}")
+        spark.sql(f"ALTER TABLE {quote_name(name)} DROP IF EXISTS {spec}")
     spark.catalog.refreshTable(name)

@@ -27,7 +27,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,7 +37,7 @@ from pricedrift.operators.snapshots import KEYS
 from pricedrift.plans.partials import read_partials, store_partials
 from pricedrift.plans.refresh import Publisher, publish_digests, refresh_at_instants, refresh_from_partials
 from pricedrift.sources.notices import upload_decode, upload_filter
-from pricedrift.sources.summary_store import clear_partitions
+from pricedrift.sources.summary_store import clear_partitions, read_stored
 from pricedrift.sources.tables import csv_landing
 
 ALERT_COLUMNS = "make string, country string, avg_price double, prev_avg_price double, pct_change double"
@@ -81,12 +80,7 @@ def _store_alerts(alerts: DataFrame, alerts_location: str | None, refreshed) ->
 
 def read_alerts(spark, location: str) -> DataFrame:
     """The stored alerts of the streaming refreshes; empty (with schema) when there are none."""
-    schema = f"{ALERT_COLUMNS}, ingest_date date"
-    try:
-        df = spark.read.schema(schema).parquet(location)
-    except AnalysisException:
-        df = spark.createDataFrame([], schema)
-    return df.select("ingest_date", "make", "country", "avg_price", "prev_avg_price", "pct_change")
+    return read_stored(spark, location, f"{ALERT_COLUMNS}, ingest_date date").select("ingest_date", "make", "country", "avg_price", "prev_avg_price", "pct_change")
 
 
 def _deliver(alerts, epoch_id, refreshed, threshold_pct, alerts_location, on_alerts, publish, label) -> None:
@@ -120,8 +114,10 @@ def arrival_refresh(
     Incremental: each micro-batch reduces only its own new rows to per-group,
     per-landing-day partial sums and stores them in ``partials_location`` under
     the batch id (a replayed batch replaces its own partials, never adds them
-    twice). The touched dates are then recomputed from all stored partials,
-    whose size grows with groups times days, not with landed rows, so no
+    twice). The earliest touched date and every later landing date, whose means
+    include it, are then recomputed from all stored partials, so an object that
+    arrives late corrects the dates after it too. The partials'
+    size grows with groups times days, not with landed rows, so no
     micro-batch rescans the landing data. Dates are replaced in the summary at
     ``location`` and compared with the latest earlier stored date; alerts (with
     ingest_date) go to ``alerts_location``, replacing that date's alerts, and
@@ -129,10 +125,10 @@ def arrival_refresh(
 
     ``rows_stream`` carries raw landing rows (object_key, landed_at, make,
     country, price text), for example ``landing_stream`` over the landing
-    folder. With ``publish``, each refreshed date with alerts sends its digest. Rows that landed before the stream started are brought in once
-    with ``store_partials(rows, partials_location, load_id=-1)``. Non-CSV
-    objects trigger nothing. Snapshots stay exact as long as objects arrive in
-    landing order, which a landing folder gives.
+    folder. With ``publish``, each refreshed date with alerts sends its digest.
+    Rows that landed before the stream started are brought in once with
+    ``store_partials(rows, partials_location, load_id=-1)``. Non-CSV
+    objects trigger nothing.
     """
     spark = rows_stream.sparkSession
 
@@ -140,7 +136,10 @@ def arrival_refresh(
         days = store_partials(batch, partials_location, epoch_id)
         if not days:
             return
-        alerts = refresh_from_partials(read_partials(spark, partials_location), location, days, threshold_pct)
+        stored = read_partials(spark, partials_location)
+        since = stored.select(utc_date("_day").alias("day")).where(F.col("day") >= F.lit(days[0])).distinct()
+        days = sorted(r["day"] for r in since.collect())
+        alerts = refresh_from_partials(stored, location, days, threshold_pct)
         _deliver(alerts, epoch_id, days, threshold_pct, alerts_location, on_alerts, publish, label)
 
     return _start(rows_stream, run, checkpoint, trigger, name)

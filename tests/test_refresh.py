@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricedrift.operators.snapshots import previous_snapshot_date
-from pricedrift.plans.refresh import compare_with_previous, daily_refresh
+from pricedrift.plans.refresh import compare_with_previous, daily_refresh, read_quarantine, write_quarantine
+from pricedrift.plans.reports import alert_digest_job
 from pricedrift.sources.landing import read_landing_folder
+from pricedrift.sources.outbox import read_outbox
 from pricedrift.sources.summary_store import (
     read_location,
     replace_dates,
@@ -225,4 +227,49 @@ def test_quarantine_of_a_rerun_replaces_the_old(spark):
     os.remove(os.path.join(landing, "a.csv"))
     land(landing, "b.csv", "make,country,price\nKia,KR,5\n", D1)
     daily_refresh(read_landing_folder(spark, landing), loc, D1, quarantine_location=bad)
-    assert spark.read.schema("reason string, ingest_date date").parquet(bad).count() == 0
+    assert spark.read.schema("reason string, landed_on date").parquet(bad).count() == 0
+
+
+def test_quarantine_holds_each_row_once_over_several_days(spark):
+    landing, bad = new_dir(), os.path.join(new_dir(), "quarantine")
+    land(landing, "a.csv", "make,country,price\nKia,KR,n/a\n", D1)
+    write_quarantine(read_landing_folder(spark, landing), bad, D1)
+    land(landing, "b.csv", "make,country,price\n,DE,5\nKia,KR,5\n", D4)
+    for _ in range(2):
+        write_quarantine(read_landing_folder(spark, landing), bad, D4)
+        got = {(r["landed_on"], r["object_key"], r["reason"]) for r in read_quarantine(spark, bad).collect()}
+        assert got == {(D1, "a.csv", "bad_price"), (D4, "b.csv", "missing_make")}
+        assert read_quarantine(spark, bad).count() == 2
+
+
+def test_table_at_another_location_is_an_error(spark):
+    first, second = os.path.join(new_dir(), "summary"), os.path.join(new_dir(), "summary")
+    snapshot = spark.createDataFrame([("Kia", "KR", 1.0, D1)], "make string, country string, avg_price double, ingest_date date")
+    summary_create(snapshot, first, "placed", "pricedrift_places")
+    summary_create(snapshot, first, "placed", "pricedrift_places")
+    with pytest.raises(ValueError, match="placed"):
+        summary_create(snapshot, second, "placed", "pricedrift_places")
+
+
+def test_unreadable_store_is_not_an_empty_one(spark):
+    folder = new_dir()
+    os.makedirs(os.path.join(folder, "ingest_date=2024-01-01", "other=1"))
+    for part in ("ingest_date=2024-01-01/a.parquet", "ingest_date=2024-01-01/other=1/b.parquet"):
+        with open(os.path.join(folder, part), "w") as file:
+            file.write("not Parquet")  # made up: a damaged file
+    with pytest.raises(Exception):
+        read_location(spark, folder).collect()
+
+
+def test_digest_goes_to_the_outbox_once_per_run(spark):
+    tables, sent = new_dir(), os.path.join(new_dir(), "outbox")
+    schema = "make string, country string, avg_price double, ingest_date date"
+    rows = [("Kia", "KR", 100.0, D1), ("Kia", "KR", 120.0, D4), ("BMW", "DE", 5.0, D1), ("BMW", "DE", 5.1, D4)]
+    spark.createDataFrame(rows, schema).write.parquet(os.path.join(tables, "price_summary.parquet"))
+    assert read_outbox(spark, sent).count() == 0
+    for runs in (1, 2):
+        digest = alert_digest_job(spark, tables, outbox_location=sent).collect()
+        assert [r["affected"] for r in digest] == [1]
+        assert [r["message"] for r in read_outbox(spark, sent).collect()] == [digest[0]["message"]] * runs
+    assert alert_digest_job(spark, tables, 50.0, sent).count() == 0
+    assert read_outbox(spark, sent).count() == 2

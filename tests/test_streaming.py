@@ -181,3 +181,24 @@ def test_alerts_of_a_date_follow_its_latest_refresh(spark):
     run()
     assert alerts_of(D4) == []
     assert [tuple(r) for r in read_location(spark, loc).where(F.col("ingest_date") == D4).collect()] == [("A", "X", 100.0, D4)]
+
+
+def test_late_object_corrects_later_dates(spark):
+    lists = {
+        "one.csv": ("make,country,price\nKia,KR,100\n", D1),
+        "two.csv": ("make,country,price\nKia,KR,200\nBMW,DE,10\n", D4),
+        "three.csv": ("make,country,price\nKia,KR,600\nBMW,DE,4\n", dt.date(2024, 1, 2)),
+    }
+
+    def result(order):
+        landing, work = new_dir(), new_dir()
+        loc, alerts_at, ckpt, parts = (os.path.join(work, n) for n in ("summary", "alerts", "ckpt", "partials"))
+        for name in order:
+            land(landing, name, *lists[name])
+            stream = landing_stream(spark, landing, header="make,country,price")
+            arrival_refresh(stream, loc, ckpt, parts, alerts_location=alerts_at).awaitTermination()
+        return {tuple(r) for r in read_location(spark, loc).collect()}, {tuple(r) for r in read_alerts(spark, alerts_at).collect()}
+
+    late, in_order = result(["one.csv", "two.csv", "three.csv"]), result(["one.csv", "three.csv", "two.csv"])
+    assert late == in_order
+    assert ("Kia", "KR", 300.0, D4) in late[0]
