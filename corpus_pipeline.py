@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricedrift.llm import additive_model, jaccard_join, phrase_index, secret_scan, token_codec
-from pricedrift.llm.storage import work_table
+from pricedrift.sources.summary_store import work_table
 from pricedrift.sources.tables import table_path
 
 # Texts less likely to be good than this are rejected; doubtful ones stay.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricedrift.llm.storage import work_table
+from pricedrift.sources.summary_store import work_table
 
 
 def _towards_smallest(edges: DataFrame, everyone: bool) -> DataFrame:

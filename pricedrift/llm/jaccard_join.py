@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from pricedrift.llm.arrow_text import blocks, mix, utf8, word_hashes
 from pricedrift.llm.components import connected_components
-from pricedrift.llm.storage import work_table
+from pricedrift.sources.summary_store import work_table
 
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 SKETCH_BITS = 512

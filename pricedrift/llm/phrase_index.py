@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricedrift.llm.storage import work_table
+from pricedrift.sources.summary_store import work_table
 
 WINDOW_WORDS = 10
 # Rarest terms of a window whose postings are intersected before its words are compared.
