@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from pricedrift.operators import alerts as alerts_ops
-from pricedrift.operators import audit, changes, schedule, snapshots
+from pricedrift.operators import audit, changes, schedule, snapshots, trends
 from pricedrift.plans import refresh
 from pricedrift.sources import notices, tables
 from pricedrift.sources.outbox import outbox
@@ -148,6 +148,27 @@ def snapshot_drift_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return changes.snapshot_drift(summary, recomputed)
 
 
+def restated_alerts_job(spark: SparkSession, tables_dir: str, threshold_pct: float = THRESHOLD_PCT) -> DataFrame:
+    """Alerts that would appear, vanish or change if every stored date counted its late rows."""
+    return trends.restated_alerts(tables.read_summary(spark, tables_dir), _landing(spark, tables_dir), threshold_pct)
+
+
+def alert_causes_job(
+    spark: SparkSession,
+    tables_dir: str,
+    first: dt.date = REPLAY_FIRST,
+    last: dt.date = REPLAY_LAST,
+    threshold_pct: float = THRESHOLD_PCT,
+) -> DataFrame:
+    """The uploads behind every alert of weekly refreshes, and the change without each of them."""
+    return trends.alert_causes(_landing(spark, tables_dir), snapshots.weekly_dates(first, last), threshold_pct)
+
+
+def monthly_price_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean price of each month's own listings against the month before."""
+    return trends.monthly_price_trend(_landing(spark, tables_dir))
+
+
 # --- landing and notifications -------------------------------------------------
 
 
@@ -205,6 +226,11 @@ def run_schedule_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return schedule.run_schedule(upload_filter_job(spark, tables_dir))
 
 
+def upload_freshness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed CSV object: its notifications and the wait for the first refresh that counted it."""
+    return schedule.upload_freshness(tables.read_listing_rows(spark, tables_dir), upload_filter_job(spark, tables_dir))
+
+
 # --- replays that write a summary ----------------------------------------------
 
 
