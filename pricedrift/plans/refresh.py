@@ -191,6 +191,22 @@ def backfill_summary(landing_rows: DataFrame, location: str, dates: Sequence[dt.
     return read_location(spark, location).where(F.col("ingest_date").isin(wanted))
 
 
+def repair_summary(landing_rows: DataFrame, location: str) -> list[dt.date]:
+    """Rebuild from the landing each stored date on which a (make, country) pair has several rows.
+
+    A run that failed to remove an earlier run's files leaves such repeats. Only
+    these dates are rewritten, swapped at commit, so a failed repair keeps the
+    old rows; a second repair finds nothing to do. A date before any landed row
+    stays as it is. Returns the damaged dates.
+    """
+    stored = read_location(landing_rows.sparkSession, location).where(F.col("ingest_date").isNotNull())
+    repeated = stored.groupBy("ingest_date", *KEYS).count().where("count > 1")
+    damaged = sorted(r["ingest_date"] for r in repeated.select("ingest_date").distinct().collect())
+    if damaged:
+        replace_dates(snapshots_as_of(csv_landing(landing_rows), damaged).repartition("ingest_date"), location)
+    return damaged
+
+
 def replace_exactly(snaps: DataFrame, wanted: list[dt.date], location: str) -> set[dt.date]:
     """Make each of ``wanted`` hold exactly its rows of ``snaps`` (none if it has none).
 
