@@ -7,18 +7,29 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from pricedrift.operators.audit import landing_quarantine
+from pricedrift.operators.snapshots import snapshots_as_of
 from pricedrift.plans import reports
 from pricedrift.sources.summary_store import read_location, replace_dates
-from pricedrift.sources.tables import read_summary
+from pricedrift.sources.tables import csv_landing, read_listing_rows, read_summary
 
 
 def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", ["daily_snapshot_job", "landing_audit_job", "landing_quarantine_job", "snapshot_backfill_job"])
-def test_landing_scans_read_only_needed_columns(spark, tables_small, job):
-    plan = plan_of(getattr(reports, job)(spark, tables_small))
+# The last two jobs return what they stored, so the frames that they store are looked at.
+LANDING_SCANS = {
+    "daily_snapshot": reports.daily_snapshot_job,
+    "landing_audit": reports.landing_audit_job,
+    "landing_quarantine": lambda spark, folder: landing_quarantine(read_listing_rows(spark, folder)),
+    "snapshot_backfill": lambda spark, folder: snapshots_as_of(csv_landing(read_listing_rows(spark, folder)), ["2026-01-01", "2026-06-30"]),
+}
+
+
+@pytest.mark.parametrize("name", sorted(LANDING_SCANS))
+def test_landing_scans_read_only_needed_columns(spark, tables_small, name):
+    plan = plan_of(LANDING_SCANS[name](spark, tables_small))
     assert "ReadSchema: struct<object_key:string,landed_at:timestamp,make:string,country:string,price:string>" in plan
     assert "notes" not in plan
 
