@@ -25,7 +25,8 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 # Entered at the start of a run only, which keeps the search linear.
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 _CHECKED = re.compile(r"(?:gh[pousr]|npm)_[A-Za-z0-9]{36}(?![A-Za-z0-9])")
-_KEY_BLOCK = re.compile(r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----[A-Za-z0-9+/=\s:,-]*?-----END \1PRIVATE KEY-----")
+# Keys written on one line, as in JSON and .env files, hold backslashes: \n, \r and \/.
+_KEY_BLOCK = re.compile(r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----[A-Za-z0-9+/=\s:,\\-]*?-----END \1PRIVATE KEY-----")
 
 # What the automaton looks for, and the pattern to try there.
 KEYWORDS = {
