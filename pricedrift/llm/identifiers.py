@@ -100,9 +100,9 @@ _DISGUISE = re.compile(
     re.IGNORECASE,
 )
 
-# Whether a text can hold a disguised identifier at all: cheap, and never wrong in saying no.
+# Whether a text can hold a disguise at all: cheap, and never wrong in saying no, as it has what each alternative above needs.
 _HINTS = re.compile(
-    rf"[{_INVISIBLE}{''.join(LOOKALIKES)}{_STYLED}]|[\[({{<]\s{{0,3}}(?:at|dot|[@.])\s{{0,3}}[\])}}>]|\sdot\s|{_DIGIT_WORD}[\s-]{{1,3}}(?:{_DIGIT_WORD}|[0-9])",
+    rf"[{_INVISIBLE}{''.join(LOOKALIKES)}{_STYLED}]|[\[({{<]\s{{0,3}}(?:at|dot|[@.])\s{{0,3}}[\])}}>]|[\s\[({{<]dot\b|plus\s{{1,3}}(?:{_DIGIT_WORD}\b|[0-9])|{_DIGIT_WORD}\b",
     re.IGNORECASE,
 )
 
