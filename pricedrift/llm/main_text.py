@@ -8,6 +8,8 @@ together with those of its neighbours that do nearly as well.
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Callable
 from html import unescape
 
 import pyarrow as pa
@@ -34,7 +36,14 @@ _FURNITURE = frozenset(
     "paywall popup promo promoted promotion recommended related search share sharing sidebar social sponsor sponsored subscribe "
     "subscription toolbar widget".split()
 )
+# Those for text by others than the author, which reads like prose too.
+_BY_OTHERS = frozenset(
+    "ad ads advert advertisement adverts advertising comment comments consent cookie cookies disqus gdpr promoted sponsor sponsored".split()
+)
 _NEVER_FURNITURE = frozenset("html body main article".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# An unlinked stretch of so many characters is prose.
+_PROSE = 80
 # An open element of the first kind ends where one of the second begins.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "tbody", "tfoot"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
 
@@ -43,22 +52,38 @@ _TOKEN = re.compile(
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>\"']|\"[^\"<]*\"|'[^'<]*')*+|[^>]*)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
-_NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""(?:^|\s)(?:hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|style\s*=\s*["'][^"']*display\s*:\s*none)""", re.IGNORECASE)
 _WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-def _is_furniture(tag: str, attributes: str) -> bool:
+def _furniture(tag: str, attributes: str, in_article: Callable[[], bool]) -> str:
+    """Whether an element is page furniture: "yes", "" for no, or "linked" or "short" if it is when its content is so.
+
+    Ids are often made from headings, so a section on related work or a notice
+    period has a name like those of furniture. In an article its content decides.
+    """
     if tag in _NOT_TEXT:
-        return True
+        return "yes"
     if not attributes or tag in _NEVER_FURNITURE:
-        return False
-    for name in (n for found in _NAMES.findall(attributes) for n in "".join(found).split()):
-        words = [w.lower() for w in _WORDS.findall(name)]
-        # "has-sidebar" tells about the page, "comment-list" what the element is.
-        if words and words[0] not in ("has", "with", "no", "without") and (words[0] in _FURNITURE or words[-1] in _FURNITURE):
-            return True
-    return bool(_HIDDEN.search(attributes))
+        return ""
+    if _HIDDEN.search(attributes):
+        return "yes"
+    doubt = ""
+    for attribute, *values in _NAMES.findall(attributes):
+        by_id = attribute.lower() == "id"
+        if by_id and (tag in _HEADINGS or tag == "p"):
+            continue
+        for name in "".join(values).split():
+            words = [w.lower() for w in _WORDS.findall(name)]
+            # "has-sidebar" tells about the page, "comment-list" what the element is.
+            if not words or words[0] in ("has", "with", "no", "without") or not (said := {words[0], words[-1]} & _FURNITURE):
+                continue
+            if attribute.lower() == "role" or not in_article() or (said & _BY_OTHERS and not (by_id and tag == "section")):
+                return "yes"
+            from_heading = by_id and (tag == "section" or not _FURNITURE.issuperset(words))
+            doubt = doubt or "linked" if from_heading or tag in _HEADINGS else "short"
+    return doubt
 
 
 class _Page:
@@ -67,6 +92,7 @@ class _Page:
     def __init__(self, html: str):
         self.parent, self.tag = [0], [""]
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters in links
+        doubtful: dict[int, str] = {}  # elements that are furniture if their content is linked or short
         open_elements, text, linked, in_link = [0], [], [], False
         furniture = 0  # open elements from the outermost furniture inwards
         end = 0
@@ -90,6 +116,9 @@ class _Page:
                 if in_link:
                     linked.append(raw)
 
+        def in_article() -> bool:
+            return any(self.tag[e] in ("article", "main") for e in open_elements)
+
         for m in _TOKEN.finditer(html):
             add(html[end : m.start()])
             end = m.end()
@@ -111,7 +140,11 @@ class _Page:
                 if depth:
                     close(depth)
                 continue
-            junk = _is_furniture(tag, m[4])
+            doubt = _furniture(tag, m[4], in_article)
+            if doubt in ("linked", "short") and tag not in _BLOCKS:
+                # Words within a sentence belong to it.
+                doubt = "yes" if doubt == "short" and (tag == "a" or self.tag[open_elements[-1]] not in _HEADINGS | {"p"}) else ""
+            junk = doubt == "yes"
             if tag in _BLOCKS:
                 close_block()
                 in_link = False
@@ -121,9 +154,26 @@ class _Page:
                 self.parent.append(open_elements[-1])
                 self.tag.append(tag)
                 open_elements.append(len(self.tag) - 1)
+                if doubt and not junk:
+                    doubtful[open_elements[-1]] = doubt
                 furniture = furniture or (len(open_elements) - 1) * junk
         add(html[end:])
         close_block()
+        if doubtful:
+            self._drop_furniture(doubtful)
+
+    def _drop_furniture(self, doubtful: dict[int, str]) -> None:
+        """Leave out the blocks of those doubtful elements whose content is mostly links or, where that tells, has no prose."""
+        inside = [[e for e in (element, *self.ancestors(element)) if e in doubtful] for element, _, _ in self.blocks]
+        length, links, prose = Counter(), Counter(), set()
+        for (_, text, linked), elements in zip(self.blocks, inside, strict=True):
+            for e in elements:
+                length[e] += len(text)
+                links[e] += linked
+                if len(text) - linked >= _PROSE:
+                    prose.add(e)
+        junk = {e for e in length if 2 * links[e] > length[e] or (doubtful[e] == "short" and e not in prose)}
+        self.blocks = [block for block, elements in zip(self.blocks, inside, strict=True) if junk.isdisjoint(elements)]
 
     def ancestors(self, element: int):
         while element:
@@ -145,7 +195,7 @@ def extract_text(html: str) -> str:
     holder = []
     for element, text, linked in page.blocks:
         # Headings, paragraphs and list items are blocks themselves; what holds them is the container.
-        holder.append(page.parent[element] if page.tag[element] in ("p", "pre", "li", "h1", "h2", "h3", "h4", "h5", "h6") else element)
+        holder.append(page.parent[element] if page.tag[element] in _HEADINGS | {"p", "pre", "li"} else element)
         points = _points(text, linked)
         for level, above in enumerate([holder[-1], *page.ancestors(holder[-1])]):
             if level < 6:
