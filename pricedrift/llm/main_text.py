@@ -2,7 +2,7 @@
 
 Blocks of text give points to the elements that hold them, for their length and
 commas; links take points away. The element with the most points is the article,
-together with those of its neighbours that do nearly as well.
+together with those of its neighbours that are not mostly links.
 """
 
 from __future__ import annotations
@@ -208,14 +208,21 @@ def extract_text(html: str) -> str:
     best = max(range(len(score)), key=lambda i: (score[i], i))
     # An article's sections belong together.
     best = next((e for e in page.ancestors(best) if page.tag[e] == "article"), best) if page.tag[best] != "article" else best
-    kept = {best}
+    kept, around = {best}, set()
     if page.tag[best] not in ("article", "main", "body", ""):
-        near = [i for i in range(1, len(score)) if page.parent[i] == page.parent[best] and i != best]
-        kept |= {i for i in near if score[i] >= max(1.0, 0.2 * score[best]) or page.tag[i] in ("h1", "h2", "p")}
+        # What stands beside it belongs to it, however short, unless it is mostly links; in <main> at every level.
+        above = list(page.ancestors(best))
+        main = next((level for level, e in enumerate(above) if page.tag[e] == "main"), 0)
+        around = set(above[: main + 1])
+        on_path = {best, *around}
+        kept |= {
+            i for i in range(1, len(score))
+            if page.parent[i] in around and i not in on_path and (2 * links[i] <= length[i] or page.tag[i] in _HEADINGS or page.tag[i] == "p")
+        }
     inside = [False] * len(page.tag)
     for i in range(len(page.tag)):  # parents come before their children
         inside[i] = i in kept or (i > 0 and inside[page.parent[i]])
-    return "\n\n".join(text for element, text, _ in page.blocks if inside[element])
+    return "\n\n".join(text for element, text, linked in page.blocks if inside[element] or (element in around and 2 * linked <= len(text)))
 
 
 def extract_pages(pages: DataFrame, html_column: str = "html", output: str = "text") -> DataFrame:
