@@ -89,13 +89,17 @@ def digest_history(
     threshold_pct: float = 10.0,
     label: str = DEFAULT_LABEL,
     keys: Sequence[str] = KEYS,
+    per: Sequence[str] = ("ingest_date",),
 ) -> DataFrame:
-    """The digest each date's alerts would produce: ingest_date, subject, message, affected."""
-    per_day = alerts.groupBy("ingest_date").agg(
+    """The digest each date's alerts would produce: ingest_date, subject, message, affected.
+
+    ``per`` names the columns that tell digests apart, ingest_date among them.
+    """
+    per_day = alerts.groupBy(*per).agg(
         F.count("*").alias("affected"), F.collect_list(alert_line(keys)).alias("_lines")
     )
     return per_day.select(
-        "ingest_date",
+        *per,
         subject_text(F.col("ingest_date"), F.col("affected"), threshold_pct, label).alias("subject"),
         _message(F.col("_lines")).alias("message"),
         F.col("affected").cast("bigint"),

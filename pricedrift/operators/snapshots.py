@@ -193,15 +193,17 @@ def snapshots_at_from_partials(
     before the earliest cut-off's UTC day; ``recent`` holds the landing rows
     from that day on. Only the recent rows are aggregated per landing instant,
     so the cost grows with what landed since, not with the whole history.
+    Cut-offs may be labelled by instants instead of dates, to tell the runs of a
+    date apart; ``ingest_date`` then holds these instants.
     """
     if not cutoffs:
         raise ValueError("at least one cut-off is needed")
     items = sorted(cutoffs.items())
-    labels = [as_date(d) for d, _ in items]
+    labels = [d if isinstance(d, dt.datetime) else as_date(d) for d, _ in items]
     bounds = [t + dt.timedelta(microseconds=1) for _, t in items]
     if any(b2 <= b1 for b1, b2 in zip(bounds, bounds[1:])):
         raise ValueError("cut-offs must increase with their dates")
-    first = min(labels)
+    first = labels[0].astimezone(dt.timezone.utc) if isinstance(labels[0], dt.datetime) else labels[0]
     start = dt.datetime(first.year, first.month, first.day, tzinfo=dt.timezone.utc)
     older = day_partials.select(*keys, F.col("_day").alias("_bucket"), "_sum", "_cnt")
     newer = (

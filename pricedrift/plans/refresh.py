@@ -20,6 +20,7 @@ from pricedrift.operators.alerts import DEFAULT_LABEL, alert_digest, alert_lines
 from pricedrift.operators.audit import landing_quarantine
 from pricedrift.operators.changes import (
     alert_history,
+    date_links,
     snapshot_compare,
     threshold_filter,
     with_pct_change,
@@ -32,6 +33,7 @@ from pricedrift.operators.snapshots import (
     snapshots_at_from_partials,
     snapshots_from_partials,
 )
+from pricedrift.sources.outbox import Outbox
 from pricedrift.sources.summary_store import (
     checkpointed,
     clear_partitions,
@@ -75,11 +77,16 @@ def send(digests: DataFrame, publish: Publisher) -> list[Row]:
 
 
 def publish_digests(alerts: DataFrame, threshold_pct: float, label: str, publish: Publisher) -> int:
-    """Send one digest per date of ``alerts`` (which carry ingest_date); returns how many were sent.
+    """Send one digest per date of ``alerts`` (which carry ingest_date), or per run if they carry run_at; returns how many were sent.
 
-    Each digest is one row per date with alerts, so only those rows reach the driver.
+    An outbox takes all digests in one write. Otherwise each is one row that reaches the driver.
     """
-    return len(send(digest_history(alerts, threshold_pct, label).orderBy("ingest_date"), publish))
+    per = [c for c in ("ingest_date", "run_at") if c in alerts.columns]
+    digests = digest_history(alerts, threshold_pct, label, per=per)
+    if isinstance(publish, Outbox):
+        publish.put(digests)
+        return alerts.select(*per).distinct().count()
+    return len(send(digests.orderBy(*per), publish))
 
 
 QUARANTINE_COLUMNS = (
@@ -254,24 +261,34 @@ def refresh_from_partials(
 def refresh_at_instants(
     landing_rows: DataFrame,
     location: str,
-    cutoffs: dict[dt.date, dt.datetime],
+    instants: Sequence[dt.datetime],
     partials_location: str,
     threshold_pct: float = 10.0,
 ) -> DataFrame:
-    """Refresh dates as of instants within them, reading only what landed recently.
+    """One run per instant, all at once, reading only what landed recently; returns the alerts of every run.
 
-    Days before the earliest cut-off's day come from the day-partials store
-    (extended first, scanning only days it does not cover yet); rows from that
-    day on are read raw and cut at each instant.
+    A run belongs to its instant's UTC date. The summary keeps the last run of
+    each date, with which runs of later dates are compared. Days before the
+    earliest run's day come from the day-partials store (extended first,
+    scanning only days it does not cover yet); rows from that day on are read
+    raw and cut at each instant. Output: ingest_date, run_at, make, country,
+    avg_price, prev_avg_price, pct_change.
     """
     spark = landing_rows.sparkSession
-    wanted = sorted(as_date(d) for d in cutoffs)
-    first = wanted[0]
+    runs = sorted({t.astimezone(dt.timezone.utc) for t in instants})
+    last_runs = {t.date(): t for t in runs}
+    first = runs[0].date()
     extend_day_partials(landing_rows, partials_location, first - dt.timedelta(days=1))
     first_start = dt.datetime(first.year, first.month, first.day, tzinfo=dt.timezone.utc)
     stored = read_day_partials(spark, partials_location).where(F.col("_day") < F.lit(first_start))
-    snaps = snapshots_at_from_partials(stored, csv_landing(landing_rows), cutoffs)
-    return _store_and_alert(snaps, wanted, location, threshold_pct)
+    snaps = snapshots_at_from_partials(stored, csv_landing(landing_rows), {t: t for t in runs}).withColumnRenamed("ingest_date", "run_at")
+    snaps = checkpointed(snaps.withColumn("ingest_date", utc_date("run_at")))
+    replace_exactly(snaps.where(F.col("run_at").isin(list(last_runs.values()))).drop("run_at"), list(last_runs), location)
+    summary = read_location(spark, location)
+    before = summary.select(F.col("ingest_date").alias("prev_day"), *KEYS, F.col("avg_price").alias("prev_avg_price"))
+    compared = snaps.join(date_links(summary), "ingest_date").join(before, ["prev_day", *KEYS])
+    alerts = threshold_filter(with_pct_change(compared), threshold_pct)
+    return checkpointed(alerts.select("ingest_date", "run_at", *KEYS, "avg_price", "prev_avg_price", "pct_change"))
 
 
 def history_replay(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +12,24 @@ from pricedrift.sources.summary_store import read_stored
 MESSAGE_SCHEMA = "subject string, message string, affected bigint"
 
 
-def outbox(spark: SparkSession, location: str) -> Callable[[str, str, int], None]:
+@dataclass(frozen=True)
+class Outbox:
     """A publisher that appends every digest to the Parquet folder ``location`` with the time it was sent."""
 
-    def publish(subject: str, message: str, affected: int) -> None:
-        sent = spark.createDataFrame([(subject, message, affected)], MESSAGE_SCHEMA).withColumn("sent_at", F.current_timestamp())
-        sent.write.mode("append").parquet(location)
+    spark: SparkSession
+    location: str
 
-    return publish
+    def __call__(self, subject: str, message: str, affected: int) -> None:
+        self.put(self.spark.createDataFrame([(subject, message, affected)], MESSAGE_SCHEMA))
+
+    def put(self, digests: DataFrame) -> None:
+        """Append many digests in one write."""
+        sent = digests.select("subject", "message", "affected").withColumn("sent_at", F.current_timestamp())
+        sent.write.mode("append").parquet(self.location)
+
+
+def outbox(spark: SparkSession, location: str) -> Outbox:
+    return Outbox(spark, location)
 
 
 def read_outbox(spark: SparkSession, location: str) -> DataFrame:

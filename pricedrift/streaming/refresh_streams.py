@@ -83,13 +83,18 @@ def read_alerts(spark, location: str) -> DataFrame:
     return read_stored(spark, location, f"{ALERT_COLUMNS}, ingest_date date").select("ingest_date", "make", "country", "avg_price", "prev_avg_price", "pct_change")
 
 
-def _deliver(alerts, epoch_id, refreshed, threshold_pct, alerts_location, on_alerts, publish, label) -> None:
-    """Store a micro-batch's alerts, hand them on and publish one digest per date.
+def read_run_alerts(spark, location: str) -> DataFrame:
+    """The stored alerts of every run of ``notice_refresh``; empty (with schema) when there are none."""
+    stored = read_stored(spark, location, f"ingest_date date, run_at timestamp, {ALERT_COLUMNS}, batch_id bigint")
+    return stored.select("ingest_date", "run_at", "make", "country", "avg_price", "prev_avg_price", "pct_change")
+
+
+def _deliver(alerts, epoch_id, threshold_pct, on_alerts, publish, label) -> None:
+    """Hand a micro-batch's alerts on and publish one digest per date or run.
 
     Runs after the summary is written, so a failure here replays the batch:
     delivery is at least once.
     """
-    _store_alerts(alerts, alerts_location, refreshed)
     if on_alerts is not None:
         on_alerts(alerts, epoch_id)
     if publish is not None:
@@ -140,7 +145,8 @@ def arrival_refresh(
         since = stored.select(utc_date("_day").alias("day")).where(F.col("day") >= F.lit(days[0])).distinct()
         days = sorted(r["day"] for r in since.collect())
         alerts = refresh_from_partials(stored, location, days, threshold_pct)
-        _deliver(alerts, epoch_id, days, threshold_pct, alerts_location, on_alerts, publish, label)
+        _store_alerts(alerts, alerts_location, days)
+        _deliver(alerts, epoch_id, threshold_pct, on_alerts, publish, label)
 
     return _start(rows_stream, run, checkpoint, trigger, name)
 
@@ -170,8 +176,10 @@ def notice_refresh(
     """Refresh as of each triggering notification's arrival.
 
     A run at instant t is dated by t's UTC date and covers CSV rows landed at
-    or before t. Within a micro-batch only each date's last notice matters, as
-    the date's last run wins. Redelivered notices simply rerun.
+    or before t. The summary keeps each date's last run; the alerts of every run
+    go to ``alerts_location`` (see ``read_run_alerts``), stored by micro-batch so
+    that a replayed one replaces its own, to ``on_alerts`` and, as one digest per
+    run, to ``publish``. Redelivered notices simply rerun.
 
     ``read_landing`` returns the whole landing table as it is when called. It is
     called in every micro-batch, so uploads that land after the stream has
@@ -183,13 +191,16 @@ def notice_refresh(
     triggers = notice_triggers(notice_stream)
 
     def run(batch: DataFrame, epoch_id: int) -> None:
-        last = batch.groupBy("day").agg(F.max("at_us").alias("at_us")).collect()
-        if not last:
+        arrived = batch.select("at_us").where("at_us IS NOT NULL").distinct().collect()
+        if not arrived:
             return
         epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-        cutoffs = {r["day"]: epoch + dt.timedelta(microseconds=r["at_us"]) for r in last}
-        alerts = refresh_at_instants(read_landing(), location, cutoffs, partials_location, threshold_pct)
-        _deliver(alerts, epoch_id, sorted(cutoffs), threshold_pct, alerts_location, on_alerts, publish, label)
+        instants = [epoch + dt.timedelta(microseconds=r["at_us"]) for r in arrived]
+        alerts = refresh_at_instants(read_landing(), location, instants, partials_location, threshold_pct)
+        if alerts_location:
+            by_batch = alerts.withColumn("batch_id", F.lit(epoch_id).cast("bigint")).write.mode("overwrite")
+            by_batch.option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(alerts_location)
+        _deliver(alerts, epoch_id, threshold_pct, on_alerts, publish, label)
 
     return _start(triggers, run, checkpoint, trigger, name)
 

@@ -9,11 +9,13 @@ import os
 from pyspark.sql import functions as F
 
 from pricedrift.sources.landing import landing_stream
+from pricedrift.sources.outbox import outbox, read_outbox
 from pricedrift.sources.summary_store import read_location
 from pricedrift.streaming.refresh_streams import (
     arrival_refresh,
     read_alerts,
     notice_refresh,
+    read_run_alerts,
     start_running_snapshot,
     start_upload_watch,
 )
@@ -127,6 +129,23 @@ def test_notice_refresh_last_run_of_a_day_wins(spark):
     assert got == [("BMW", "DE", 200.0, D1)]
 
 
+def test_every_run_of_a_date_alerts(spark):
+    feed, work = new_dir(), new_dir()
+    loc, ckpt, parts, alerts_at, sent_to = (os.path.join(work, n) for n in ("summary", "ckpt", "partials", "alerts", "outbox"))
+    at = lambda day, hour: dt.datetime(2024, 1, day, hour, tzinfo=UTC)
+    landed = [("a.csv", at(1, 8), "BMW", "DE", "100"), ("b.csv", at(2, 8), "BMW", "DE", "300"), ("c.csv", at(2, 12), "BMW", "DE", "-100")]
+    rows = spark.createDataFrame(landed, "object_key string, landed_at timestamp, make string, country string, price string")
+    # The mean is 100, then 200 at the first run of the second day, and 100 again at its last.
+    notices = [_notice(1, at(1, 9), "a.csv"), _notice(2, at(2, 9), "b.csv"), _notice(3, at(2, 13), "c.csv")]
+    spark.createDataFrame(notices, NOTICE_SCHEMA).coalesce(1).write.mode("append").parquet(feed)
+    stream = spark.readStream.schema(NOTICE_SCHEMA).parquet(feed)
+    notice_refresh(stream, lambda: rows, loc, ckpt, parts, alerts_location=alerts_at, publish=outbox(spark, sent_to)).awaitTermination()
+    stored = read_run_alerts(spark, alerts_at).withColumn("run_at", F.unix_seconds("run_at")).collect()
+    assert [tuple(r) for r in stored] == [(dt.date(2024, 1, 2), int(at(2, 9).timestamp()), "BMW", "DE", 200.0, 100.0, 100.0)]
+    assert [r["affected"] for r in read_outbox(spark, sent_to).collect()] == [1]
+    assert {r["ingest_date"].day: r["avg_price"] for r in read_location(spark, loc).collect()} == {1: 100.0, 2: 100.0}
+
+
 def test_notices_find_what_landed_after_the_start(spark):
     feed, landing, work = new_dir(), new_dir(), new_dir()
     loc, ckpt, parts = os.path.join(work, "summary"), os.path.join(work, "ckpt"), os.path.join(work, "partials")
