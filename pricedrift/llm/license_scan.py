@@ -9,49 +9,82 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Short notices by which texts and files declare their license.
+# Short notices by which texts and files declare their license. A word marked with ! must be there.
 NOTICES = {
-    "cc-by": "licensed under CC BY 4.0",
-    "cc-by-sa": "licensed under CC BY-SA 4.0",
-    "cc-by-nc": "licensed under CC BY-NC 4.0",
-    "cc-by-nd": "licensed under CC BY-ND 4.0",
     "cc0": "to the extent possible under law the author has waived all copyright and related or neighboring rights to this work",
-    "gpl-3": "licensed under the GNU General Public License version 3",
     "gpl": "This program is free software you can redistribute it and or modify it under the terms of the GNU General Public "
     "License as published by the Free Software Foundation",
-    "apache-2": "Licensed under the Apache License Version 2.0",
+    "apache-2": "Licensed under the Apache License Version !2.0",
     "mit": "under the MIT License",
     "mit-grant": "Permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
     "documentation files to deal in the Software without restriction",
     "bsd": "Redistribution and use in source and binary forms with or without modification are permitted provided that the "
     "following conditions are met",
-    "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public License v. 2.0",
+    "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public License v. !2.0",
     "reserved": "All rights reserved",
 }
+_CC = {"by": "!Attribution", "by-sa": "!Attribution !ShareAlike", "by-nc": "!Attribution !NonCommercial", "by-nd": "!Attribution !NoDerivatives",
+       "by-nc-sa": "!Attribution !NonCommercial !ShareAlike", "by-nc-nd": "!Attribution !NonCommercial !NoDerivatives"}
+_GNU = {"gpl": ("", ("1", "2", "3")), "lgpl": ("!Lesser", ("2.1", "3")), "agpl": ("!Affero", ("3",))}
+_TEXTS = Path(__file__).parent / "license_texts"
 
-_WORD = re.compile(r"[^\W_]+")
+_WORD = re.compile(r"(!?)([^\W_]+)")
 
 
 @dataclass(frozen=True)
 class Template:
     name: str
     words: tuple[str, ...]
+    required: frozenset[int]
+
+
+def _marked(version: str) -> str:
+    return " ".join(f"!{part}" for part in version.split("."))
+
+
+@lru_cache(maxsize=1)
+def known_licenses() -> tuple[tuple[str, str], ...]:
+    """Names and wordings of all known notices, by license and version, and of whole license texts."""
+    out = list(NOTICES.items())
+    for kind, spelled in _CC.items():
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            name = f"cc-{kind}" if version == "4.0" else f"cc-{kind}-{version}"
+            out.append((name, f"licensed under CC {_marked(kind.replace('-', '.'))} {_marked(version)}"))
+            out.append((name, f"under Creative Commons {spelled} {_marked(version)} License"))
+    for kind, (word, versions) in _GNU.items():
+        full = f"GNU {word} General Public License"
+        grant = NOTICES["gpl"].replace("GNU General Public License", full)
+        out += [(kind, f"licensed under the {full}"), (kind, grant)]
+        for version in versions:
+            v = _marked(version)
+            out += [(f"{kind}-{version}", f"{start} {v}") for start in (f"licensed under the {full} version", f"{grant} either version", f"{grant} version")]
+            first, *rest = version.split(".")
+            out.append((f"{kind}-{version}", f"licensed under the {full} !v{first} {_marked('.'.join(rest)) if rest else ''}"))
+            out.append((f"{kind}-{version}", f"licensed under the GNU !{kind} !v{first} {_marked('.'.join(rest)) if rest else ''}"))
+            out.append((f"{kind}-{version}", f"licensed under !{kind}v{first} {_marked('.'.join(rest)) if rest else ''}"))
+    texts = {path.stem: path.read_text(encoding="utf-8").replace("!", " ") for path in sorted(_TEXTS.glob("*.txt"))}
+    # The Affero license is version 3 of the general one but for its name and a section.
+    texts["agpl-3"] = texts["gpl-3"].replace("GNU GENERAL", "GNU !AFFERO GENERAL", 1)
+    return (*out, *texts.items())
 
 
 @lru_cache(maxsize=8)
-def _templates(notices: tuple[tuple[str, str], ...]) -> tuple[Template, ...]:
+def _templates(notices: tuple[tuple[str, str], ...]) -> tuple[tuple[Template, ...], frozenset[str]]:
+    """The templates and all their words."""
     out = []
     for name, text in notices:
-        out.append(Template(name, tuple(_WORD.findall(text.lower()))))
-    return tuple(out)
+        found = _WORD.findall(text.lower())
+        out.append(Template(name, tuple(word for _, word in found), frozenset(i for i, (mark, _) in enumerate(found) if mark)))
+    return tuple(out), frozenset(w for t in out for w in t.words)
 
 
 def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -104,9 +137,9 @@ def _stretches(template: Template, places: dict[str, list[int]], least: float) -
     """
     size = len(template.words)
     lacking = int(size * (1 - least) + 1e-9)
-    rarest = sorted(range(size), key=lambda i: len(places[template.words[i]]))[: lacking + 1]
+    rarest = sorted(range(size), key=lambda i: len(places.get(template.words[i], ())))[: lacking + 1]
     slack = lacking + 1
-    begins = sorted({at - i for i in rarest for at in places[template.words[i]]})
+    begins = sorted({at - i for i in rarest for at in places.get(template.words[i], ())})
     out = []
     for begin in begins:
         if not out or begin > out[-1] + slack // 2:
@@ -114,27 +147,28 @@ def _stretches(template: Template, places: dict[str, list[int]], least: float) -
     return [(max(0, b - slack), b + size + slack) for b in out]
 
 
-def find_licenses(text: str, notices: tuple[tuple[str, str], ...] = tuple(NOTICES.items()), least: float = 0.85) -> list[tuple[str, float, int, int]]:
-    """License notices covered by ``least`` or more: name, coverage, and the characters from the first to the last aligned word.
+def find_licenses(text: str, notices: tuple[tuple[str, str], ...] | None = None, least: float = 0.85) -> list[tuple[str, float, int, int]]:
+    """License notices and whole license texts covered by ``least`` or more: name, coverage, and the characters from the first to the last aligned word.
 
     Sorted by place. Of notices that overlap, the one with most aligned words counts.
     """
-    templates = _templates(notices)
-    tokens = [(m.start(), m.end()) for m in _WORD.finditer(text)]
+    templates, known = _templates(notices or known_licenses())
+    tokens = [m.span(2) for m in _WORD.finditer(text)]
     words = [text[a:b].lower() for a, b in tokens]
-    known = {w for t in templates for w in t.words}
-    places: dict[str, list[int]] = {w: [] for w in known}
+    places: defaultdict[str, list[int]] = defaultdict(list)
     for i, w in enumerate(words):
         if w in known:
             places[w].append(i)
     found = []
     for template in templates:
         # Words that are not in the text cannot align, so this leaves out no notice.
-        if sum(bool(places[w]) for w in template.words) < least * len(template.words):
+        if len(words) < least * len(template.words) or not all(template.words[i] in places for i in template.required):
+            continue
+        if sum(w in places for w in template.words) < least * len(template.words):
             continue
         for a, b in _stretches(template, places, least):
             pairs = align(template.words, words[a:b])
-            if len(pairs) >= least * len(template.words):
+            if len(pairs) >= least * len(template.words) and template.required.issubset(i for i, _ in pairs):
                 first, last = a + pairs[0][1], a + pairs[-1][1]
                 found.append((len(pairs), template.name, len(pairs) / len(template.words), tokens[first][0], tokens[last][1]))
     chosen = []
