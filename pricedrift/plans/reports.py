@@ -20,11 +20,8 @@ from pricedrift.sources import notices, tables
 from pricedrift.sources.outbox import outbox
 from pricedrift.sources.summary_store import fresh_location
 
-# Standard run settings: report date, alert threshold and the weekly replay span.
-RUN_DATE = dt.date(2026, 6, 30)
+# Standard alert threshold.
 THRESHOLD_PCT = 10.0
-REPLAY_FIRST = dt.date(2025, 1, 7)
-REPLAY_LAST = dt.date(2026, 6, 30)
 
 
 def _landing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,7 +31,7 @@ def _landing(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- snapshots ---------------------------------------------------------------
 
 
-def daily_snapshot_job(spark: SparkSession, tables_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+def daily_snapshot_job(spark: SparkSession, tables_dir: str, run_date: dt.date) -> DataFrame:
     """Mean price per (make, country) over all CSV rows landed by ``run_date``."""
     return snapshots.daily_snapshot(_landing(spark, tables_dir), run_date)
 
@@ -42,8 +39,8 @@ def daily_snapshot_job(spark: SparkSession, tables_dir: str, run_date: dt.date =
 def snapshot_backfill_job(
     spark: SparkSession,
     tables_dir: str,
-    first: dt.date = REPLAY_FIRST,
-    last: dt.date = REPLAY_LAST,
+    first: dt.date,
+    last: dt.date,
     location: str | None = None,
 ) -> DataFrame:
     """Cumulative snapshots for every 7th day from ``first`` to ``last``, one scan.
@@ -55,7 +52,7 @@ def snapshot_backfill_job(
     return refresh.backfill_summary(tables.read_listing_rows(spark, tables_dir), where, snapshots.weekly_dates(first, last))
 
 
-def previous_snapshot_date_job(spark: SparkSession, tables_dir: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+def previous_snapshot_date_job(spark: SparkSession, tables_dir: str, run_date: dt.date) -> DataFrame:
     """The latest stored snapshot date before ``run_date``."""
     return snapshots.previous_snapshot_date(tables.read_summary(spark, tables_dir), run_date)
 
@@ -156,8 +153,8 @@ def restated_alerts_job(spark: SparkSession, tables_dir: str, threshold_pct: flo
 def alert_causes_job(
     spark: SparkSession,
     tables_dir: str,
-    first: dt.date = REPLAY_FIRST,
-    last: dt.date = REPLAY_LAST,
+    first: dt.date,
+    last: dt.date,
     threshold_pct: float = THRESHOLD_PCT,
 ) -> DataFrame:
     """The uploads behind every alert of weekly refreshes, and the change without each of them."""
@@ -237,8 +234,8 @@ def upload_freshness_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def history_replay_job(
     spark: SparkSession,
     tables_dir: str,
-    first: dt.date = REPLAY_FIRST,
-    last: dt.date = REPLAY_LAST,
+    first: dt.date,
+    last: dt.date,
     threshold_pct: float = THRESHOLD_PCT,
     location: str | None = None,
 ) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
+from functools import partial
+from inspect import signature
 
 import pytest
 
@@ -91,3 +94,12 @@ def spark_rows(df) -> list[tuple]:
 
 def duck_rows(con, sql: str) -> list[tuple]:
     return norm_rows(con.execute(sql).fetchall())
+
+
+# The dates that the DuckDB statements assume.
+DATES = {"run_date": dt.date(2026, 6, 30), "first": dt.date(2025, 1, 7), "last": dt.date(2026, 6, 30)}
+
+
+def dated(job):
+    """``job`` with those of the dates bound that it asks for."""
+    return partial(job, **{name: day for name, day in DATES.items() if name in signature(job).parameters})

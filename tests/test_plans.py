@@ -12,6 +12,7 @@ from pricedrift.operators.snapshots import snapshots_as_of
 from pricedrift.plans import reports
 from pricedrift.sources.summary_store import read_location, replace_dates
 from pricedrift.sources.tables import csv_landing, read_listing_rows, read_summary
+from tests.conftest import dated
 
 
 def plan_of(df) -> str:
@@ -20,7 +21,7 @@ def plan_of(df) -> str:
 
 # The last two jobs return what they stored, so the frames that they store are looked at.
 LANDING_SCANS = {
-    "daily_snapshot": reports.daily_snapshot_job,
+    "daily_snapshot": dated(reports.daily_snapshot_job),
     "landing_audit": reports.landing_audit_job,
     "landing_quarantine": lambda spark, folder: landing_quarantine(read_listing_rows(spark, folder)),
     "snapshot_backfill": lambda spark, folder: snapshots_as_of(csv_landing(read_listing_rows(spark, folder)), ["2026-01-01", "2026-06-30"]),
@@ -35,7 +36,7 @@ def test_landing_scans_read_only_needed_columns(spark, tables_small, name):
 
 
 def test_landing_date_reaches_the_scan(spark, tables_small):
-    plan = plan_of(reports.daily_snapshot_job(spark, tables_small))
+    plan = plan_of(dated(reports.daily_snapshot_job)(spark, tables_small))
     assert "LessThan(landed_at," in plan
 
 
@@ -50,6 +51,6 @@ def test_snapshot_read_prunes_partitions(spark, tables_small, scratch):
 
 @pytest.mark.parametrize("name", [n for n in dir(reports) if n.endswith("_job") and n != "history_replay_job"])
 def test_no_python_udfs(spark, tables_small, name):
-    plan = plan_of(getattr(reports, name)(spark, tables_small))
+    plan = plan_of(dated(getattr(reports, name))(spark, tables_small))
     for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas"):
         assert node not in plan

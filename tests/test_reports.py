@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from inspect import Parameter, signature
+
 import pytest
 
 from pricedrift.plans import reports
 from pricedrift.plans import sql as statements
-from tests.conftest import duck_for, duck_rows, spark_rows
+from tests.conftest import DATES, dated, duck_for, duck_rows, spark_rows
 
 JOBS = {
     "daily_snapshot": reports.daily_snapshot_job,
@@ -27,13 +29,19 @@ JOBS = {
 }
 
 
+def test_no_job_assumes_a_date():
+    for name in (n for n in dir(reports) if n.endswith("_job")):
+        for parameter in signature(getattr(reports, name)).parameters.values():
+            assert parameter.name not in DATES or parameter.default is Parameter.empty
+
+
 def test_every_statement_has_a_job():
     assert set(statements.names()) <= set(JOBS)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_matches_its_statement(spark, tables_small, name):
-    got = JOBS[name](spark, tables_small)
+    got = dated(JOBS[name])(spark, tables_small)
     want = duck_rows(duck_for(tables_small), statements.load(name))
     rows = spark_rows(got)
     assert len(rows) == len(want)
