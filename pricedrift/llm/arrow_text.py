@@ -18,8 +18,9 @@ BLOCK_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
-# A-Z to a-z, one more than the byte so that no byte counts as zero.
-_LOWER = np.arange(256, dtype=np.uint64) + np.uint64(1)
+# One more than the byte so that no byte counts as zero; _LOWER takes A-Z as a-z.
+_EXACT = np.arange(256, dtype=np.uint64) + np.uint64(1)
+_LOWER = _EXACT.copy()
 _LOWER[65:91] += np.uint64(32)
 
 _IN_WORD = np.ones(256, dtype=bool)
@@ -62,7 +63,7 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def _hash_block(data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hash_block(data: np.ndarray, begins: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start offsets and hashes of the words of a block; no word crosses an offset in ``begins``."""
     inside = _IN_WORD[data]
     before = np.empty_like(inside)
@@ -78,12 +79,12 @@ def _hash_block(data: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.nd
     power, inverse = _power_tables(len(data))
     sums = np.empty(len(data) + 1, dtype=np.uint64)
     sums[0] = 0
-    np.cumsum(_LOWER[data] * power[: len(data)], out=sums[1:])
+    np.cumsum(values[data] * power[: len(data)], out=sums[1:])
     return starts, mix((sums[ends + 1] - sums[starts]) * inverse[starts])
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words (runs without ASCII white space, A-Z lower-cased) and the n + 1 offsets of each row's.
+def word_hashes(data: np.ndarray, bounds: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words (runs without ASCII white space, A-Z lower-cased if ``lower``) and the n + 1 offsets of each row's.
 
     Equal words have equal hashes; different words have different ones but for
     chance collisions of 64-bit hashes.
@@ -101,7 +102,7 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
                 break
             end = min(size, end + 4 * BLOCK_BYTES)
         rows = bounds[np.searchsorted(bounds, at) : np.searchsorted(bounds, end)]
-        s, h = _hash_block(data[at:end], rows - at)
+        s, h = _hash_block(data[at:end], rows - at, _LOWER if lower else _EXACT)
         starts.append(s + at)
         hashes.append(h)
         at = end

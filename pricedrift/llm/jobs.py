@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pricedrift.llm import (
     additive_model,
+    filter_audit,
     identifiers,
     jaccard_join,
     language_model,
@@ -18,6 +19,7 @@ from pricedrift.llm import (
     quality_rules,
     secret_scan,
     token_codec,
+    toxicity,
 )
 from pricedrift.sources.tables import table_path
 
@@ -26,9 +28,9 @@ def _table(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> Da
     return spark.read.parquet(table_path(tables_dir, name)).select(*columns)
 
 
-def _held_out() -> Column:
-    """A fixed quarter of the documents, by their id, from which no model learns."""
-    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+def _held_out(parts: int = 4, part: int = 2) -> Column:
+    """A fixed part of the documents (a quarter), by their id, from which no model learns."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(parts)) == part
 
 
 def _listed(spans: Column, *fields: str) -> Column:
@@ -147,3 +149,22 @@ def similar_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents", "doc_id", "text")
     groups = jaccard_join.similar_groups(docs, "doc_id", "text", jaccard_join.Similarity(words=4, percent=85))
     return groups.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.col("group").alias("component_id"))
+
+
+def filter_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters (A few words, B few different words, C much upper case, D symbols, E copies) remove in every order, per source."""
+    docs = _table(spark, tables_dir, "documents", "doc_id", "text", "source").withColumn("source", F.coalesce("source", F.lit("")))
+    judged = filter_audit.judge_texts(docs, "doc_id", "text", "source")
+    labels = _table(spark, tables_dir, "labels", "doc_id", "quality", "toxic").groupBy("doc_id")
+    labels = labels.agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    judged = judged.join(labels, judged["id"] == labels["doc_id"], "left")
+    return filter_audit.audit_orders(judged, "part", dict(zip("ABCDE", filter_audit.TEXT_FILTERS, strict=True)), ["good", "toxic"])
+
+
+def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from the labels of the four fifths of them that are not held out."""
+    docs, held_out = _table(spark, tables_dir, "documents", "doc_id", "text"), _held_out(5, 0)
+    labels = _table(spark, tables_dir, "labels", "doc_id", "toxic").where(~held_out)
+    model = toxicity.train(docs.where(~held_out), labels, "doc_id", "text", "toxic")
+    scored = toxicity.score(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
