@@ -234,7 +234,8 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str, text_column: str,
     if n > how.most_rows:  # before any text is read
         drawn = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int((1 << 30) * how.most_rows / n)
         marked, texts = marked.where(drawn), texts.where(drawn)
-    rows = texts.join(marked, "id").select("id", F.coalesce("text", F.lit("")).alias("text"), "toxic")
+    # No more than the drawn ids and their labels are sent to all tasks; the texts stay where they are.
+    rows = texts.join(F.broadcast(marked), "id").select("id", F.coalesce("text", F.lit("")).alias("text"), "toxic")
     n, n_toxic = rows.agg(F.count("*"), F.count_if("toxic")).first()
     if not 0 < n_toxic < n:
         return ToxicityModel(bias=float(np.log(share / (1 - share))))
