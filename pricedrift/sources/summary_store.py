@@ -15,6 +15,9 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -41,32 +44,56 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared folder and cut its lineage (survives lost executors)."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def fresh_location(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared work folder."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
-def work_table(df: DataFrame, name: str) -> DataFrame:
+# The work tables to delete when the innermost ``temporary_tables`` block ends.
+_passing: ContextVar[list[str] | None] = ContextVar("passing", default=None)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the work tables made inside this block when it ends, but for lasting ones.
+
+    What the block returns may not read them, unless it was stored before.
+    """
+    made: list[str] = []
+    outer = _passing.set(made)
+    try:
+        yield
+    finally:
+        _passing.reset(outer)
+        for location in made:
+            path = spark._jvm.org.apache.hadoop.fs.Path(location)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def work_table(df: DataFrame, name: str, lasting: bool = False) -> DataFrame:
     """Write ``df`` as Parquet to a new folder under the shared work folder and read it back.
 
     This cuts the lineage, so a lost executor costs no earlier stage, and tells
     Spark the true size of the result, so that it broadcasts it only if small.
-    The folder is deleted when the application ends.
+    The folder is deleted when the application ends, or with the innermost
+    ``temporary_tables`` block around the call unless it is ``lasting``.
     """
     spark = df.sparkSession
     location = fresh_location(spark, name)
     df.write.parquet(location)
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
+    made = _passing.get()
+    if made is not None and not lasting:
+        made.append(location)
     return spark.read.schema(df.schema).parquet(location)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df``, computed once and stored as a work table."""
+    return work_table(df, "result")
+
+
 GLOB_CHARACTERS = set("\\*?[]{}")
 
 
