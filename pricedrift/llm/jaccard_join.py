@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
-from math import comb
+from math import ceil, comb, exp, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +23,10 @@ from pyspark.sql import functions as F
 
 from pricedrift.llm.arrow_text import blocks, mix, utf8, word_hashes
 from pricedrift.llm.components import connected_components
-from pricedrift.sources.summary_store import work_table
+from pricedrift.sources.summary_store import temporary_tables, work_table
 
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 SKETCH_BITS = 512
-# Buckets up to this size are compared in full at once, larger ones first with a few members.
-SMALL_BUCKET = 4
 # Pairs of sketches compared in one step; bounds the memory of a task.
 PAIRS_AT_ONCE = 1 << 20
 
@@ -112,7 +110,11 @@ def least_apart(a: bytes, b: bytes) -> int:
 
 @dataclass(frozen=True)
 class Band:
-    """Sizes ``least`` to ``most``, and how their domain is dealt: ``partitions`` of ``parts``, of which ``skipped`` may differ."""
+    """Sizes ``least`` to ``most``, and how their domain is dealt: ``partitions`` of ``parts``, of which ``skipped`` may differ.
+
+    Linked sets agree in more than ``spare`` partitions. So a set with no more
+    partitions than that in which it has no members to agree on need not sign them.
+    """
 
     number: int
     least: int
@@ -120,6 +122,16 @@ class Band:
     partitions: int
     parts: int
     skipped: int
+    spare: int
+
+
+def _spare(rule: Similarity, least: int, partitions: int, parts: int) -> int:
+    """How many partitions a set of ``least`` members may at most be expected to lack all members in, but for one of ``parts``."""
+    own, spare = rule.most_apart(least + 100 * least // rule.percent) // 2 + 1, 0
+    for _ in range(4):
+        bare = parts * exp(-(parts - 1) * least / (parts * (partitions + spare)))
+        spare = ceil((own + spare) * bare + 3 * sqrt((own + spare) * bare))
+    return min(spare, partitions)
 
 
 def size_bands(rule: Similarity, longest: int) -> list[Band]:
@@ -127,13 +139,14 @@ def size_bands(rule: Similarity, longest: int) -> list[Band]:
     least = next(n for n in range(1, 10_000) if 100 * n >= rule.percent * (n + 1))
     bands = []
     while not bands or bands[-1].most < longest:
-        most = least
-        for _ in range(3):  # three times the span of sizes that can link
-            most = max(most + 1, 100 * most // rule.percent)
+        most = max(least + 1, 100 * least // rule.percent)  # the span of sizes that can link
         apart = rule.most_apart(2 * most)
         # Few differences: one partition in which any of them may fall. More: partitions with one difference each.
-        skipped, parts, partitions = (apart, (1, 3, 5, 6)[apart], 1) if apart <= 3 else (1, 3, apart // 2 + 1)
-        bands.append(Band(len(bands), least, most, partitions, parts, skipped))
+        skipped, parts, partitions, spare = apart, (1, 3, 5, 6)[min(apart, 3)], 1, 0
+        if apart > 3:
+            skipped, parts, partitions = 1, 3, apart // 2 + 1
+            spare = _spare(rule, rule.percent * least // 100, partitions, parts)
+        bands.append(Band(len(bands), least, most, partitions + spare, parts, skipped, spare))
         least = most + 1
     return bands
 
@@ -142,7 +155,9 @@ def signatures(members: np.ndarray, offsets: np.ndarray, rule: Similarity) -> tu
     """Row numbers and signatures of all sets; sets that link, unless equal, share at least one.
 
     A set also takes part in the next band if its size can link to one there.
-    It gives only as many partitions as its own largest distance needs.
+    It gives only as many partitions as its own largest distance needs. Parts in
+    which a set has no members say little: very many unrelated sets agree on them.
+    They are signed only by sets that have too many of them to do without.
     """
     sizes = np.diff(offsets)
     reach = 100 * sizes // rule.percent  # the largest partner
@@ -155,7 +170,7 @@ def signatures(members: np.ndarray, offsets: np.ndarray, rule: Similarity) -> tu
             continue
         n = sizes[picked]
         apart = rule.most_apart(n + np.minimum(reach[picked], band.most))
-        given = np.minimum(band.partitions, apart // (band.skipped + 1) + 1)
+        given = np.minimum(band.partitions, apart // (band.skipped + 1) + 1 + band.spare)
         base = np.repeat(offsets[picked] - np.concatenate([[0], np.cumsum(n)[:-1]]), n)
         own = members[np.arange(len(base)) + base]
         cells = band.partitions * band.parts
@@ -165,11 +180,14 @@ def signatures(members: np.ndarray, offsets: np.ndarray, rule: Similarity) -> tu
         sums = sums.reshape(len(picked) * band.partitions, band.parts)
         partition = np.tile(np.arange(band.partitions), len(picked))
         used = partition < np.repeat(given, band.partitions)
-        sums, partition, owner = sums[used], partition[used].astype(np.uint64), np.repeat(picked, band.partitions)[used]
+        sums, partition, place = sums[used], partition[used].astype(np.uint64), np.repeat(np.arange(len(picked)), band.partitions)[used]
+        bare = (sums == 0).sum(axis=1) >= band.parts - band.skipped
+        few = np.bincount(place, weights=bare, minlength=len(picked)) <= band.spare
         for j, chosen in enumerate(combinations(range(band.parts), band.parts - band.skipped)):
             tag = mix(partition * np.uint64(comb(band.parts, band.skipped)) + np.uint64(j) + np.uint64((band.number + 1) << 40))
-            out.append(mix(sums[:, chosen].sum(axis=1, dtype=np.uint64) + tag))
-            rows.append(owner)
+            told = ~(few[place] & (sums[:, chosen] == 0).all(axis=1))
+            out.append(mix(sums[:, chosen].sum(axis=1, dtype=np.uint64) + tag)[told])
+            rows.append(picked[place[told]])
     if not rows:
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
     return np.concatenate(rows), np.concatenate(out).view(np.int64)
@@ -273,26 +291,14 @@ def _pairs(table: pa.Table, a: np.ndarray, b: np.ndarray, rule: Similarity) -> p
 
 
 def _first_candidates(rule: Similarity):
-    """All near pairs of small buckets; in larger ones each member with its neighbour and two more."""
+    """The near pairs of each bucket's first member with the others. Keys order every bucket alike, so near copies mostly meet the same few."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_buckets(batches):
-            signature, crowd = table["signature"].to_numpy(), table["crowd"].to_numpy()
-            at = np.arange(len(signature))
+            signature = table["signature"].to_numpy()
             first = np.searchsorted(signature, signature)
-            small = crowd <= SMALL_BUCKET
-            left, right = [], []
-            for step in range(1, SMALL_BUCKET):
-                meets = (at - step >= first) & (small | (step == 1))
-                if not meets.any():
-                    break
-                left.append(at[meets] - step)
-                right.append(at[meets])
-            for j in range(2):
-                meets = ~small & (at > first + j)
-                left.append(first[meets] + j)
-                right.append(at[meets])
-            yield _pairs(table, np.concatenate(left), np.concatenate(right), rule)
+            others = np.flatnonzero(first < np.arange(len(signature)))
+            yield _pairs(table, first[others], others, rule)
 
     return run
 
@@ -341,10 +347,8 @@ def _sets(words: int):
         for batch in batches:
             for part in blocks(batch, "text"):
                 members, offsets = shingle_sets(*utf8(part["text"]), words)
-                yield pa.RecordBatch.from_arrays(
-                    [part["key"], pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(members.view(np.int64)))],
-                    names=["key", "members"],
-                )
+                listed = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(members.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([pa.array(set_keys(members, offsets)), listed], names=["key", "members"])
 
     return run
 
@@ -361,9 +365,10 @@ def similar_groups(docs: DataFrame, id_column: str, text_column: str, rule: Simi
 
     Shingles are compared by 64-bit hashes. Equal sets are joined by a hash of the
     whole set and take part in the comparison once, however many copies there are.
-    A bucket of very many different near copies is compared with three of its
-    members first; only what that leaves in different groups is compared in full.
+    Each bucket is compared with one of its members first; only what that leaves in
+    different groups is compared in full.
     """
+    spark = docs.sparkSession
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     described = work_table(
         texts.mapInArrow(_describe(rule.words), "id long, size long, key long, sketch binary, wide binary"), "shingle-sketches"
@@ -371,30 +376,33 @@ def similar_groups(docs: DataFrame, id_column: str, text_column: str, rule: Simi
     sets = described.where("size > 0").groupBy("key").agg(
         F.min("id").alias("id"), F.min("size").alias("size"), F.min("sketch").alias("sketch"), F.min("wide").alias("wide")
     )
-    by_bucket = lambda df: df.repartition("signature").sortWithinPartitions("signature", "key")
-    buckets = by_bucket(texts.mapInArrow(_sign(rule), "signature long, key long"))
-    shared = work_table(buckets.mapInArrow(_shared, "signature long, key long, crowd long"), "shared-signatures")
-
-    pair_type = "a long, b long"
-    sketched = by_bucket(shared.join(sets.select("key", "size", "sketch"), "key"))
-    candidates = sketched.mapInArrow(_first_candidates(rule), pair_type).distinct()
-    links, members = _verified(texts, sets, candidates, rule)
-
-    crowded = shared.where(F.col("crowd") > SMALL_BUCKET)
-    if not crowded.isEmpty():
-        roots = _named(links, sets)
-        crowded = crowded.join(roots, "key").select("signature", "key", "root", "size", "sketch")
-        further = by_bucket(crowded).mapInArrow(_last_candidates(rule), pair_type).distinct()
-        links = links.union(_verified(texts, sets, further, rule, members)[0])
-
-    groups = _named(links, sets).select("key", F.col("root").alias("group"))
-    return described.join(groups, "key", "left").select("id", "size", F.coalesce("group", "id").alias("group"))
+    with temporary_tables(spark):
+        by_bucket = lambda df: df.repartition("signature").sortWithinPartitions("signature", "key")
+        buckets = by_bucket(texts.mapInArrow(_sign(rule), "signature long, key long"))
+        shared = work_table(buckets.mapInArrow(_shared, "signature long, key long, crowd long"), "shared-signatures")
+
+        pair_type = "a long, b long"
+        sketched = by_bucket(shared.join(sets.select("key", "size", "sketch"), "key"))
+        candidates = sketched.mapInArrow(_first_candidates(rule), pair_type).distinct()
+        links, members = _verified(texts, sets, candidates, rule)
+
+        crowded = shared.where("crowd > 2")
+        if not crowded.isEmpty():
+            roots = connected_components(links).withColumnRenamed("node", "key")
+            crowded = crowded.join(roots, "key", "left").join(sets.select("key", "size", "sketch"), "key")
+            crowded = crowded.select("signature", "key", F.coalesce("root", "key").alias("root"), "size", "sketch")
+            further = by_bucket(crowded).mapInArrow(_last_candidates(rule), pair_type).distinct()
+            links = links.union(_verified(texts, sets, further, rule, members)[0])
+        groups = work_table(_named(links, sets), "similar-groups", lasting=True)
+    alone = described.where("size > 0").groupBy("key").agg(F.min("id").alias("least"))
+    grouped = described.select("id", "size", "key").join(alone, "key", "left").join(groups, "key", "left")
+    return grouped.select("id", "size", F.coalesce("group", "least", "id").alias("group"))
 
 
 def _verified(
     texts: DataFrame, sets: DataFrame, candidates: DataFrame, rule: Similarity, known: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """The candidate pairs (of set keys) that link, as pairs of ids, and the members of the sets compared for it.
+    """The candidate pairs (of set keys) that link, and the members of the sets compared for it.
 
     Narrows the pairs down by wide sketches, then counts common shingles. Members
     of sets in ``known`` are not worked out again.
@@ -408,17 +416,18 @@ def _verified(
     if known is not None:
         needed = needed.join(known.select("key"), "key", "left_anti")
     needed = work_table(needed.join(sets.select("key", "id", "size"), "key"), "compared-sets")
-    members = texts.join(needed, "id").select("key", "text").mapInArrow(_sets(rule.words), "key long, members array<long>")
-    members = work_table(members.dropDuplicates(["key"]).join(needed, "key"), "compared-members")
+    # An id may have several texts; the key of each tells which of them is meant.
+    members = texts.join(needed.select("id").distinct(), "id").select("text").mapInArrow(_sets(rule.words), "key long, members array<long>")
+    members = work_table(members.dropDuplicates(["key"]).join(needed.select("key", "size"), "key"), "compared-members")
     if known is not None:
         members = known.unionByName(members)
     common = F.size(F.array_intersect("members_a", "members_b"))
     linked = both(near, members).where(100 * common >= rule.percent * (F.col("size_a") + F.col("size_b") - common))
-    return work_table(linked.select("id_a", "id_b"), "links"), members
+    return work_table(linked.select("a", "b"), "links"), members
 
 
 def _named(links: DataFrame, sets: DataFrame) -> DataFrame:
-    """Each distinct set with the smallest id of its group."""
+    """Each set that links to another one, by ``key``, with the smallest id of its group."""
     roots = connected_components(links)
-    named = sets.join(roots, sets["id"] == roots["node"], "left")
-    return named.select("key", "size", "sketch", F.coalesce("root", "id").alias("root"))
+    everyone = roots.union(roots.select("root", "root").distinct()).toDF("key", "root").join(sets.select("key", "id"), "key")
+    return everyone.join(everyone.groupBy("root").agg(F.min("id").alias("group")), "root").select("key", "group")

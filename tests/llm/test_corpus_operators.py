@@ -9,9 +9,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from pricedrift.llm import additive_model, jobs, language_model, phrase_index
+from pricedrift.llm import additive_model, jaccard_join, jobs, language_model, phrase_index
 from pricedrift.llm.components import connected_components
 from pricedrift.llm.jaccard_join import Similarity, similar_groups
+from pricedrift.sources.summary_store import work_table
 
 
 def lowered(text):
@@ -65,6 +66,34 @@ def test_similar_groups_equal_all_pairs(make, rule):
     assert found == plain_groups(texts, rule)
 
 
+def test_repeated_ids_keep_their_own_groups(spark):
+    words = [str(i) for i in range(60)]
+    near = " ".join([*words[:-1], "x"])
+    rows = [(1, "something else entirely that no other text says"), (1, " ".join(words)), (2, near), (3, "something else again which stands alone here")]
+    found = similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text").collect()
+    assert sorted((r.id, r.size, r.group) for r in found) == [(1, 4, 1), (1, 56, 1), (2, 56, 1), (3, 3, 3)]
+
+
+def test_pairs_grow_with_a_group_not_with_its_square(make, monkeypatch):
+    counted = {}
+
+    def counting(df, name, lasting=False):
+        table = work_table(df, name, lasting)
+        counted[name] = counted.get(name, 0) + (table.count() if name == "candidate-pairs" else 0)
+        return table
+
+    monkeypatch.setattr(jaccard_join, "work_table", counting)
+    pick = random.Random(9)
+    base = [str(pick.randrange(5000)) for _ in range(900)]
+    copies = [changed(base, pick, 9) for _ in range(240)]
+    pairs = []
+    for n in (80, 240):
+        counted.clear()
+        similar_groups(make(copies[:n]), "doc_id", "text").collect()
+        pairs.append(counted["candidate-pairs"])
+    assert pairs[1] < 5 * pairs[0]
+
+
 def test_no_documents_no_groups(make):
     assert similar_groups(make(["a"]).limit(0), "doc_id", "text").collect() == []
 
