@@ -126,9 +126,9 @@ def _day_bounds(dates: Sequence[dt.date | str]) -> tuple[list[dt.date], list[dt.
 def snapshots_from_partials(
     partials: DataFrame, dates: Sequence[dt.date | str], keys: Sequence[str] = KEYS
 ) -> DataFrame:
-    """Cumulative snapshots for ``dates`` from stored ``landing_partials`` rows."""
+    """Cumulative snapshots for ``dates`` from stored ``landing_partials`` rows; rows without a count are ignored."""
     days, bounds = _day_bounds(dates)
-    reduced = partials.select(*keys, F.col("_day").alias("_bucket"), "_sum", "_cnt")
+    reduced = partials.where("_cnt IS NOT NULL").select(*keys, F.col("_day").alias("_bucket"), "_sum", "_cnt")
     return _running(reduced, days, bounds, keys)
 
 
@@ -193,18 +193,15 @@ def snapshots_at_from_partials(
     before the earliest cut-off's UTC day; ``recent`` holds the landing rows
     from that day on. Only the recent rows are aggregated per landing instant,
     so the cost grows with what landed since, not with the whole history.
-    Cut-offs may be labelled by instants instead of dates, to tell the runs of a
-    date apart; ``ingest_date`` then holds these instants.
     """
     if not cutoffs:
         raise ValueError("at least one cut-off is needed")
     items = sorted(cutoffs.items())
-    labels = [d if isinstance(d, dt.datetime) else as_date(d) for d, _ in items]
+    labels = [as_date(d) for d, _ in items]
     bounds = [t + dt.timedelta(microseconds=1) for _, t in items]
     if any(b2 <= b1 for b1, b2 in zip(bounds, bounds[1:])):
         raise ValueError("cut-offs must increase with their dates")
-    first = labels[0].astimezone(dt.timezone.utc) if isinstance(labels[0], dt.datetime) else labels[0]
-    start = dt.datetime(first.year, first.month, first.day, tzinfo=dt.timezone.utc)
+    start = dt.datetime(labels[0].year, labels[0].month, labels[0].day, tzinfo=dt.timezone.utc)
     older = day_partials.select(*keys, F.col("_day").alias("_bucket"), "_sum", "_cnt")
     newer = (
         recent.where((F.col(landed_col) >= F.lit(start)) & (F.col(landed_col) < F.lit(bounds[-1])))
@@ -214,6 +211,33 @@ def snapshots_at_from_partials(
     return _running(older.unionByName(newer), labels, bounds, keys)
 
 
+def mean_spans(
+    day_partials: DataFrame,
+    recent: DataFrame,
+    start: dt.datetime,
+    keys: Sequence[str] = KEYS,
+    value: str = "price",
+    landed_col: str = "landed_at",
+) -> DataFrame:
+    """How the cumulative mean of each group moved from ``start`` on: one row per span of time in which it stayed.
+
+    ``day_partials`` (``landing_partials`` rows) covers the days before ``start``, the
+    beginning of a UTC day; ``recent`` holds the landing rows from then on. Output:
+    ``keys``, avg_price, ``since`` (the landing that set the mean; the epoch if before
+    ``start``) and ``until`` (the next landing of the group; NULL at the end). Grows with
+    what landed, however many instants are asked for later.
+    """
+    sums = F.sum("_sum").alias("_sum"), F.sum("_cnt").alias("_cnt")
+    older = day_partials.where("_cnt IS NOT NULL").groupBy(*keys).agg(*sums).withColumn("since", F.timestamp_micros(F.lit(0).cast("long")))
+    newer = recent.where(F.col(landed_col) >= F.lit(start)).groupBy(*keys, F.col(landed_col).alias("since"))
+    newer = newer.agg(F.sum(value).alias("_sum"), F.count(value).alias("_cnt"))
+    by_time = Window.partitionBy(*keys).orderBy("since")
+    upto = by_time.rowsBetween(Window.unboundedPreceding, 0)
+    total, count = F.sum("_sum").over(upto), F.sum("_cnt").over(upto)
+    mean = F.when(count > 0, total / count).cast("double").alias("avg_price")
+    return older.unionByName(newer).select(*keys, mean, "since", F.lead("since").over(by_time).alias("until"))
+
+
 def previous_snapshot_date(summary: DataFrame, run_date: dt.date | str | Column) -> DataFrame:
     """One row: ``prev_day``, the latest ``ingest_date`` strictly before ``run_date``.
 

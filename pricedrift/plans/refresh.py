@@ -29,6 +29,7 @@ from pricedrift.operators.snapshots import (
     KEYS,
     daily_snapshot,
     date_before,
+    mean_spans,
     snapshots_as_of,
     snapshots_at_from_partials,
     snapshots_from_partials,
@@ -261,34 +262,47 @@ def refresh_from_partials(
 def refresh_at_instants(
     landing_rows: DataFrame,
     location: str,
-    instants: Sequence[dt.datetime],
+    runs: DataFrame,
     partials_location: str,
     threshold_pct: float = 10.0,
 ) -> DataFrame:
-    """One run per instant, all at once, reading only what landed recently; returns the alerts of every run.
+    """One run per instant (``run_at``) of ``runs``, all at once, reading only what landed recently; returns the alerts of every run.
 
     A run belongs to its instant's UTC date. The summary keeps the last run of
     each date, with which runs of later dates are compared. Days before the
     earliest run's day come from the day-partials store (extended first,
     scanning only days it does not cover yet); rows from that day on are read
-    raw and cut at each instant. Output: ingest_date, run_at, make, country,
-    avg_price, prev_avg_price, pct_change.
+    raw. Output: ingest_date, run_at, make, country, avg_price, prev_avg_price,
+    pct_change.
+
+    A group's mean is compared once per date and change, not once per run; only
+    what reaches the threshold is then matched with the runs it was seen by.
     """
     spark = landing_rows.sparkSession
-    runs = sorted({t.astimezone(dt.timezone.utc) for t in instants})
-    last_runs = {t.date(): t for t in runs}
-    first = runs[0].date()
+    columns = ["ingest_date", "run_at", *KEYS, "avg_price", "prev_avg_price", "pct_change"]
+    runs = checkpointed(runs.where("run_at IS NOT NULL").select(utc_date("run_at").alias("ingest_date"), "run_at").distinct())
+    last_runs = runs.groupBy("ingest_date").agg(F.max("run_at").alias("last_run"))
+    days = sorted(r["ingest_date"] for r in last_runs.select("ingest_date").collect())  # no more than the calendar has
+    if not days:
+        nothing = read_location(spark, location).limit(0).withColumns({c: F.lit(None).cast("double") for c in columns[-2:]})
+        return nothing.withColumn("run_at", F.lit(None).cast("timestamp")).select(*columns)
+    first = days[0]
     extend_day_partials(landing_rows, partials_location, first - dt.timedelta(days=1))
-    first_start = dt.datetime(first.year, first.month, first.day, tzinfo=dt.timezone.utc)
-    stored = read_day_partials(spark, partials_location).where(F.col("_day") < F.lit(first_start))
-    snaps = snapshots_at_from_partials(stored, csv_landing(landing_rows), {t: t for t in runs}).withColumnRenamed("ingest_date", "run_at")
-    snaps = checkpointed(snaps.withColumn("ingest_date", utc_date("run_at")))
-    replace_exactly(snaps.where(F.col("run_at").isin(list(last_runs.values()))).drop("run_at"), list(last_runs), location)
+    start = dt.datetime(first.year, first.month, first.day, tzinfo=dt.timezone.utc)
+    stored = read_day_partials(spark, partials_location).where(F.col("_day") < F.lit(start))
+    spans = mean_spans(stored, csv_landing(landing_rows).where(landed_by("landed_at", days[-1])), start)
+    spans = spans.where(F.col("until").isNull() | (F.col("until") > F.lit(start)))
+    ending = F.coalesce(utc_date(F.col("until") - F.expr("INTERVAL 1 MICROSECOND")), F.lit(days[-1]))
+    dates = F.sequence(F.greatest(utc_date("since"), F.lit(first)), ending)
+    spans = checkpointed(spans.withColumn("ingest_date", F.explode(dates)).join(last_runs, "ingest_date"))
+
+    within = lambda instant: (F.col("since") <= F.col(instant)) & (F.col("until").isNull() | (F.col(instant) < F.col("until")))
+    replace_exactly(spans.where(within("last_run")).select(*KEYS, "avg_price", "ingest_date"), days, location)
     summary = read_location(spark, location)
     before = summary.select(F.col("ingest_date").alias("prev_day"), *KEYS, F.col("avg_price").alias("prev_avg_price"))
-    compared = snaps.join(date_links(summary), "ingest_date").join(before, ["prev_day", *KEYS])
-    alerts = threshold_filter(with_pct_change(compared), threshold_pct)
-    return checkpointed(alerts.select("ingest_date", "run_at", *KEYS, "avg_price", "prev_avg_price", "pct_change"))
+    compared = spans.join(date_links(summary), "ingest_date").join(before, ["prev_day", *KEYS])
+    moved = threshold_filter(with_pct_change(compared), threshold_pct)
+    return checkpointed(moved.join(runs, "ingest_date").where(within("run_at")).select(*columns))
 
 
 def history_replay(

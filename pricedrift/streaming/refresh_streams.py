@@ -1,11 +1,13 @@
 """Structured Streaming entry points: refresh as uploads arrive.
 
-Two ways to drive the refresh:
+Three ways to drive the refresh:
 
 * ``arrival_refresh`` watches the landing rows themselves; every CSV object
   that lands triggers the refresh of its UTC landing date. It is incremental:
   new rows are folded into stored per-day partial sums, and snapshots are
   computed from those, never by rescanning the landing data.
+* ``object_refresh`` watches the landing folder for objects instead of rows, so a
+  file with nothing but a header line triggers its date's refresh too.
 * ``notice_refresh`` watches upload notifications, the way an object store
   announces uploads; a notice naming a CSV key, or no key, triggers a refresh
   as of its arrival instant. A notice carries no rows, so closed landing days
@@ -24,20 +26,20 @@ stateful streaming aggregation; it suits append-only landing data.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricedrift.functions.columns import utc_date
+from pricedrift.functions.columns import is_csv_key, utc_date
 from pricedrift.operators.alerts import DEFAULT_LABEL
 from pricedrift.operators.snapshots import KEYS
 from pricedrift.plans.partials import read_partials, store_partials
 from pricedrift.plans.refresh import Publisher, publish_digests, refresh_at_instants, refresh_from_partials
+from pricedrift.sources.landing import rows_of
 from pricedrift.sources.notices import upload_decode, upload_filter
-from pricedrift.sources.summary_store import clear_partitions, read_stored
+from pricedrift.sources.summary_store import clear_partitions, read_stored, temporary_tables, work_table
 from pricedrift.sources.tables import csv_landing
 
 ALERT_COLUMNS = "make string, country string, avg_price double, prev_avg_price double, pct_change double"
@@ -92,6 +94,8 @@ def read_run_alerts(spark, location: str) -> DataFrame:
 def _deliver(alerts, epoch_id, threshold_pct, on_alerts, publish, label) -> None:
     """Hand a micro-batch's alerts on and publish one digest per date or run.
 
+    The alerts can be read until the micro-batch ends, not later.
+
     Runs after the summary is written, so a failure here replays the batch:
     delivery is at least once.
     """
@@ -138,19 +142,65 @@ def arrival_refresh(
     spark = rows_stream.sparkSession
 
     def run(batch: DataFrame, epoch_id: int) -> None:
-        days = store_partials(batch, partials_location, epoch_id)
-        if not days:
-            return
-        stored = read_partials(spark, partials_location)
-        since = stored.select(utc_date("_day").alias("day")).where(F.col("day") >= F.lit(days[0])).distinct()
-        days = sorted(r["day"] for r in since.collect())
-        alerts = refresh_from_partials(stored, location, days, threshold_pct)
-        _store_alerts(alerts, alerts_location, days)
-        _deliver(alerts, epoch_id, threshold_pct, on_alerts, publish, label)
+        with temporary_tables(spark):
+            days = store_partials(batch, partials_location, epoch_id)
+            alerts = _refresh_since(spark, days, partials_location, location, threshold_pct, alerts_location)
+            if alerts is not None:
+                _deliver(alerts, epoch_id, threshold_pct, on_alerts, publish, label)
 
     return _start(rows_stream, run, checkpoint, trigger, name)
 
 
+def _refresh_since(spark, days, partials_location, location, threshold_pct, alerts_location) -> DataFrame | None:
+    """Recompute the first of ``days`` and every later landing date from the stored partials; returns their alerts."""
+    if not days:
+        return None
+    stored = read_partials(spark, partials_location)
+    since = stored.select(utc_date("_day").alias("day")).where(F.col("day") >= F.lit(days[0])).distinct()
+    days = sorted(r["day"] for r in since.collect())
+    alerts = refresh_from_partials(stored, location, days, threshold_pct)
+    _store_alerts(alerts, alerts_location, days)
+    return alerts
+
+
+def object_refresh(
+    objects_stream: DataFrame,
+    read_landing: Callable[[], DataFrame],
+    location: str,
+    checkpoint: str,
+    partials_location: str,
+    threshold_pct: float = 10.0,
+    alerts_location: str | None = None,
+    on_alerts: AlertSink | None = None,
+    publish: Publisher | None = None,
+    label: str = DEFAULT_LABEL,
+    trigger: dict | None = None,
+    name: str | None = None,
+) -> StreamingQuery:
+    """Refresh the UTC landing date of every CSV object that arrives, even if it holds a header line only.
+
+    ``objects_stream`` carries the objects themselves (object_key, landed_at), for
+    example ``landing_objects`` over the landing folder. ``read_landing`` returns the
+    landing rows as they are when called; each micro-batch takes from them the rows of
+    its own objects, looking only at what landed in the batch's span of time. All else
+    is as in ``arrival_refresh``: partial sums are stored under the batch id, so a
+    replayed batch counts once, later dates are corrected when an object comes late,
+    and progress lies in the checkpoint location. On a date with nothing but empty
+    objects the means are those of the day before.
+    """
+    spark = objects_stream.sparkSession
+
+    def run(batch: DataFrame, epoch_id: int) -> None:
+        with temporary_tables(spark):
+            objects = work_table(batch.where(is_csv_key("object_key")).select("object_key", "landed_at").distinct(), "objects")
+            days = store_partials(rows_of(read_landing(), objects), partials_location, epoch_id, objects)
+            alerts = _refresh_since(spark, days, partials_location, location, threshold_pct, alerts_location)
+            if alerts is not None:
+                _deliver(alerts, epoch_id, threshold_pct, on_alerts, publish, label)
+
+    return _start(objects_stream, run, checkpoint, trigger, name)
+
+
 def notice_triggers(notice_stream: DataFrame) -> DataFrame:
     """Triggering notices with their run date and arrival instant in microseconds."""
     decoded = upload_filter(upload_decode(notice_stream))
@@ -188,19 +238,16 @@ def notice_refresh(
     from its earliest run date on, so the landing history is scanned once, not
     once per notice.
     """
-    triggers = notice_triggers(notice_stream)
+    spark, triggers = notice_stream.sparkSession, notice_triggers(notice_stream)
 
     def run(batch: DataFrame, epoch_id: int) -> None:
-        arrived = batch.select("at_us").where("at_us IS NOT NULL").distinct().collect()
-        if not arrived:
-            return
-        epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
-        instants = [epoch + dt.timedelta(microseconds=r["at_us"]) for r in arrived]
-        alerts = refresh_at_instants(read_landing(), location, instants, partials_location, threshold_pct)
-        if alerts_location:
-            by_batch = alerts.withColumn("batch_id", F.lit(epoch_id).cast("bigint")).write.mode("overwrite")
-            by_batch.option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(alerts_location)
-        _deliver(alerts, epoch_id, threshold_pct, on_alerts, publish, label)
+        with temporary_tables(spark):
+            runs = batch.select(F.timestamp_micros("at_us").alias("run_at"))
+            alerts = refresh_at_instants(read_landing(), location, runs, partials_location, threshold_pct)
+            if alerts_location:
+                by_batch = alerts.withColumn("batch_id", F.lit(epoch_id).cast("bigint")).write.mode("overwrite")
+                by_batch.option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(alerts_location)
+            _deliver(alerts, epoch_id, threshold_pct, on_alerts, publish, label)
 
     return _start(triggers, run, checkpoint, trigger, name)
 
