@@ -30,6 +30,12 @@ def price_value(text: str | Column) -> Column:
     return F.when(digits != "", digits.try_cast("double"))
 
 
+def whole_number(text: str | Column) -> Column:
+    """A whole number written in digits alone, with an optional sign; NULL for other text and what a bigint can't hold."""
+    digits = F.regexp_extract(col(text), r"^\s*([+-]?[0-9]+)\s*$", 1)
+    return F.when(digits != "", digits.try_cast("bigint"))
+
+
 def has_price_text(text: str | Column) -> Column:
     """True when the trimmed text is not empty (it may still be unparseable)."""
     return F.regexp_replace(col(text), r"^\s+|\s+$", "") != ""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricedrift.operators import alerts as alerts_ops
 from pricedrift.operators import audit, changes, schedule, snapshots, trends
 from pricedrift.plans import refresh
-from pricedrift.sources import notices, tables
+from pricedrift.sources import listings, notices, tables
 from pricedrift.sources.outbox import outbox
 from pricedrift.sources.summary_store import fresh_location
 
@@ -247,3 +247,10 @@ def history_replay_job(
     where = location or fresh_location(spark, "replay-summary")
     rows = tables.read_listing_rows(spark, tables_dir)
     return refresh.history_replay(rows, where, snapshots.weekly_dates(first, last), threshold_pct)
+
+
+def listings_load_job(spark: SparkSession, tables_dir: str, location: str | None = None) -> DataFrame:
+    """The listings table after a load of everything that has landed, stored at ``location`` (a new folder by default)."""
+    where = location or fresh_location(spark, "listings")
+    listings.load_listings(spark, lambda: spark.read.parquet(tables.table_path(tables_dir, "listing_rows")), where)
+    return listings.read_listings(spark, where)

@@ -26,6 +26,7 @@ JOBS = {
     "late_landings": reports.late_landings_job,
     "duplicate_uploads": reports.duplicate_uploads_job,
     "snapshot_drift": reports.snapshot_drift_job,
+    "listings_load": reports.listings_load_job,
 }
 
 
