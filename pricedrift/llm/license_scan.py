@@ -12,7 +12,7 @@ from bisect import bisect_left
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
-from pathlib import Path
+from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,7 +35,8 @@ NOTICES = {
 _CC = {"by": "!Attribution", "by-sa": "!Attribution !ShareAlike", "by-nc": "!Attribution !NonCommercial", "by-nd": "!Attribution !NoDerivatives",
        "by-nc-sa": "!Attribution !NonCommercial !ShareAlike", "by-nc-nd": "!Attribution !NonCommercial !NoDerivatives"}
 _GNU = {"gpl": ("", ("1", "2", "3")), "lgpl": ("!Lesser", ("2.1", "3")), "agpl": ("!Affero", ("3",))}
-_TEXTS = Path(__file__).parent / "license_texts"
+# Read as a resource, so that the package also works from a zip file.
+_TEXTS = files("pricedrift.llm") / "license_texts"
 
 _WORD = re.compile(r"(!?)([^\W_]+)")
 
@@ -71,7 +72,8 @@ def known_licenses() -> tuple[tuple[str, str], ...]:
             out.append((f"{kind}-{version}", f"licensed under the {full} !v{first} {_marked('.'.join(rest)) if rest else ''}"))
             out.append((f"{kind}-{version}", f"licensed under the GNU !{kind} !v{first} {_marked('.'.join(rest)) if rest else ''}"))
             out.append((f"{kind}-{version}", f"licensed under !{kind}v{first} {_marked('.'.join(rest)) if rest else ''}"))
-    texts = {path.stem: path.read_text(encoding="utf-8").replace("!", " ") for path in sorted(_TEXTS.glob("*.txt"))}
+    found = sorted((path.name, path) for path in _TEXTS.iterdir() if path.name.endswith(".txt"))
+    texts = {name.removesuffix(".txt"): path.read_text(encoding="utf-8").replace("!", " ") for name, path in found}
     # The Affero license is version 3 of the general one but for its name and a section.
     texts["agpl-3"] = texts["gpl-3"].replace("GNU GENERAL", "GNU !AFFERO GENERAL", 1)
     return (*out, *texts.items())

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-KINDS = ("assign", "access", "hex", "checked", "key_block")
+KINDS = ("assign", "access", "hex", "checked", "key_block", "token")
 
 _ASSIGNED = re.compile(
     r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII
@@ -26,7 +26,13 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 _CHECKED = re.compile(r"(?:gh[pousr]|npm)_[A-Za-z0-9]{36}(?![A-Za-z0-9])")
 # Keys written on one line, as in JSON and .env files, hold backslashes: \n, \r and \/.
-_KEY_BLOCK = re.compile(r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----[A-Za-z0-9+/=\s:,\\-]*?-----END \1PRIVATE KEY-----")
+# The body ends at any five dashes, so that a header without an end costs no more than the way to the next one.
+_KEY_BLOCK = re.compile(r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----(?:[A-Za-z0-9+/=\s:,\\]++|-(?!----))*+-----END \1PRIVATE KEY-----")
+# Tokens known by their prefix: Slack, Stripe, GitLab, GitHub (fine-grained), Google, and signed JSON web tokens.
+_TOKEN = re.compile(
+    r"(?<![A-Za-z0-9_-])(?:xox[abeoprs]-[A-Za-z0-9-]{10,250}|[rs]k_live_[A-Za-z0-9]{16,250}|glpat-[A-Za-z0-9_-]{20,250}|github_pat_[A-Za-z0-9_]{22,250}"
+    r"|AIza[A-Za-z0-9_-]{35}(?![A-Za-z0-9_-])|eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{16,})"
+)
 
 # What the automaton looks for, and the pattern to try there.
 KEYWORDS = {
@@ -34,6 +40,7 @@ KEYWORDS = {
     "akia": "access",
     "ghp_": "checked", "gho_": "checked", "ghu_": "checked", "ghs_": "checked", "ghr_": "checked", "npm_": "checked",
     "-----begin ": "key_block",
+    "xox": "token", "sk_live_": "token", "rk_live_": "token", "glpat-": "token", "github_pat_": "token", "aiza": "token", "eyj": "token",
 }
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -66,7 +73,7 @@ def _holds(kind: str, m: re.Match) -> bool:
     return kind != "checked" or passes_checksum(m[0])
 
 
-_ANCHORED = {"assign": _ASSIGNED, "access": _ACCESS, "checked": _CHECKED, "key_block": _KEY_BLOCK}
+_ANCHORED = {"assign": _ASSIGNED, "access": _ACCESS, "checked": _CHECKED, "key_block": _KEY_BLOCK, "token": _TOKEN}
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
