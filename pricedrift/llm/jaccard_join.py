@@ -161,7 +161,8 @@ def signatures(members: np.ndarray, offsets: np.ndarray, rule: Similarity) -> tu
     """
     sizes = np.diff(offsets)
     reach = 100 * sizes // rule.percent  # the largest partner
-    bands = size_bands(rule, int(sizes.max(initial=0)))
+    # Which bands there are may not depend on what else is in the batch.
+    bands = size_bands(rule, int(reach.max(initial=0)))
     smallest = bands[0].least
     rows, out = [], []
     for band in bands:
@@ -291,7 +292,7 @@ def _pairs(table: pa.Table, a: np.ndarray, b: np.ndarray, rule: Similarity) -> p
 
 
 def _first_candidates(rule: Similarity):
-    """The near pairs of each bucket's first member with the others. Keys order every bucket alike, so near copies mostly meet the same few."""
+    """The near pairs of each bucket's first member with the others: the one in most buckets, which is like most others. So near copies mostly meet the same few."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_buckets(batches):
@@ -382,8 +383,9 @@ def similar_groups(docs: DataFrame, id_column: str, text_column: str, rule: Simi
         shared = work_table(buckets.mapInArrow(_shared, "signature long, key long, crowd long"), "shared-signatures")
 
         pair_type = "a long, b long"
-        sketched = by_bucket(shared.join(sets.select("key", "size", "sketch"), "key"))
-        candidates = sketched.mapInArrow(_first_candidates(rule), pair_type).distinct()
+        common = shared.groupBy("key").agg(F.count("*").alias("buckets"))
+        sketched = shared.join(sets.select("key", "size", "sketch").join(common, "key"), "key").repartition("signature")
+        candidates = sketched.sortWithinPartitions("signature", F.desc("buckets"), "key").mapInArrow(_first_candidates(rule), pair_type).distinct()
         links, members = _verified(texts, sets, candidates, rule)
 
         crowded = shared.where("crowd > 2")
