@@ -57,9 +57,12 @@ def quality_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def benchmark_overlap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per document, how many of its words stand in ten-word passages of the test items, and of which items."""
+    """Per document, how many of its words stand in ten-word passages of the test items, and of which items.
+
+    ``near_items`` also counts items of which a passage has an inserted word or swapped neighbours.
+    """
     hits = phrase_index.phrase_hits(
-        _table(spark, tables_dir, "documents", "doc_id", "text"), _table(spark, tables_dir, "benchmark", "item_id", "text")
+        _table(spark, tables_dir, "documents", "doc_id", "text"), _table(spark, tables_dir, "benchmark", "item_id", "text"), slack=1
     )
     return hits.select(
         "doc_id",
@@ -68,6 +71,7 @@ def benchmark_overlap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("overlap.items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "overlap.items"), 256).alias("items_sha256"),
         (F.size("overlap.hits") > 0).alias("contaminated"),
+        F.size("overlap.near_items").cast("long").alias("near_items"),
     )
 
 

@@ -2,8 +2,8 @@
 
 The index is a table of postings: term, document and word position. A phrase is
 found by intersecting the postings of its rarest terms, each moved back by the
-term's offset, and then comparing the remaining words. Everything is built-in
-Spark functions.
+term's offset, and then comparing the remaining words. A proximity search lets
+every word stand a few places off. Everything is built-in Spark functions.
 """
 
 from __future__ import annotations
@@ -78,12 +78,18 @@ def _anchors(phrases: DataFrame, index: DataFrame, window: int) -> DataFrame:
     return work_table(chosen.join(needed, "phrase"), "anchors")
 
 
-def phrase_candidates(phrases: DataFrame, index: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """Where windows of the phrases may occur: ``doc``, ``phrase`` and ``shift``, the position of the phrase's first word."""
+def phrase_candidates(phrases: DataFrame, index: DataFrame, window: int = WINDOW_WORDS, slack: int = 0) -> DataFrame:
+    """Where windows of the phrases may occur: ``doc``, ``phrase`` and ``shifts``, possible positions of the phrase's first word.
+
+    Words may stand up to ``slack`` places before or after their place in the phrase.
+    """
     anchors = _anchors(phrases, index, window)
     aligned = index.join(anchors, "term").select("doc", "phrase", "needed", (F.col("position") - F.col("offset")).alias("shift"))
+    if slack:
+        # Dealt by phrase and document before they multiply, so that only the postings themselves are shuffled.
+        aligned = aligned.repartition("doc", "phrase").withColumn("shift", F.explode(F.sequence(F.col("shift") - slack, F.col("shift") + slack)))
     met = aligned.groupBy("doc", "phrase", "shift").agg(F.count("*").alias("met"), F.first("needed").alias("needed"))
-    return met.where("met >= needed").select("doc", "phrase", "shift")
+    return met.where("met >= needed").groupBy("doc", "phrase").agg(F.collect_list("shift").alias("shifts"))
 
 
 def phrase_hits(
@@ -94,11 +100,15 @@ def phrase_hits(
     item_column: str = "item_id",
     item_text_column: str = "text",
     window: int = WINDOW_WORDS,
+    slack: int = 0,
 ) -> DataFrame:
     """``docs`` with a struct ``overlap``: the words of each document that stand in a verbatim window of a test item.
 
     It holds ``n_words``, ``hits`` (positions of words inside any occurrence,
-    sorted) and ``items`` (ids of the items found, sorted as text). A window is
+    sorted), ``items`` (ids of the items found, sorted as text) and
+    ``near_items``. These are the items of which a window occurs with each word at
+    most ``slack`` places off, which finds passages with inserted or swapped words;
+    without slack they are the same as ``items``. A window is
     ``window`` consecutive item words; a shorter item is one window as a whole.
     Texts that are NULL or have no words hit nothing, items without words are
     ignored, and an item with a NULL id marks hits but is not listed. Without
@@ -112,8 +122,8 @@ def phrase_hits(
     texts = docs.select(F.xxhash64(F.col(id_column), text).alias("doc"), text.alias("text"))
     phrases = _phrases(items, item_column, item_text_column)
     index = build_index(texts, phrases.select(F.explode("words").alias("term")))
-    found = phrase_candidates(phrases, index, window).join(phrases, "phrase")
-    found = found.groupBy("doc").agg(F.collect_list(F.struct("shift", "item_id", F.col("words").alias("item"))).alias("found"))
+    found = phrase_candidates(phrases, index, window, slack).join(phrases, "phrase")
+    found = found.groupBy("doc").agg(F.collect_list(F.struct("shifts", "item_id", F.col("words").alias("item"))).alias("found"))
     found = work_table(found, "phrase-candidates")
 
     # Always joined by sorting: it shuffles each text once, whatever the number of finds.
@@ -125,43 +135,42 @@ def phrase_hits(
         F.when(F.col("found").isNotNull(), F.transform("words", _lower)).alias("words"),
     )
 
-    def occurrences(c: Column) -> Column:
-        """The found phrase with the positions of the words of all its windows that occur."""
-        width = F.least(F.lit(window), F.size(c["item"]))
+    def verbatim(item: Column, shift: Column) -> Column:
+        """Positions of the words of all windows that occur where the item would start at ``shift``."""
+        width = F.least(F.lit(window), F.size(item))
         starts = F.filter(
-            F.sequence(F.lit(0), F.size(c["item"]) - width),
-            lambda s: F.when(c["shift"] + s < 0, False).otherwise(
-                F.slice("words", c["shift"] + s + 1, width) == F.slice(c["item"], s + 1, width)
-            ),
+            F.sequence(F.lit(0), F.size(item) - width),
+            lambda s: F.when(shift + s < 0, False).otherwise(F.slice("words", shift + s + 1, width) == F.slice(item, s + 1, width)),
         )
-        positions = F.flatten(F.transform(starts, lambda s: F.sequence(c["shift"] + s, c["shift"] + s + width - 1)))
-        return F.struct(c["item_id"].cast("string").alias("item_id"), F.array_distinct(positions).alias("positions"))
+        return F.flatten(F.transform(starts, lambda s: F.sequence(shift + s, shift + s + width - 1)))
+
+    def nearby(item: Column, shift: Column) -> Column:
+        """Whether all words of some window stand at most ``slack`` places from where they would be."""
 
-    met = F.filter(F.transform("found", occurrences), lambda m: F.size(m["positions"]) > 0)
-    matched = read.select("row", "n_words", F.coalesce(met, F.array().cast("array<struct<item_id:string,positions:array<int>>>")).alias("met"))
+        def mark(word: Column, i: Column) -> Column:
+            first, last = F.greatest(shift + i - slack, F.lit(0)), shift + i + slack
+            around = F.slice("words", first + 1, F.greatest(last - first + 1, F.lit(0)))
+            return F.when(F.array_contains(around, word), "+").otherwise("-")
+
+        return F.array_join(F.transform(item, mark), "").contains(F.repeat(F.lit("+"), F.least(F.lit(window), F.size(item))))
+
+    def occurrences(c: Column) -> Column:
+        """The found phrase with the positions of the words of all its windows that occur."""
+        positions = F.array_distinct(F.flatten(F.transform(c["shifts"], lambda shift: verbatim(c["item"], shift))))
+        near = F.exists(c["shifts"], lambda shift: nearby(c["item"], shift)) if slack else F.size(positions) > 0
+        return F.struct(c["item_id"].cast("string").alias("item_id"), positions.alias("positions"), near.alias("near"))
+
+    met = F.filter(F.transform("found", occurrences), lambda m: m["near"])
+    matched = read.select(
+        "row", "n_words", F.coalesce(met, F.array().cast("array<struct<item_id:string,positions:array<int>,near:boolean>>")).alias("met")
+    )
+    ids = lambda found: F.array_sort(F.array_distinct(F.array_compact(F.transform(found, lambda m: m["item_id"]))))
     return matched.select(
         "row.*",
         F.struct(
             "n_words",
             F.array_sort(F.array_distinct(F.flatten("met.positions"))).alias("hits"),
-            F.array_sort(F.array_distinct(F.array_compact("met.item_id"))).alias("items"),
+            ids(F.filter("met", lambda m: F.size(m["positions"]) > 0)).alias("items"),
+            ids(F.col("met")).alias("near_items"),
         ).alias("overlap"),
     )
-
-
-def proximity_matches(index: DataFrame, phrases: DataFrame, within: int) -> DataFrame:
-    """Documents in which all words of a phrase stand within ``within`` words of its rarest one, in any order.
-
-    ``phrases`` has ``phrase`` and ``words``. Returns ``phrase``, ``doc`` and
-    ``position`` of the rarest word. Only documents that hold the rarest word are
-    looked at further.
-    """
-    terms = phrases.select("phrase", F.explode(F.array_distinct("words")).alias("term"))
-    counts = index.groupBy("term").agg(F.count("*").alias("postings"))
-    ranked = terms.join(counts, "term", "left").groupBy("phrase").agg(
-        F.min(F.struct(F.coalesce("postings", F.lit(0)).alias("postings"), "term"))["term"].alias("term"), F.count("*").alias("n_terms")
-    )
-    centres = index.join(ranked, "term").select("phrase", "doc", "n_terms", F.col("position").alias("centre"))
-    others = centres.join(terms, "phrase").join(index, ["doc", "term"]).where(F.abs(F.col("position") - F.col("centre")) <= within)
-    met = others.groupBy("phrase", "doc", "centre", "n_terms").agg(F.countDistinct("term").alias("met"))
-    return met.where("met = n_terms").select("phrase", "doc", F.col("centre").alias("position"))

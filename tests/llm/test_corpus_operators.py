@@ -150,11 +150,38 @@ def test_phrase_hits_equal_a_plain_search(spark, make):
     assert len(clean) == len(texts) and not any(r.overlap["hits"] for r in clean)
 
 
-def test_proximity(spark):
-    texts = spark.createDataFrame([(1, "red fish and blue birds"), (2, "red one two three four five six fish"), (3, "fish red")], "doc long, text string")
-    phrases = spark.createDataFrame([(9, ["red", "fish"])], "phrase long, words array<string>")
-    index = phrase_index.build_index(texts, phrases.selectExpr("explode(words) AS term"))
-    assert {r.doc for r in phrase_index.proximity_matches(index, phrases, 3).collect()} == {1, 3}
+def plain_near(words, item, slack):
+    """Whether all words of a window of the item stand at most ``slack`` places off, for some place of the item."""
+    width = min(10, len(item))
+    near = lambda at, w: w in words[max(0, at - slack) : max(0, at + slack + 1)]
+    return any(
+        all(near(p + j, item[s + j]) for j in range(width))
+        for s in range(len(item) - width + 1 if item else 0)
+        for p in range(-slack, len(words) + slack)
+    )
+
+
+def test_proximity_equals_a_plain_search(spark, make):
+    pick = random.Random(8)
+    phrase = lambda n: [pick.choice("abcdefgh") for _ in range(n)]
+    items = [phrase(n) for n in (1, 2, 4, 10, 11, 18, 30)]
+    texts = [[], ["a"], items[3][::-1]]
+    for _ in range(60):
+        part = pick.choice(items)
+        part = part[pick.randrange(len(part)) // 2 :]
+        for _ in range(pick.randrange(3)):
+            at = pick.randrange(len(part))
+            part = part[:at] + pick.choice([["x"], part[at : at + 2][::-1] + ["x"], [], part[at : at + 1] * 2]) + part[at + pick.randrange(2) :]
+            part = part or ["x"]
+        texts.append(phrase(pick.randrange(4)) + part + phrase(pick.randrange(4)))
+    table = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    for slack in (1, 2):
+        found = phrase_index.phrase_hits(make([" ".join(t) for t in texts]), table, slack=slack).collect()
+        exact = plain_hits({i: " ".join(t) for i, t in enumerate(texts)}, [(i, " ".join(item)) for i, item in enumerate(items)])
+        assert {r.doc_id: (r.overlap.n_words, r.overlap["hits"], r.overlap["items"]) for r in found} == exact
+        near = {i: [str(j) for j, item in enumerate(items) if plain_near(t, item, slack)] for i, t in enumerate(texts)}
+        assert {r.doc_id: r.overlap.near_items for r in found} == near
+        assert any(len(near[i]) > len(exact[i][2]) for i in near)
 
 
 def test_languages_held_out(spark, tables_small):
