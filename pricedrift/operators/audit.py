@@ -185,3 +185,25 @@ def duplicate_uploads(rows: DataFrame, fields=LINE_FIELDS) -> DataFrame:
         .where(F.col("object_key") != F.col("original_key"))
         .select("object_key", "original_key", "landed_at", F.col("data_rows").cast("bigint"))
     )
+
+
+def repeated_files(rows: DataFrame, fields=LINE_FIELDS) -> DataFrame:
+    """CSV files with the same lines as an earlier one, a file being an object key and the instant it landed.
+
+    Output, one row per later copy: object_key, landed_at, original_key and
+    original_landed_at (the earliest file with these lines; ties broken by key).
+    Files are compared by row count and sums of two hashes of their lines, so no
+    file has to fit into one task and no pairs are formed.
+    """
+    line = _line_text(fields)
+    files = rows.where(is_csv_key("object_key")).groupBy("object_key", "landed_at").agg(
+        F.count("*").alias("_rows"),
+        F.sum(F.xxhash64(line).cast("decimal(38,0)")).alias("_h1"),
+        F.sum(F.xxhash64(F.lit("salt"), line).cast("decimal(38,0)")).alias("_h2"),
+    )
+    same = ["_rows", "_h1", "_h2"]
+    first = files.groupBy(*same).agg(F.min(F.struct("landed_at", "object_key")).alias("_first"), F.count("*").alias("_files"))
+    file = F.struct("landed_at", "object_key")
+    return files.join(first.where("_files > 1"), same).where(file != F.col("_first")).select(
+        "object_key", "landed_at", F.col("_first.object_key").alias("original_key"), F.col("_first.landed_at").alias("original_landed_at")
+    )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pricedrift.functions.columns import as_date, end_of_day_utc, landed_by, utc_date
 from pricedrift.operators.alerts import DEFAULT_LABEL, alert_digest, alert_lines, digest_history
-from pricedrift.operators.audit import landing_quarantine
+from pricedrift.operators.audit import landing_quarantine, repeated_files
 from pricedrift.operators.changes import (
     alert_history,
     date_links,
@@ -215,6 +215,28 @@ def repair_summary(landing_rows: DataFrame, location: str) -> list[dt.date]:
     return damaged
 
 
+def withdraw_reuploads(landing_rows: DataFrame, location: str, withdrawn_location: str) -> DataFrame:
+    """Rebuild the stored dates on which re-uploaded CSV files counted a second time, without those files.
+
+    ``landing_rows`` are whole rows as uploaded. The withdrawn files, each with
+    the file it copies, are stored in the new folder ``withdrawn_location`` and
+    returned; the landing itself isn't touched. Stored dates before the first
+    withdrawn file landed keep their rows. The others are swapped at commit, so a
+    failed run keeps the old rows and can be repeated with another folder.
+    """
+    spark = landing_rows.sparkSession
+    repeated_files(landing_rows).write.parquet(withdrawn_location)
+    withdrawn = spark.read.parquet(withdrawn_location)
+    first = withdrawn.agg(F.min(utc_date("landed_at")).alias("day")).first()["day"]
+    if first is not None:
+        stored = read_location(spark, location).where(F.col("ingest_date") >= F.lit(first))
+        affected = sorted(r["ingest_date"] for r in stored.select("ingest_date").distinct().collect())
+        if affected:
+            staying = landing_rows.join(withdrawn, ["object_key", "landed_at"], "left_anti")
+            replace_exactly(checkpointed(snapshots_as_of(csv_landing(staying), affected)), affected, location)
+    return withdrawn
+
+
 def replace_exactly(snaps: DataFrame, wanted: list[dt.date], location: str) -> set[dt.date]:
     """Make each of ``wanted`` hold exactly its rows of ``snaps`` (none if it has none).
 

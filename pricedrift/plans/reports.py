@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from pricedrift.operators import alerts as alerts_ops
-from pricedrift.operators import audit, changes, schedule, snapshots, trends
+from pricedrift.operators import audit, changes, levels, schedule, snapshots, trends
 from pricedrift.plans import refresh
 from pricedrift.sources import listings, notices, tables
 from pricedrift.sources.outbox import outbox
@@ -166,6 +166,16 @@ def monthly_price_trend_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.monthly_price_trend(_landing(spark, tables_dir))
 
 
+def price_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly price level per (make, country) against comparable cars."""
+    return levels.price_index(spark.read.parquet(tables.table_path(tables_dir, "listing_rows")))
+
+
+def spelling_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean price per (make, country), whatever the spelling."""
+    return levels.spelling_merge(_landing(spark, tables_dir))
+
+
 # --- landing and notifications -------------------------------------------------
 
 
