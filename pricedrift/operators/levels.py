@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from pricedrift.functions.columns import blank_to_null, is_csv_key, price_value, utc_date
 from pricedrift.operators.snapshots import KEYS
@@ -44,10 +40,11 @@ def price_index(rows: DataFrame) -> DataFrame:
     )
 
 
-@F.pandas_udf(StringType())
-def _plain_spelling(text: pd.Series) -> pd.Series:
+def _plain_spelling(text: str) -> Column:
     """Trimmed, in lower case and composed Unicode form; NULL if nothing is left."""
-    return text.map(lambda t: unicodedata.normalize("NFC", t.strip().lower()) or None, na_action="ignore")
+    lower = F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), r"(?U)^\s+|\s+$", ""))
+    # Spark has no function for it, but the Unicode library that its collations use does.
+    return blank_to_null(F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), lower, F.lit(False)))
 
 
 def spelling_merge(landing: DataFrame) -> DataFrame:
