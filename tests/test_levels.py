@@ -55,7 +55,7 @@ def test_median_of_an_even_number_is_the_mean_of_the_middle_two(spark):
 
 def test_spellings_are_merged(spark):
     rows = [
-        ("Citroën", "FR", 10.0), ("Citroën", "FR", 20.0), ("Citroën", "fr ", None), ("CITROËN ", " FR", 60.0),
+        ("Citroën", "FR", 10.0), ("Citroën", "FR", 20.0), ("Citroe\u0308n", "fr ", None), ("CITROËN ", " FR", 60.0),
         ("kia", "KR", 1.0), ("Kia", "KR", 2.0), ("Kia ", "FR", None), (None, "KR", 5.0), ("  ", "KR", 7.0), (None, None, None),
     ]
     found = spelling_merge(spark.createDataFrame(rows, "make string, country string, price double"))
