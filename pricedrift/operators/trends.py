@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricedrift.functions.columns import MICROS_PER_DAY, pct_change, reaches, utc_date
+from pricedrift.functions.columns import MICROS_PER_DAY, landed_by, pct_change, reaches, utc_date
 from pricedrift.operators.changes import alert_history
 from pricedrift.operators.snapshots import KEYS, snapshots_as_of
 
@@ -42,34 +42,37 @@ def alert_causes(landing: DataFrame, dates: Sequence[dt.date], threshold_pct: fl
     pct_without (the change if these rows had not landed) and decisive (without
     them there would be no alert).
 
-    One scan reduces the rows to sums per group, run and object. A group's mean
-    moves only in runs that bring it priced rows, so running sums over those
-    runs hold every alert.
+    One scan reduces the rows to sums per group, object and landing day, and these
+    to sums per run. Windows then add up each group's runs beside its objects. Joining
+    the sums with themselves can fail in a session's first query, as Spark then mixes
+    up the landing times of the two sides.
     """
     runs = F.array(*[F.lit(d) for d in sorted(dates)])
-    run_date = F.get(F.filter(runs, lambda d: d >= utc_date("landed_at")), F.lit(0))
+    run_date = F.get(F.filter(runs, lambda d: d >= F.col("_day")), F.lit(0))
     keyed = F.col("make").isNotNull() & F.col("country").isNotNull()
     parts = (
-        landing.where(F.col("price").isNotNull() & keyed)
-        .groupBy(run_date.alias("run_date"), *KEYS, "object_key")
+        landing.where(F.col("price").isNotNull() & keyed & landed_by("landed_at", max(dates)))
+        .groupBy(utc_date("landed_at").alias("_day"), *KEYS, "object_key")
         .agg(F.sum("price").alias("_sum"), F.count("*").alias("new_rows"))
-        .where(F.col("run_date").isNotNull())
+        .groupBy(run_date.alias("run_date"), *KEYS, "object_key")
+        .agg(F.sum("_sum").alias("_sum"), F.sum("new_rows").alias("new_rows"))
     )
-    before = Window.partitionBy(*KEYS).orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)
-    alerts = (
-        parts.groupBy("run_date", *KEYS)
-        .agg(F.sum("_sum").alias("_run_sum"), F.sum("new_rows").alias("_run_rows"))
-        .withColumn("_old_sum", F.sum("_run_sum").over(before))
-        .withColumn("_old_rows", F.sum("_run_rows").over(before))
-        .withColumn("_total", F.col("_old_sum") + F.col("_run_sum"))
+    run = Window.partitionBy(*KEYS, "run_date")
+    before = Window.partitionBy(*KEYS).orderBy(F.unix_date("run_date")).rangeBetween(Window.unboundedPreceding, -1)
+    sums = parts.select(
+        "*",
+        F.sum("_sum").over(before).alias("_old_sum"),
+        F.sum("new_rows").over(before).alias("_old_rows"),
+        F.sum("_sum").over(run).alias("_run_sum"),
+        F.sum("new_rows").over(run).alias("_run_rows"),
+    )
+    rest = (F.col("_total") - F.col("_sum")) / (F.col("_rows") - F.col("new_rows"))
+    return (
+        sums.withColumn("_total", F.col("_old_sum") + F.col("_run_sum"))
         .withColumn("_rows", F.col("_old_rows") + F.col("_run_rows"))
         .withColumn("_prev", F.col("_old_sum") / F.col("_old_rows"))
         .withColumn("pct_change", pct_change(F.col("_total") / F.col("_rows"), "_prev"))
         .where(reaches("pct_change", threshold_pct))
-    )
-    rest = (F.col("_total") - F.col("_sum")) / (F.col("_rows") - F.col("new_rows"))
-    return (
-        parts.join(alerts, ["run_date", *KEYS])
         .withColumn("pct_without", pct_change(rest, "_prev"))
         .withColumn("decisive", ~reaches("pct_without", threshold_pct))
         .select("run_date", *KEYS, "object_key", "new_rows", "pct_change", "pct_without", "decisive")

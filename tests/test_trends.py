@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import subprocess
+import sys
 
 from pricedrift.operators.schedule import upload_freshness
 from pricedrift.operators.trends import alert_causes, monthly_price_trend, restated_alerts
@@ -48,6 +50,25 @@ def test_causes_of_alerts(spark):
     assert rows_of(alert_causes(spark.createDataFrame(rows, LANDED), [dt.date(2026, 1, 1), second])) == want
 
 
+FIRST_QUERY = """
+import datetime as dt, sys
+from pyspark.sql import SparkSession
+from pricedrift.plans.reports import alert_causes_job
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+for row in alert_causes_job(spark, sys.argv[1], dt.date(2026, 1, 1), dt.date(2026, 1, 22)).collect():
+    print(row.run_date, *row[1:])
+"""
+
+
+def test_causes_of_alerts_as_the_first_query_of_a_session(spark, tmp_path):
+    rows = [("a.csv", at(1, 1), "BMW", "DE", "100"), ("b.csv", at(1, 5), "BMW", "DE", "200"), ("c.csv", at(1, 19), "BMW", "DE", "POA")]
+    stored = spark.createDataFrame(rows, LANDED.replace("double", "string"))
+    stored.write.parquet(str(tmp_path / "listing_rows.parquet"))
+    done = subprocess.run([sys.executable, "-c", FIRST_QUERY, str(tmp_path)], capture_output=True, text=True)
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert done.stdout.splitlines() == ["2026-01-08 BMW DE b.csv 1 50.0 0.0 True"]
+
+
 def test_late_rows_restate_alerts(spark):
     first, second = dt.date(2026, 1, 2), dt.date(2026, 1, 9)
     stored = [("BMW", "DE", 100.0, first), ("BMW", "DE", 150.0, second), ("Kia", "KR", 10.0, first), ("Kia", "KR", 10.0, second),
