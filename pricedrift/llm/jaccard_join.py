@@ -5,8 +5,9 @@ signatures*: the feature domain is dealt into partitions, each again into parts,
 and every choice of all but a few parts of a partition gives one signature. Two
 sets that are similar enough differ in so few shingles that at least one
 partition holds few differences, and some choice of its parts holds none: they
-share that signature. Sets that share one are compared by a small parity sketch,
-which never rejects a similar pair, and the survivors shingle by shingle.
+share that signature. Sets that share one meet in the neighbourhood of a common
+hub, where they are compared once however many signatures they share: by parity
+sketches, which never reject a similar pair, and the survivors shingle by shingle.
 """
 
 from __future__ import annotations
@@ -27,8 +28,11 @@ from pricedrift.sources.summary_store import temporary_tables, work_table
 
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 SKETCH_BITS = 512
-# Pairs of sketches compared in one step; bounds the memory of a task.
-PAIRS_AT_ONCE = 1 << 20
+# Pairs compared, and 64-bit words of their sketches read, in one step; bound the memory of a task.
+PAIRS_AT_ONCE = 1 << 18
+WORDS_AT_ONCE = 1 << 20
+# Larger neighbourhoods are dealt into blocks of about so many members, which meet two at a time.
+MOST_TOGETHER = 4096
 
 
 @dataclass(frozen=True)
@@ -76,20 +80,13 @@ def set_keys(members: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return mix(sums[offsets[1:]] - sums[offsets[:-1]] + np.diff(offsets).astype(np.uint64)).view(np.int64)
 
 
-def parity_sketches(members: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Per set, the parity of the number of members in each of 512 classes, as 64 bytes.
+def wide_sketches(members: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    """Per set, the parity of the number of members in each of many classes, as bits.
 
     Every bit that differs between two sketches stands for at least one shingle
-    that only one of the sets has.
+    that only one of the sets has. There are two to four bits per member, at
+    least 512: a power of two, so that sketches fold onto each other.
     """
-    n = len(offsets) - 1
-    row = np.repeat(np.arange(n), np.diff(offsets))
-    counts = np.bincount(row * SKETCH_BITS + (members % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=n * SKETCH_BITS)
-    return np.packbits((counts & 1).astype(np.uint8)).reshape(n, SKETCH_BITS // 8)
-
-
-def wide_sketches(members: np.ndarray, offsets: np.ndarray) -> list[bytes]:
-    """Parity sketches with two to four bits per member, at least 512: a power of two, so that they fold onto each other."""
     sizes = np.diff(offsets)
     bits = np.maximum(SKETCH_BITS, 1 << np.ceil(np.log2(np.maximum(2 * sizes, 1))).astype(np.int64))
     ends = np.cumsum(bits)
@@ -98,14 +95,29 @@ def wide_sketches(members: np.ndarray, offsets: np.ndarray) -> list[bytes]:
     return [packed[(end - n) // 8 : end // 8] for end, n in zip(ends.tolist(), bits.tolist(), strict=True)]
 
 
-def least_apart(a: bytes, b: bytes) -> int:
-    """At least how many members only one of two sets has, by their wide sketches."""
-    x, y = np.frombuffer(a, dtype=np.uint64), np.frombuffer(b, dtype=np.uint64)
-    while len(x) > len(y):
-        x = x[: len(x) // 2] ^ x[len(x) // 2 :]
-    while len(y) > len(x):
-        y = y[: len(y) // 2] ^ y[len(y) // 2 :]
-    return int(np.bitwise_count(x ^ y).sum())
+def _sketch_words(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All words of a column of wide sketches and the n + 1 offsets of its rows."""
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    column = column.cast(pa.large_binary())
+    _, offsets, data = column.buffers()
+    bounds = np.frombuffer(offsets, dtype=np.int64)[column.offset : column.offset + len(column) + 1] // 8
+    return np.frombuffer(data, dtype=np.uint64, count=int(bounds[-1])), bounds
+
+
+def least_apart(one: tuple, a: np.ndarray, other: tuple, b: np.ndarray) -> np.ndarray:
+    """At least how many members only one of two sets has, for the sketches in rows ``a`` of ``one`` and ``b`` of ``other``."""
+    apart = np.zeros(len(a), dtype=np.int64)
+    widths = np.stack([np.diff(one[1])[a], np.diff(other[1])[b]], axis=1)
+    kinds, kind = np.unique(widths, axis=0, return_inverse=True)
+    for k, (*wide, least) in enumerate((x, y, min(x, y)) for x, y in kinds.tolist()):
+        alike, step = np.flatnonzero(kind == k), max(1, WORDS_AT_ONCE // max(wide))
+        for at in (alike[i : i + step] for i in range(0, len(alike), step)):
+            folded = []
+            for (words, bounds), rows, width in zip((one, other), (a, b), wide, strict=True):
+                own = words[bounds[rows[at], None] + np.arange(width)]
+                folded.append(own if width == least else np.bitwise_xor.reduce(own.reshape(len(at), -1, least), axis=1))
+            apart[at] = np.bitwise_count(folded[0] ^ folded[1]).sum(axis=1, dtype=np.int64)
+    return apart
 
 
 @dataclass(frozen=True)
@@ -199,18 +211,14 @@ def _describe(words: int):
         for batch in batches:
             for part in blocks(batch, "text"):
                 members, offsets = shingle_sets(*utf8(part["text"]), words)
-                sketches = parity_sketches(members, offsets)
                 yield pa.RecordBatch.from_arrays(
                     [
                         part["id"],
                         pa.array(np.diff(offsets)),
                         pa.array(set_keys(members, offsets)),
-                        pa.FixedSizeBinaryArray.from_buffers(
-                            pa.binary(SKETCH_BITS // 8), len(sketches), [None, pa.py_buffer(sketches.tobytes())]
-                        ).cast(pa.binary()),
                         pa.array(wide_sketches(members, offsets), pa.binary()),
                     ],
-                    names=["id", "size", "key", "sketch", "wide"],
+                    names=["id", "size", "key", "wide"],
                 )
 
     return run
@@ -236,15 +244,15 @@ def _sign(rule: Similarity):
     return run
 
 
-def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup a stream sorted by signature so that no bucket is cut."""
+def _whole_buckets(batches: Iterator[pa.RecordBatch], by: str = "signature") -> Iterator[pa.Table]:
+    """Regroup a stream sorted by the column ``by`` so that no bucket is cut."""
     rest = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
         table = table if rest is None else pa.concat_tables([rest, table])
         if not len(table):
             continue
-        at = table["signature"].to_numpy()
+        at = table[by].to_numpy()
         cut = int(np.searchsorted(at, at[-1]))
         if cut:
             yield table.slice(0, cut).combine_chunks()
@@ -261,72 +269,66 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fresh[1:] = (signature[1:] != signature[:-1]) | (key[1:] != key[:-1])
         signature, key = signature[fresh], key[fresh]
         _, where, counts = np.unique(signature, return_inverse=True, return_counts=True)
-        crowd = counts[where]
-        many = crowd > 1
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(signature[many]), pa.array(key[many]), pa.array(crowd[many])], names=["signature", "key", "crowd"]
-        )
-
-
-def _near(table: pa.Table, a: np.ndarray, b: np.ndarray, rule: Similarity) -> np.ndarray:
-    """Which pairs of rows the sketches and sizes allow to link."""
-    raw = table["sketch"].cast(pa.binary(SKETCH_BITS // 8)).combine_chunks()
-    raw = raw.chunk(0) if isinstance(raw, pa.ChunkedArray) else raw
-    sketch = np.frombuffer(raw.buffers()[1], dtype=np.uint64)[raw.offset * 8 : (raw.offset + len(raw)) * 8].reshape(-1, 8)
-    size = table["size"].to_numpy()
-    out = np.zeros(len(a), dtype=bool)
-    for i in range(0, len(a), 1 << 16):
-        x, y = a[i : i + (1 << 16)], b[i : i + (1 << 16)]
-        apart = np.bitwise_count(sketch[x] ^ sketch[y]).sum(axis=1, dtype=np.int64)
-        apart = np.maximum(apart, np.abs(size[x] - size[y]))
-        out[i : i + (1 << 16)] = apart <= rule.most_apart(size[x] + size[y])
-    return out
-
-
-def _pairs(table: pa.Table, a: np.ndarray, b: np.ndarray, rule: Similarity) -> pa.RecordBatch:
-    near = _near(table, a, b, rule)
-    key = table["key"].to_numpy()
-    x, y = key[a[near]], key[b[near]]
-    found = np.unique(np.stack([np.minimum(x, y), np.maximum(x, y)], axis=1), axis=0)
-    return pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], names=["a", "b"])
-
-
-def _first_candidates(rule: Similarity):
-    """The near pairs of each bucket's first member with the others: the one in most buckets, which is like most others. So near copies mostly meet the same few."""
+        many = counts[where] > 1
+        yield pa.RecordBatch.from_arrays([pa.array(signature[many]), pa.array(key[many])], names=["signature", "key"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_buckets(batches):
-            signature = table["signature"].to_numpy()
-            first = np.searchsorted(signature, signature)
-            others = np.flatnonzero(first < np.arange(len(signature)))
-            yield _pairs(table, first[others], others, rule)
 
-    return run
+def _neighbours(shared: DataFrame) -> DataFrame:
+    """Each set, by ``key``, with the ``hub`` of every bucket it is in: the member that is in most buckets.
+
+    Sets that share a bucket share its hub. Near copies are in very many buckets
+    together, but these have the same few hubs.
+    """
+    common = shared.groupBy("key").agg(F.count("*").alias("buckets"))
+    hubs = shared.join(common, "key").groupBy("signature").agg(F.max(F.struct("buckets", "key"))["key"].alias("hub"))
+    return shared.join(hubs, "signature").where("hub != key").select("hub", "key").distinct()
+
+
+def _meetings(neighbours: DataFrame, roots: DataFrame) -> DataFrame:
+    """The neighbourhoods whose members are in different groups so far, as blocks that meet: ``meeting``, ``side``, ``key`` and ``root``.
+
+    Two blocks meet as sides 1 and 2; a block meets itself as side 0.
+    """
+    met = neighbours.join(roots, "key", "left").select("hub", "key", F.coalesce("root", "key").alias("root"))
+    divided = met.groupBy("hub").agg(F.count("*").alias("members"), (F.min("root") != F.max("root")).alias("differ")).where("differ")
+    blocks_of = F.ceil(F.col("members") / MOST_TOGETHER)
+    met = met.join(divided.select("hub", blocks_of.alias("blocks")), "hub").withColumn("own", F.pmod(F.xxhash64("key"), "blocks"))
+    met = met.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    side = F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2)
+    return met.select(F.xxhash64("hub", F.least("own", "other"), F.greatest("own", "other")).alias("meeting"), side.alias("side"), "key", "root")
+
 
+def _across_groups(rule: Similarity):
+    """All pairs of sets that meet, are in different groups so far and may link by their sketches."""
 
-def _last_candidates(rule: Similarity):
-    """All near pairs of a bucket's members that are in different groups so far."""
+    def pairs(table: pa.Table, a: list[np.ndarray], b: list[np.ndarray]) -> pa.RecordBatch:
+        a, b = np.concatenate(a), np.concatenate(b)
+        size, key, sketches = table["size"].to_numpy(), table["key"].to_numpy(), _sketch_words(table["wide"])
+        near = least_apart(sketches, a, sketches, b) <= rule.most_apart(size[a] + size[b])
+        x, y = key[a[near]], key[b[near]]
+        return pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], names=["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_buckets(batches):
-            signature, root = table["signature"].to_numpy(), table["root"].to_numpy()
-            starts = np.flatnonzero(np.concatenate([[True], signature[1:] != signature[:-1]]))
+        for table in _whole_buckets(batches, "meeting"):
+            meeting, roots, sides, sizes = (table[name].to_numpy() for name in ("meeting", "root", "side", "size"))
+            starts = np.flatnonzero(np.concatenate([[True], meeting[1:] != meeting[:-1]]))
             left, right, waiting = [], [], 0
-            for begin, end in zip(starts, [*starts[1:], len(signature)], strict=True):
-                own = root[begin:end]
-                names, counts = np.unique(own, return_counts=True)
-                largest = own == names[counts.argmax()]
+            for begin, end in zip(starts, [*starts[1:], len(meeting)], strict=True):
+                root, side, size = roots[begin:end], sides[begin:end], sizes[begin:end]
+                names, counts = np.unique(root, return_counts=True)
+                largest = root == names[counts.argmax()]
                 # Each member outside the largest group meets all members of other groups.
-                for i in np.flatnonzero(~largest) if len(names) > 1 else ():
-                    others = np.flatnonzero((own != own[i]) & (largest | (np.arange(len(own)) > i)))
+                for i in np.flatnonzero(~largest):
+                    others = (root != root[i]) & (largest | (np.arange(len(root)) > i)) & ((side != side[i]) | (side[i] == 0))
+                    others = np.flatnonzero(others & (np.abs(size - size[i]) <= rule.most_apart(size + size[i])))
                     left.append(np.full(len(others), begin + i))
                     right.append(begin + others)
                     waiting += len(others)
                     if waiting > PAIRS_AT_ONCE:
-                        yield _pairs(table, np.concatenate(left), np.concatenate(right), rule)
+                        yield pairs(table, left, right)
                         left, right, waiting = [], [], 0
-            if left:
-                yield _pairs(table, np.concatenate(left), np.concatenate(right), rule)
+            if waiting:
+                yield pairs(table, left, right)
 
     return run
 
@@ -337,8 +339,9 @@ def _still_near(rule: Similarity):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             most = rule.most_apart(batch["size_a"].to_numpy() + batch["size_b"].to_numpy())
-            apart = [least_apart(a.as_py(), b.as_py()) for a, b in zip(batch["wide_a"], batch["wide_b"], strict=True)]
-            yield batch.select(["a", "b"]).filter(pa.array(np.array(apart, dtype=np.int64) <= most))
+            rows = np.arange(len(batch))
+            apart = least_apart(_sketch_words(batch["wide_a"]), rows, _sketch_words(batch["wide_b"]), rows)
+            yield batch.select(["a", "b"]).filter(pa.array(apart <= most))
 
     return run
 
@@ -366,35 +369,28 @@ def similar_groups(docs: DataFrame, id_column: str, text_column: str, rule: Simi
 
     Shingles are compared by 64-bit hashes. Equal sets are joined by a hash of the
     whole set and take part in the comparison once, however many copies there are.
-    Each bucket is compared with one of its members first; only what that leaves in
-    different groups is compared in full.
+    Each set is compared with the hubs of its buckets first; only neighbours of a hub
+    that this leaves in different groups are compared with each other.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     described = work_table(
-        texts.mapInArrow(_describe(rule.words), "id long, size long, key long, sketch binary, wide binary"), "shingle-sketches"
+        texts.mapInArrow(_describe(rule.words), "id long, size long, key long, wide binary"), "shingle-sketches"
     )
     sets = described.where("size > 0").groupBy("key").agg(
-        F.min("id").alias("id"), F.min("size").alias("size"), F.min("sketch").alias("sketch"), F.min("wide").alias("wide")
+        F.min("id").alias("id"), F.min("size").alias("size"), F.min("wide").alias("wide")
     )
     with temporary_tables(spark):
-        by_bucket = lambda df: df.repartition("signature").sortWithinPartitions("signature", "key")
-        buckets = by_bucket(texts.mapInArrow(_sign(rule), "signature long, key long"))
-        shared = work_table(buckets.mapInArrow(_shared, "signature long, key long, crowd long"), "shared-signatures")
-
-        pair_type = "a long, b long"
-        common = shared.groupBy("key").agg(F.count("*").alias("buckets"))
-        sketched = shared.join(sets.select("key", "size", "sketch").join(common, "key"), "key").repartition("signature")
-        candidates = sketched.sortWithinPartitions("signature", F.desc("buckets"), "key").mapInArrow(_first_candidates(rule), pair_type).distinct()
+        buckets = texts.mapInArrow(_sign(rule), "signature long, key long").repartition("signature").sortWithinPartitions("signature", "key")
+        shared = work_table(buckets.mapInArrow(_shared, "signature long, key long"), "shared-signatures")
+        neighbours = work_table(_neighbours(shared), "neighbours")
+        candidates = neighbours.select(F.least("hub", "key").alias("a"), F.greatest("hub", "key").alias("b")).distinct()
         links, members = _verified(texts, sets, candidates, rule)
 
-        crowded = shared.where("crowd > 2")
-        if not crowded.isEmpty():
-            roots = connected_components(links).withColumnRenamed("node", "key")
-            crowded = crowded.join(roots, "key", "left").join(sets.select("key", "size", "sketch"), "key")
-            crowded = crowded.select("signature", "key", F.coalesce("root", "key").alias("root"), "size", "sketch")
-            further = by_bucket(crowded).mapInArrow(_last_candidates(rule), pair_type).distinct()
-            links = links.union(_verified(texts, sets, further, rule, members)[0])
+        roots = connected_components(links).withColumnRenamed("node", "key")
+        meetings = _meetings(neighbours, roots).join(sets.select("key", "size", "wide"), "key")
+        further = meetings.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(_across_groups(rule), "a long, b long").distinct()
+        links = links.union(_verified(texts, sets, further, rule, members)[0])
         groups = work_table(_named(links, sets), "similar-groups", lasting=True)
     alone = described.where("size > 0").groupBy("key").agg(F.min("id").alias("least"))
     grouped = described.select("id", "size", "key").join(alone, "key", "left").join(groups, "key", "left")

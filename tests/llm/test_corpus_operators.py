@@ -103,6 +103,50 @@ def test_pairs_grow_with_a_group_not_with_its_square(make, monkeypatch):
     assert pairs[1] < 7 * pairs[0]  # nine times as many if all pairs were compared
 
 
+def test_copies_too_different_to_link_are_not_all_compared(make, monkeypatch):
+    counted = []
+
+    def counting(df, name, lasting=False):
+        table = work_table(df, name, lasting)
+        counted.append(table.count() if name == "candidate-pairs" else 0)
+        return table
+
+    monkeypatch.setattr(jaccard_join, "work_table", counting)
+    pick = random.Random(4)
+    base = [str(pick.randrange(50_000)) for _ in range(1500)]
+    copies = []
+    for _ in range(300):
+        words = list(base)
+        for i in pick.sample(range(1500), 26):
+            words[i] = str(pick.randrange(50_000, 10**9))
+        copies.append(" ".join(words))
+    pairs = []
+    for n in (100, 300):
+        counted.clear()
+        found = similar_groups(make(copies[:n]), "doc_id", "text").collect()
+        assert all(r.id == r.group for r in found)
+        pairs.append(sum(counted))
+    assert pairs[1] < 6 * pairs[0]  # nine times as many if all pairs were compared
+
+
+def test_large_neighbourhoods_meet_in_blocks(make, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "MOST_TOGETHER", 7)
+    pick = random.Random(3)
+    base = [str(pick.randrange(500)) for _ in range(200)]
+    texts = dict(enumerate(changed(base, pick, 16) for _ in range(60)))
+    found = {r.id: (r.size, r.group) for r in similar_groups(make(texts), "doc_id", "text").collect()}
+    assert found == plain_groups(texts, Similarity())
+
+
+def test_each_pair_of_different_groups_meets_once(spark):
+    neighbours = spark.createDataFrame([(-1, i) for i in range(10_000)] + [(-2, 1), (-2, 2)], "hub long, key long")
+    roots = spark.createDataFrame([(i, 0) for i in range(1, 9_990)], "key long, root long")
+    met = jaccard_join._meetings(neighbours, roots).where("key >= 9990 or key < 10")
+    one, other = met.alias("one"), met.alias("other")
+    pairs = one.join(other, "meeting").where("one.key < other.key and (one.side != other.side or one.side = 0)")
+    assert pairs.count() == pairs.select("one.key", "other.key").distinct().count() == 20 * 19 // 2
+
+
 def test_no_documents_no_groups(make):
     assert similar_groups(make(["a"]).limit(0), "doc_id", "text").collect() == []
 
